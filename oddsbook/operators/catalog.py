@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from ..functions import text as tx
 from ..functions import timeutil
 
-CATALOG_ORDER = (F.col("page_no").asc(), F.col("pos").asc())
+def catalog_order() -> list[Column]:
+    return [F.col("page_no").asc(), F.col("pos").asc()]
 
 
 def status_filter(docs: DataFrame, active=True, closed=False, archived=False, tag: str | None = None) -> DataFrame:
@@ -113,8 +114,8 @@ ROLLUP_COLUMNS = ("page_no", "pos", "id", "title", "description", "volume_usd",
 def first_n(df: DataFrame, limit: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``limit`` rows in catalog order, numbered from 1."""
     if limit is not None:
-        df = df.orderBy(*CATALOG_ORDER).limit(limit)
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*CATALOG_ORDER)).cast("int"))
+        df = df.orderBy(*catalog_order()).limit(limit)
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*catalog_order())).cast("int"))
 
 
 def _with_total(kept: DataFrame, limited: DataFrame, name: str) -> DataFrame:
@@ -182,7 +183,7 @@ def market_search_fields() -> list[Column]:
 def crypto_summary(active_docs: DataFrame, page_limit: int = 50,
                    terms=("crypto", "bitcoin", "ethereum")) -> DataFrame:
     """Among the first ``page_limit`` markets, those mentioning any term, with their count."""
-    first = active_docs.orderBy(*CATALOG_ORDER).limit(page_limit)
+    first = active_docs.orderBy(*catalog_order()).limit(page_limit)
     kept = filter_any_term(first, list(terms), market_search_fields())
     total = kept.agg(F.count("*").cast("long").alias("match_count"))
     return kept.crossJoin(F.broadcast(total)).select(
@@ -246,7 +247,7 @@ def expiry_buckets(active_docs: DataFrame, as_of) -> DataFrame:
     counts = b.groupBy("bucket").agg(F.count("*").cast("long").alias("market_count"))
     # A row_number filter is planned as a window group limit: each task ships at
     # most three rows per bucket before the shuffle.
-    w = Window.partitionBy("bucket").orderBy(*CATALOG_ORDER)
+    w = Window.partitionBy("bucket").orderBy(*catalog_order())
     firsts = (b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3)
               .groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("_rn", "question"))).alias("_s")))
     per = counts.join(firsts, "bucket", "left")

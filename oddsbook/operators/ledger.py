@@ -231,3 +231,35 @@ def ingest_progress(runs: DataFrame) -> DataFrame:
         F.when(F.col("latest.error_message").isNull(), F.lit("RUNNING")).otherwise(F.lit("ERROR")).alias("status"),
         F.col("latest.error_message").alias("error_message"),
         F.col("latest.finished_at").alias("updated_at"))
+
+
+ENRICHED_FIELDS = ("question", "description", "category", "image_url", "end_date")
+
+
+def catalog_metadata(catalog_docs: DataFrame) -> DataFrame:
+    """Per catalog key, the last non-NULL value of each metadata field in catalog order.
+
+    The key is ``condition_id``, or ``conditionId`` when that is missing or
+    empty, lower-cased; keyless documents are skipped. The end date is
+    ``endDateIso`` (else ``end_date_iso``) read as a UTC date at midnight.
+    """
+    def nonempty(c):
+        return F.when(F.length(F.trim(c)) > 0, c)
+    key = F.lower(F.coalesce(nonempty(F.col("d.condition_id")), nonempty(F.col("d.conditionId"))))
+    end_text = F.coalesce(F.col("d.endDateIso"), F.col("d.end_date_iso"))
+    end = F.to_timestamp(F.try_to_timestamp(F.trim(end_text), F.lit("yyyy-MM-dd")))
+    docs = catalog_docs.select(
+        key.alias("_key"), F.struct("page_no", "pos").alias("_order"),
+        F.col("d.question").alias("question"), F.col("d.description").alias("description"),
+        F.col("d.category").alias("category"), F.col("d.image").alias("image_url"), end.alias("end_date"))
+    docs = docs.where(F.col("_key").isNotNull())
+    return docs.groupBy("_key").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c) for c in ENRICHED_FIELDS])
+
+
+def enrich_conditions(markets: DataFrame, catalog_docs: DataFrame) -> DataFrame:
+    """Stored markets with metadata overwritten by non-NULL catalog values; never inserts markets."""
+    meta = catalog_metadata(catalog_docs).select("_key", *[F.col(c).alias(f"_new_{c}") for c in ENRICHED_FIELDS])
+    j = markets.withColumn("_key", F.lower("condition_id")).join(meta, "_key", "left")
+    keep = [c for c in markets.columns if c not in ENRICHED_FIELDS]
+    return j.select(*keep, *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) for c in ENRICHED_FIELDS])

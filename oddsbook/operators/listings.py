@@ -61,8 +61,7 @@ def like_pattern(q: str) -> str:
 
 def search_indexed_markets(markets: DataFrame, simple_metrics: DataFrame, q: str, limit: int = 20) -> DataFrame:
     """Stored markets (resolved included) whose question, description or category contains ``q``."""
-    pat = F.lit(like_pattern(q.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                                                      "abcdefghijklmnopqrstuvwxyz"))))
+    pat = like_pattern(q.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
     hit = None
     for c in ("question", "description", "category"):
         h = F.coalesce(_ascii_lower(F.col(c)).like(pat), F.lit(False))

@@ -80,18 +80,19 @@ def _ranked(df: DataFrame, order, limit: int | None, name: str = "rank") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-POOL_ORDER = (F.col("created_at").desc_nulls_last(), F.col("id").asc())
+def pool_order() -> list[Column]:
+    return [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
 
 
 def newest_amm_markets(pools: DataFrame, min_volume: float = 0, limit: int | None = 10) -> DataFrame:
     kept = pools.where(F.col("volume_usd") > F.lit(min_volume))
-    return _ranked(kept, POOL_ORDER, limit).select("rank", "id", "question", "created_at", "volume_usd")
+    return _ranked(kept, pool_order(), limit).select("rank", "id", "question", "created_at", "volume_usd")
 
 
 def amm_topic_search(pools: DataFrame, topic: str = "bitcoin", limit: int | None = 5) -> DataFrame:
     kept = pools.where((F.col("volume_usd") > 0)
                        & F.coalesce(F.lower("question").contains(topic.lower()), F.lit(False)))
-    return _ranked(kept, POOL_ORDER, limit).select("rank", "id", "question", "created_at")
+    return _ranked(kept, pool_order(), limit).select("rank", "id", "question", "created_at")
 
 
 def multi_topic_markets(pools: DataFrame, terms=CRYPTO_TERMS, per_term: int = 3) -> DataFrame:
@@ -104,7 +105,7 @@ def multi_topic_markets(pools: DataFrame, terms=CRYPTO_TERMS, per_term: int = 3)
     t = spark.createDataFrame([(i, term) for i, term in enumerate(terms)], "term_no int, term string")
     base = pools.where(F.col("volume_usd") > 0).select("id", "question", "created_at")
     hits = base.join(F.broadcast(t), F.coalesce(F.lower(base["question"]).contains(t["term"]), F.lit(False)))
-    w = Window.partitionBy("term_no").orderBy(*POOL_ORDER)
+    w = Window.partitionBy("term_no").orderBy(*pool_order())
     top = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_term)
     first = (top.groupBy("id").agg(F.min_by(F.struct("term_no", "_r", "term", "question"),
                                             F.struct("term_no", "_r")).alias("f")))
@@ -113,11 +114,12 @@ def multi_topic_markets(pools: DataFrame, terms=CRYPTO_TERMS, per_term: int = 3)
         .select("seq", "term", "id", "question")
 
 
-REDEMPTION_ORDER = (F.col("redeemed_at").desc_nulls_last(), F.col("id").desc())
+def redemption_order() -> list[Column]:
+    return [F.col("redeemed_at").desc_nulls_last(), F.col("id").desc()]
 
 
 def recent_redemptions(redemptions: DataFrame, limit: int | None = 20) -> DataFrame:
-    return _ranked(redemptions, REDEMPTION_ORDER, limit).select("rank", "id", "payout_usd", "redeemer",
+    return _ranked(redemptions, redemption_order(), limit).select("rank", "id", "payout_usd", "redeemer",
                                                                "redeemed_at")
 
 
@@ -128,7 +130,7 @@ def largest_redemptions(redemptions: DataFrame, limit: int | None = 10) -> DataF
 
 
 def redemption_activity(redemptions: DataFrame, n: int = 50) -> DataFrame:
-    newest = redemptions.orderBy(*REDEMPTION_ORDER).limit(n)
+    newest = redemptions.orderBy(*redemption_order()).limit(n)
     p = F.coalesce(F.col("payout_usd"), F.lit(0).cast("decimal(38,6)"))
     agg = newest.agg(F.sum(p).alias("t"), F.max(p).alias("m"), F.count("*").alias("c"))
     return agg.select(

@@ -379,3 +379,11 @@ def user_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = Ledger(spark, data_dir)
     return positions.top_positions(lg.positions, lg.prices, 10)
+
+
+def enrich_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored markets with metadata from the catalog's market documents."""
+    from ..sources.catalog import market_documents
+    lg = Ledger(spark, data_dir)
+    out = ledger.enrich_conditions(lg.stored_markets, market_documents(lg.t.catalog_market_pages))
+    return out.select("condition_id", "question", "description", "category", "image_url", "end_date")
