@@ -1,26 +1,9 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
-
-Each ``sql/<query>.sql`` file computes the named query over the landed tables,
-registered as views under their table names. Tests compare the Spark jobs with
-these statements.
-"""
+"""Reference SQL for the registered queries, keyed by query name."""
 
 from __future__ import annotations
 
-import os
-
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-
-
-def load(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+from .reference_sql import BY_QUERY
 
 
 def load_all() -> dict[str, str]:
-    out = {}
-    if os.path.isdir(SQL_DIR):
-        for fn in sorted(os.listdir(SQL_DIR)):
-            if fn.endswith(".sql") and not fn.startswith("_"):
-                out[fn[:-4]] = load(fn[:-4])
-    return out
+    return dict(BY_QUERY)
