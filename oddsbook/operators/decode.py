@@ -250,25 +250,50 @@ def token_balances(deltas: DataFrame) -> DataFrame:
     return agg.select("user", "token_id", "balance", "l.last_block", "l.last_tx", "l.last_time")
 
 
-def scan_log_range(raw_logs: DataFrame, cursors: DataFrame, head: DataFrame, batch: int = 100,
-                   start_block: int = 50_000_000) -> DataFrame:
-    """Per tracked contract, the distinct logs in blocks ``last+1 .. min(last+batch, head)``.
+def cursor_ranges(cursors: DataFrame, head: DataFrame, batch: int = 100,
+                  start_block: int = 50_000_000) -> DataFrame:
+    """Per cursor: ``start_block = last+1`` and ``end_block = min(last+batch, head)`` (NULL when caught up).
 
-    ``head`` is a one-row DataFrame with column ``head``. The cursor table has one
-    row per contract (a fixed handful), so it is broadcast; the range test is an
-    equi-join on address plus a ``between`` on the block number.
+    ``head`` is a one-row DataFrame with column ``head``; a missing cursor block counts as ``start_block``.
     """
-    ranges = (cursors.crossJoin(F.broadcast(head))
-              .select("name", F.lower("address").alias("_addr"),
-                      (F.coalesce(F.col("last_processed_block"), F.lit(start_block)) + 1).alias("start_block"),
-                      F.least(F.coalesce(F.col("last_processed_block"), F.lit(start_block)) + batch,
-                              F.col("head")).alias("end_block")))
-    ranges = ranges.where(F.col("start_block") <= F.col("end_block"))
-    logs = raw_logs.withColumn("_addr", F.lower("address"))
-    j = logs.join(F.broadcast(ranges),
-                  (logs["_addr"] == ranges["_addr"])
-                  & logs["block_number"].between(ranges["start_block"], ranges["end_block"]), "inner")
-    return j.select("name", "address", "topics", "data", "block_number", "tx_hash", "log_index").distinct()
+    last = F.coalesce(F.col("last_processed_block"), F.lit(start_block))
+    caught_up = last >= F.col("head")
+    return cursors.crossJoin(F.broadcast(head)).select(
+        "name", F.lower("address").alias("address"),
+        F.when(~caught_up, last + 1).alias("start_block"),
+        F.when(~caught_up, F.least(last + batch, F.col("head"))).alias("end_block"),
+        F.when(~caught_up, F.least(last + batch, F.col("head"))).otherwise(last).alias("next_cursor"))
+
+
+def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Logs inside each cursor's block range, tagged with the cursor name.
+
+    The cursor table has one row per tracked contract -- a fixed handful -- so
+    its ranges are read to the driver and become literal predicates: the block
+    ranges reach the Parquet scan (row groups outside every range are skipped),
+    and each row is tagged by a CASE over the handful of ranges.
+    """
+    rows = [r for r in ranges.where(F.col("start_block").isNotNull())
+            .select("name", "address", "start_block", "end_block").collect()]
+    if not rows:
+        return raw_logs.where(F.lit(False)).select(F.lit(None).cast("string").alias("name"), "address", "topics",
+                                                   "data", "block_number", "tx_hash", "log_index")
+    blocks = F.lit(False)
+    name = F.lit(None).cast("string")
+    addr = F.lower(F.col("address"))
+    for r in rows:
+        in_range = F.col("block_number").between(r["start_block"], r["end_block"])
+        blocks = blocks | in_range
+        name = F.when(in_range & (addr == r["address"]), F.lit(r["name"])).otherwise(name)
+    tagged = raw_logs.where(blocks).withColumn("name", name).where(F.col("name").isNotNull())
+    return tagged.select("name", "address", "topics", "data", "block_number", "tx_hash", "log_index")
+
+
+def scan_log_range(raw_logs: DataFrame, cursors: DataFrame, head: DataFrame, batch: int = 100,
+                   start_block: int = 50_000_000) -> DataFrame:
+    """Per tracked contract, the distinct logs in blocks ``last+1 .. min(last+batch, head)``."""
+    ranges = cursor_ranges(cursors, head, batch, start_block)
+    return logs_in_ranges(raw_logs, ranges).distinct()
 
 
 def event_log_audit(logs: DataFrame, token_map: DataFrame | None) -> DataFrame:

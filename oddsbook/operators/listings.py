@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
+from ..functions.scans import exclusive_running
 
 ACTIVE_MARKET_COLUMNS = ("rank", "condition_id", "question", "description", "category", "end_date", "resolved",
                          "created_at", "volume_1h", "volume_4h", "volume_12h", "volume_24h", "yes_price",
@@ -33,20 +34,29 @@ def top_k(df: DataFrame, order: list[Column], limit: int | None, rank_col: str =
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def active_markets(markets: DataFrame, metrics: DataFrame, limit: int | None = 50) -> DataFrame:
-    """Unresolved markets with their metrics, by 24h volume (missing as 0) descending, then id."""
+def unresolved_with_metrics(markets: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Unresolved markets left-joined to their metrics row (no ranking)."""
     m = markets.where(~F.col("resolved")).select("condition_id", "question", "description", "category",
                                                   "end_date", "resolved", "created_at")
-    j = m.join(metrics, "condition_id", "left")
-    order = [F.coalesce(F.col("volume_24h"), F.lit(0)).desc(), F.col("condition_id").asc()]
-    return top_k(j, order, limit).select(*ACTIVE_MARKET_COLUMNS)
+    return m.join(metrics, "condition_id", "left")
 
 
-def markets_in_category(listing: DataFrame, category: str, limit: int = 20) -> DataFrame:
-    """Rows of the full active listing whose category equals ``category`` ignoring case."""
-    sel = listing.where(F.lower(F.col("category")) == category.lower())
-    order = [F.coalesce(F.col("volume_24h"), F.lit(0)).desc(), F.col("condition_id").asc()]
-    return top_k(sel.drop("rank"), order, limit).select("rank", "condition_id", "category", "volume_24h")
+def _volume_order() -> list[Column]:
+    return [F.coalesce(F.col("volume_24h"), F.lit(0)).desc(), F.col("condition_id").asc()]
+
+
+def active_markets(markets: DataFrame, metrics: DataFrame, limit: int = 50) -> DataFrame:
+    """Unresolved markets with their metrics, by 24h volume (missing as 0) descending, then id."""
+    return top_k(unresolved_with_metrics(markets, metrics), _volume_order(), limit).select(*ACTIVE_MARKET_COLUMNS)
+
+
+def markets_in_category(markets: DataFrame, metrics: DataFrame, category: str, limit: int = 20) -> DataFrame:
+    """The active listing restricted to one category (ignoring case, no trimming), ranked 1..limit.
+
+    The category filter runs before the top-k, so no ranking over all markets is needed.
+    """
+    sel = unresolved_with_metrics(markets, metrics).where(F.lower(F.col("category")) == category.lower())
+    return top_k(sel, _volume_order(), limit).select("rank", "condition_id", "category", "volume_24h")
 
 
 def _ascii_lower(c: Column) -> Column:
@@ -89,15 +99,21 @@ def recent_trades(facts: DataFrame, limit: int = 100) -> DataFrame:
                                                    "trader", "price", "collateral_amount", "block_timestamp")
 
 
-def price_history_range(ticks: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    """Ticks with ``as_of - hours < ts <= as_of``, numbered per market oldest first."""
+def price_history_range(ticks: DataFrame, as_of, hours: int = 24, segment_seconds: int = 3600) -> DataFrame:
+    """Ticks with ``as_of - hours < ts <= as_of``, numbered per market oldest first.
+
+    The number is a running count per market, computed per time segment with
+    offsets across segments, so a busy market's ticks spread over several tasks.
+    """
     if not 1 <= hours <= 168:
         raise ValueError("hours must be between 1 and 168")
     sel = ticks.where((F.col("ts") > timeutil.minus(as_of, timedelta(hours=hours)))
                       & (F.col("ts") <= timeutil.ts(as_of)))
-    w = Window.partitionBy("condition_id").orderBy("ts", "tx_hash", "log_index")
-    return sel.select("condition_id", F.row_number().over(w).cast("int").alias("seq"), "ts", "outcome_index",
-                      F.col("close").alias("price"), "volume")
+    segment = F.floor(F.unix_seconds(F.col("ts")) / F.lit(segment_seconds))
+    numbered = exclusive_running(sel, ["condition_id"], ["ts", "tx_hash", "log_index"], segment,
+                                 sums={"_before": F.lit(1)})
+    return numbered.select("condition_id", (F.col("_before") + 1).cast("int").alias("seq"), "ts", "outcome_index",
+                           F.col("close").alias("price"), "volume")
 
 
 def recently_traded_markets(facts: DataFrame, as_of, cap: int | None = None) -> DataFrame:

@@ -28,25 +28,11 @@ LOG_KEY = ["tx_hash", "log_index"]
 def cycle_ranges(cursors: DataFrame, blocks: DataFrame, batch: int = 100, start_block: int = START_BLOCK):
     """Per cursor: its range ``last+1 .. min(last+batch, head)`` (NULL when caught up) and next cursor."""
     head = blocks.agg(F.max("number").alias("head"))
-    last = F.coalesce(F.col("last_processed_block"), F.lit(start_block))
-    caught_up = last >= F.col("head")
-    return cursors.crossJoin(F.broadcast(head)).select(
-        "name", F.lower("address").alias("_addr"),
-        F.when(~caught_up, last + 1).alias("start_block"),
-        F.when(~caught_up, F.least(last + batch, F.col("head"))).alias("end_block"),
-        F.when(~caught_up, F.least(last + batch, F.col("head"))).otherwise(last).alias("next_cursor"))
+    return decode.cursor_ranges(cursors, head, batch, start_block)
 
 
 def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Distinct logs inside each cursor's range, tagged with the cursor name.
-
-    The cursor table holds one row per contract, a fixed handful, so it is broadcast.
-    """
-    r = ranges.where(F.col("start_block").isNotNull())
-    logs = raw_logs.withColumn("_addr", F.lower("address"))
-    j = logs.join(F.broadcast(r), (logs["_addr"] == r["_addr"])
-                  & logs["block_number"].between(r["start_block"], r["end_block"]))
-    return j.select("name", "address", "topics", "data", "block_number", "tx_hash", "log_index")
+    return decode.logs_in_ranges(raw_logs, ranges)
 
 
 def accepted_keys(logs: DataFrame, blocks: DataFrame, token_map: DataFrame | None) -> DataFrame:

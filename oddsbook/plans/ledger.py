@@ -299,8 +299,7 @@ def active_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 def markets_in_category(spark: SparkSession, data_dir: str, category: str = "politics",
                         limit: int = 20) -> DataFrame:
     lg = Ledger(spark, data_dir)
-    listing = listings.active_markets(lg.markets, lg.metrics, None)
-    return listings.markets_in_category(listing, category, limit)
+    return listings.markets_in_category(lg.markets, lg.metrics, category, limit)
 
 
 def search_indexed_markets(spark: SparkSession, data_dir: str, q: str = "bitcoin", limit: int = 20) -> DataFrame:
