@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 def exclusive_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column,
                       sums: Mapping[str, Column] | None = None,
-                      lasts: Mapping[str, Column] | None = None) -> DataFrame:
+                      lasts: Mapping[str, Column] | None = None,
+                      initial: DataFrame | None = None) -> DataFrame:
     """Add, for each row, totals over the earlier rows of its group.
 
     ``sums`` maps an output name to a numeric expression; ``<name>`` gets the sum
     of that expression over rows strictly before this one (0 when none).
     ``lasts`` maps a name to an expression; ``<name>`` gets its last non-NULL
     value strictly before this row (NULL when none). Rows are ordered by
-    ``order`` (ascending, a total order within a group).
+    ``order`` (ascending, a total order within a group). ``initial`` (keys plus
+    one column per name) gives each group's totals from before its first row,
+    as when a stream continues from stored state.
     """
     sums = dict(sums or {})
     lasts = dict(lasts or {})
@@ -51,6 +54,13 @@ def exclusive_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *seg_keys,
         *[F.sum(f"_ts_{n}").over(w_seg).alias(f"_os_{n}") for n in sums],
         *[F.last(f"_tl_{n}", ignorenulls=True).over(w_seg).alias(f"_ol_{n}") for n in lasts])
+    if initial is not None:
+        init = initial.select(*keys, *[F.col(n).alias(f"_i_{n}") for n in list(sums) + list(lasts)])
+        offsets = offsets.join(init, keys, "left").select(
+            *seg_keys,
+            *[(F.coalesce(F.col(f"_os_{n}"), F.lit(0)) + F.coalesce(F.col(f"_i_{n}"), F.lit(0))).alias(f"_os_{n}")
+              for n in sums],
+            *[F.coalesce(F.col(f"_ol_{n}"), F.col(f"_i_{n}")).alias(f"_ol_{n}") for n in lasts])
     j = staged.join(offsets, seg_keys)
     w_in = (Window.partitionBy(*seg_keys).orderBy(*[F.col(c) for c in order])
             .rowsBetween(Window.unboundedPreceding, -1))

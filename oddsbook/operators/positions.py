@@ -28,26 +28,35 @@ DEFAULT_SEGMENT_BLOCKS = 50_000
 
 def _avg(cost, bought, last_buy_price):
     """cost / bought rounded half away from zero to 6 decimals, else the latest buy's price."""
-    q = F.round(cost.cast(AMOUNT) / bought.cast(AMOUNT), 6)
+    # A wide quotient keeps lifetime totals exact; its scale is 6, rounded half away from zero.
+    q = F.round(cost.cast("decimal(38,6)") / bought.cast("decimal(38,6)"), 6)
     return F.when(bought > 0, q).otherwise(last_buy_price).try_cast(PRICE)
 
 
-def annotated_facts(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS) -> DataFrame:
+def annotated_facts(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS,
+                    state: DataFrame | None = None) -> DataFrame:
     """Facts with the running position state before each one and its realized PnL.
 
     Adds ``accepted`` (a buy, or a sell after some buy), ``avg_buy_price`` (the
     average in force before the fact) and ``pnl`` (for accepted sells, else 0).
+    ``state`` (see :func:`position_state`) continues positions stored earlier.
     """
     buy = F.col("is_buy")
     base = facts.select(*POSITION_KEY, *ORDER, "block_timestamp", "is_buy", "token_amount",
                         "collateral_amount", "price")
     seg = F.floor(F.col("block_number") / F.lit(segment_blocks))
+    initial = None
+    if state is not None:
+        initial = state.select(*POSITION_KEY, F.col("buys").alias("buys_before"),
+                               F.col("bought").alias("bought_before"), F.col("cost").alias("cost_before"),
+                               "last_buy_price")
     run = exclusive_running(
         base, POSITION_KEY, ORDER, seg,
         sums={"buys_before": F.when(buy, F.lit(1)).otherwise(F.lit(0)),
               "bought_before": F.when(buy, F.col("token_amount")).otherwise(F.lit(0)),
               "cost_before": F.when(buy, F.col("collateral_amount")).otherwise(F.lit(0))},
-        lasts={"last_buy_price": F.when(buy, F.col("price"))})
+        lasts={"last_buy_price": F.when(buy, F.col("price"))},
+        initial=initial)
     accepted = buy | (F.col("buys_before") > 0)
     avg = _avg(F.col("cost_before"), F.col("bought_before"), F.col("last_buy_price"))
     sell = (~buy) & accepted
@@ -67,34 +76,81 @@ def realized_pnl(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS)
                       (F.col("pnl_before") + F.col("pnl")).cast(AMOUNT).alias("cumulative_pnl"))
 
 
-def user_positions(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS) -> DataFrame:
-    """Per position: shares bought, sold and held, cost, proceeds, average buy price,
-    realized PnL and the span of accepted facts. Positions exist once they have a buy."""
-    ann = annotated_facts(facts, segment_blocks)
+STATE_COLUMNS = ("bought", "sold", "cost", "proceeds", "realized", "buys", "last_buy_price", "last_position",
+                 "first_trade_at", "last_trade_at")
+
+
+def position_state(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS,
+                   state: DataFrame | None = None) -> DataFrame:
+    """Running totals per position after ``facts`` (continuing ``state`` when given).
+
+    The state holds what the next fact needs: shares bought and sold, cost,
+    proceeds, realized PnL, number of buys, the latest buy's price and the chain
+    position of the latest fact. Keys without a buy have ``buys`` 0.
+    """
+    ann = annotated_facts(facts, segment_blocks, state)
     buy = F.col("is_buy")
     sell = (~buy) & F.col("accepted")
     pos = F.struct(*ORDER)
-    per = ann.where(F.col("accepted")).groupBy(*POSITION_KEY).agg(
-        F.sum(F.when(buy, F.col("token_amount"))).alias("bought"),
-        F.sum(F.when(sell, F.col("token_amount"))).alias("sold"),
-        F.sum(F.when(buy, F.col("collateral_amount"))).alias("cost"),
-        F.sum(F.when(sell, F.col("collateral_amount"))).alias("proceeds"),
+    acc = F.col("accepted")
+    per = ann.groupBy(*POSITION_KEY).agg(
+        F.coalesce(F.sum(F.when(buy, F.col("token_amount"))), F.lit(0)).alias("bought"),
+        F.coalesce(F.sum(F.when(sell, F.col("token_amount"))), F.lit(0)).alias("sold"),
+        F.coalesce(F.sum(F.when(buy, F.col("collateral_amount"))), F.lit(0)).alias("cost"),
+        F.coalesce(F.sum(F.when(sell, F.col("collateral_amount"))), F.lit(0)).alias("proceeds"),
         F.sum("pnl").alias("realized"),
+        F.count_if(buy).alias("buys"),
         F.max_by(F.col("price"), F.when(buy, pos)).alias("last_buy_price"),
-        F.min("block_timestamp").alias("first_trade_at"),
-        F.max("block_timestamp").alias("last_trade_at"))
-    bought = F.coalesce(F.col("bought"), F.lit(0)).cast(AMOUNT)
-    sold = F.coalesce(F.col("sold"), F.lit(0)).cast(AMOUNT)
-    cost = F.coalesce(F.col("cost"), F.lit(0)).cast(AMOUNT)
-    return per.select(
+        F.max(pos).alias("last_position"),
+        F.min(F.when(acc, F.col("block_timestamp"))).alias("first_trade_at"),
+        F.max(F.when(acc, F.col("block_timestamp"))).alias("last_trade_at"))
+    if state is None:
+        return _typed_state(per)
+    s = state.select(*POSITION_KEY, *[F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS])
+    j = s.join(per, list(POSITION_KEY), "full")
+
+    def add(c):
+        return (F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(c), F.lit(0))).alias(c)
+    return _typed_state(j.select(
+        *POSITION_KEY, *[add(c) for c in ("bought", "sold", "cost", "proceeds", "realized", "buys")],
+        F.coalesce(F.col("last_buy_price"), F.col("_s_last_buy_price")).alias("last_buy_price"),
+        F.greatest(F.col("last_position"), F.col("_s_last_position")).alias("last_position"),
+        F.least(F.col("first_trade_at"), F.col("_s_first_trade_at")).alias("first_trade_at"),
+        F.greatest(F.col("last_trade_at"), F.col("_s_last_trade_at")).alias("last_trade_at")))
+
+
+# Running totals are kept wide so that a stored state never overflows as facts accumulate.
+STATE_TOTAL = "decimal(38,6)"
+
+
+def _typed_state(df: DataFrame) -> DataFrame:
+    return df.select(
+        *POSITION_KEY, *[F.col(c).cast(STATE_TOTAL).alias(c) for c in ("bought", "sold", "cost", "proceeds",
+                                                                        "realized")],
+        F.col("buys").cast("long").alias("buys"), F.col("last_buy_price").cast(PRICE).alias("last_buy_price"),
+        "last_position", "first_trade_at", "last_trade_at")
+
+
+def positions_from_state(state: DataFrame) -> DataFrame:
+    """The position rows of a state table; keys that never had a buy are not positions."""
+    bought = F.col("bought").cast(AMOUNT)
+    sold = F.col("sold").cast(AMOUNT)
+    cost = F.col("cost").cast(AMOUNT)
+    return state.where(F.col("buys") > 0).select(
         *POSITION_KEY,
         bought.alias("shares_bought"), sold.alias("shares_sold"), (bought - sold).cast(AMOUNT).alias("shares_held"),
-        cost.alias("total_cost"), F.coalesce(F.col("proceeds"), F.lit(0)).cast(AMOUNT).alias("total_proceeds"),
+        cost.alias("total_cost"), F.col("proceeds").cast(AMOUNT).alias("total_proceeds"),
         _avg(cost, bought, F.col("last_buy_price")).alias("average_buy_price"),
         F.coalesce(F.col("realized"), F.lit(0)).cast(AMOUNT).alias("realized_pnl"),
         "first_trade_at", "last_trade_at")
 
 
+def user_positions(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOCKS) -> DataFrame:
+    """Per position: shares bought, sold and held, cost, proceeds, average buy price,
+    realized PnL and the span of accepted facts. Positions exist once they have a buy."""
+    return positions_from_state(position_state(facts, segment_blocks))
+
+
 def user_stats(trades: DataFrame) -> DataFrame:
     """Per trader over every deduplicated trade (any token, buys and sells)."""
     return trades.groupBy("trader").agg(

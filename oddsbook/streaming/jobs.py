@@ -127,29 +127,43 @@ def positions_stream(spark: SparkSession, source: str, tokens: DataFrame, out: s
                      files_per_batch: int = 1):
     """Keep positions per (trader, market, outcome) current as trades arrive.
 
-    The stored unique trades are the state. After each batch, every key the
-    batch touched is recomputed from all its stored facts in chain order, so a
-    trade that arrives late (older than facts already seen) is placed where it
-    belongs. Untouched keys keep their rows.
+    The stored state per key holds the running totals the next fact needs (see
+    :func:`oddsbook.operators.positions.position_state`) and the chain position
+    of its latest fact. A batch whose facts of a key all come after that
+    position advances the key from its state, touching only the new facts. A key
+    that receives an older trade (a late arrival) is recomputed from all its
+    stored facts in chain order. Untouched keys keep their rows.
     """
     schema = spark.read.parquet(source).schema
+    order = F.struct("block_number", "log_index", "tx_hash")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = _append_new_trades(spark, batch, out, batch_id)
         facts_new = ledger.trades_with_outcome(new, tokens)
-        touched = facts_new.select(*POSITION_KEY).distinct()
-        all_facts = ledger.trades_with_outcome(
-            runner.read_batches(spark, out, "trades", None).where(F.col("batch") <= batch_id).drop("batch"), tokens)
-        redo = all_facts.join(touched, POSITION_KEY, "left_semi")
-        runner.write_batch(positions.user_positions(redo), out, "positions", batch_id)
+        prior = runner.read_batches(spark, out, "position_state", None, before=batch_id)
+        if "trader" not in prior.columns:
+            runner.write_batch(positions.position_state(facts_new), out, "position_state", batch_id)
+            new.unpersist()
+            return
+        state = runner.latest_by_key(prior, POSITION_KEY)
+        first_new = facts_new.groupBy(*POSITION_KEY).agg(F.min(order).alias("_first"))
+        late = (first_new.join(state.select(*POSITION_KEY, "last_position"), POSITION_KEY)
+                .where(F.col("_first") < F.col("last_position")).select(*POSITION_KEY))
+        in_order = facts_new.join(late, POSITION_KEY, "left_anti")
+        touched = state.join(in_order.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi")
+        advanced = positions.position_state(in_order, state=touched)
+        stored = runner.read_batches(spark, out, "trades", None).where(F.col("batch") <= batch_id).drop("batch")
+        redone = positions.position_state(
+            ledger.trades_with_outcome(stored, tokens).join(late, POSITION_KEY, "left_semi"))
+        runner.write_batch(advanced.unionByName(redone), out, "position_state", batch_id)
         new.unpersist()
 
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
 def current_positions(spark: SparkSession, out: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(out, "positions"))
-    return runner.latest_by_key(versions, POSITION_KEY)
+    versions = spark.read.parquet(os.path.join(out, "position_state"))
+    return positions.positions_from_state(runner.latest_by_key(versions, POSITION_KEY))
 
 
 def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame, tokens: DataFrame,
