@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics
 from ..sources.catalog import market_documents
-from ..session import checkpoint_dir
+from ..session import stage
 from .ledger import Ledger
 
 START_BLOCK = 50_000_000
@@ -127,10 +127,9 @@ def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     :func:`oddsbook.operators.ledger.prune_price_history` on the same day.
     """
     lg = Ledger(spark, data_dir)
-    checkpoint_dir(spark)
-    # The stored snapshot is a table of its own: cut its lineage in the shared
-    # checkpoint folder so the refresh plans against it, not its whole history.
-    stored = lg.metrics.checkpoint()
+    # The stored snapshot is a table of its own: write it to the shared folder so
+    # the refresh plans against it, not against its whole history.
+    stored = stage(spark, lg.metrics, "metrics")
     top = listings.active_markets(lg.markets, stored, limit).select("condition_id")
     fresh = metrics.market_metrics(lg.markets, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
                                    lg.t.market_liquidity, lg.as_of, top)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions, reports
-from ..session import checkpoint_dir, prepare
+from ..session import prepare, stage
 from ..sources.tables import Tables
 
 AS_OF = timeutil.DEFAULT_AS_OF
@@ -25,10 +25,10 @@ class Ledger:
 
     The stored tables of the ledger (distinct logs, blocks, markets, tokens,
     unique trades, known-token facts, balances) feed many branches of one job.
-    With ``stage`` (the default) each is written once to the shared checkpoint
-    folder when first needed, as the indexer would store it; later plans read it
-    back instead of re-deriving it in every branch, and its lineage is cut, so a
-    lost executor recomputes from the stored copy, not from the raw scans.
+    With ``stage`` (the default) each is written once as Parquet to the shared
+    checkpoint folder when first needed, as the indexer would store it; later
+    plans read it back (pruning columns) instead of re-deriving it in every
+    branch, and a lost executor recomputes from the stored copy, not the raw scans.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, stage: bool = True):
@@ -38,19 +38,18 @@ class Ledger:
         self.as_of = as_of
         self.stage = stage
 
-    def _store(self, df: DataFrame) -> DataFrame:
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stage:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return stage(self.spark, df, name)
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return self._store(ledger.upsert_blocks(self.t.chain_blocks))
+        return self._store(ledger.upsert_blocks(self.t.chain_blocks), "blocks")
 
     @cached_property
     def logs(self) -> DataFrame:
-        return self._store(decode.distinct_logs(self.t.raw_logs))
+        return self._store(decode.distinct_logs(self.t.raw_logs), "logs")
 
     @cached_property
     def resolutions(self) -> DataFrame:
@@ -58,19 +57,19 @@ class Ledger:
 
     @cached_property
     def stored_markets(self) -> DataFrame:
-        return self._store(ledger.upsert_conditions(self.t.market_conditions))
+        return self._store(ledger.upsert_conditions(self.t.market_conditions), "stored_markets")
 
     @cached_property
     def markets(self) -> DataFrame:
-        return self._store(ledger.resolve_conditions(self.stored_markets, self.resolutions))
+        return self._store(ledger.resolve_conditions(self.stored_markets, self.resolutions), "markets")
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return self._store(ledger.expand_position_tokens(self.stored_markets))
+        return self._store(ledger.expand_position_tokens(self.stored_markets), "tokens")
 
     @cached_property
     def unique_trades(self) -> DataFrame:
-        return self._store(ledger.append_unique_trades(self.t.trades))
+        return self._store(ledger.append_unique_trades(self.t.trades), "unique_trades")
 
     @cached_property
     def trades_to_date(self) -> DataFrame:
@@ -78,7 +77,7 @@ class Ledger:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._store(ledger.trades_with_outcome(self.unique_trades, self.tokens, self.as_of))
+        return self._store(ledger.trades_with_outcome(self.unique_trades, self.tokens, self.as_of), "facts")
 
     @cached_property
     def transfers(self) -> DataFrame:
@@ -86,7 +85,7 @@ class Ledger:
 
     @cached_property
     def balances(self) -> DataFrame:
-        return self._store(decode.token_balances(decode.transfer_deltas(self.transfers)))
+        return self._store(decode.token_balances(decode.transfer_deltas(self.transfers)), "balances")
 
     @cached_property
     def fills(self) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "oddsbook",
@@ -60,6 +61,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def staging_path(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder for a staged table."""
+    """A fresh path under the shared checkpoint folder for a staged table."""
     base = checkpoint_dir(spark)
-    return os.path.join(base, "staged", name)
+    return os.path.join(base, "staged", f"{name}-{uuid.uuid4().hex[:16]}")
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Later plans read the stored copy -- with column pruning and filter pushdown --
+    instead of re-deriving it, and a lost executor recomputes from the copy.
+    """
+    path = staging_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
