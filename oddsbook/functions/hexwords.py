@@ -85,34 +85,53 @@ def uint128_decimal(w) -> Column:
     return F.when(ok, total)
 
 
-# Base-10 text of a 256-bit unsigned integer given as 64 hex digits. The number is
-# read as eight 32-bit chunks, most significant first, and folded into nine
-# base-10^9 limbs (least significant first): limbs = limbs * 2^32 + chunk.
-_UINT256_SQL = """
-regexp_replace(
-  array_join(
-    transform(
-      reverse(
-        aggregate(
-          transform(sequence(0, 7), i -> cast(conv(substring({h}, 1 + 8 * i, 8), 16, 10) as bigint)),
-          array_repeat(cast(0 as bigint), 9),
-          (acc, chunk) -> aggregate(
-            acc,
-            named_struct('carry', chunk, 'out', cast(array() as array<bigint>)),
-            (s, limb) -> named_struct(
-              'carry', (limb * 4294967296 + s.carry) div 1000000000,
-              'out', concat(s.out, array((limb * 4294967296 + s.carry) % 1000000000))),
-            s -> s.out))),
-      x -> lpad(cast(x as string), 9, '0')),
-    ''),
-  '^0+(?=.)', '')
-"""
+# Base-10 text of a 256-bit unsigned integer given as 64 hex digits, in 64-bit
+# integer arithmetic that Spark compiles to code. The number is eight 32-bit chunks
+# c_i (c_0 least significant); output limb k in base 10^8 collects c_i times limb k
+# of 2^(32 i), plus the carry of limb k-1. A sum stays below 8 * 2^32 * 10^8 plus a
+# carry, far from the 2^63 limit, and 10 limbs hold the 78 digits of 2^256 - 1.
+_CHUNKS = 8
+_LIMB = 10 ** 8
+_LIMB_DIGITS = 8
+_LIMBS = 10
+
+
+def _base_limbs(n: int) -> list[int]:
+    out = []
+    while n:
+        out.append(n % _LIMB)
+        n //= _LIMB
+    return out
+
+
+_CHUNK_WEIGHTS = [_base_limbs(2 ** (32 * i)) for i in range(_CHUNKS)]
 
 
-def uint256_text(hex_col_name: str) -> Column:
-    """Base-10 text (no leading zeros) of a 64-hex-digit column, exact up to 2^256-1.
+def with_uint256_text(df, hex_col: str, out_col: str):
+    """``df`` with ``out_col``: the base-10 text (no leading zeros) of the 64 hex digits in ``hex_col``.
 
-    ``hex_col_name`` must name a column (or SQL expression) holding exactly 64
-    hex digits; callers guard validity with :func:`is_hex_word`.
+    Exact up to 2^256-1. ``hex_col`` should hold exactly 64 hex digits; callers
+    guard validity with :func:`is_hex_word` (other values give NULL or garbage).
+    Each carry step is its own projection, so every partial sum is computed once
+    per row rather than re-expanded into the next step.
     """
-    return F.expr(_UINT256_SQL.format(h=hex_col_name))
+    tmp = f"_u256_{out_col}"
+    h = F.col(hex_col)
+    chunk_cols = [f"{tmp}_c{i}" for i in range(_CHUNKS)]
+    step = df.select("*", *[F.conv(F.substring(h, 1 + 8 * (_CHUNKS - 1 - i), 8), 16, 10).cast("long").alias(c)
+                            for i, c in enumerate(chunk_cols)])
+    sums = []
+    for k in range(_LIMBS):
+        terms = [F.col(c) * F.lit(w[k]) for c, w in zip(chunk_cols, _CHUNK_WEIGHTS) if k < len(w) and w[k]]
+        if sums:
+            terms.append(F.expr(f"`{sums[-1]}` div {_LIMB}"))
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        sums.append(f"{tmp}_s{k}")
+        step = step.withColumn(sums[-1], total)
+    limbs = [F.col(s) % _LIMB for s in sums]
+    digits = F.concat(*[F.lpad(limb.cast("string"), _LIMB_DIGITS, "0") for limb in reversed(limbs)])
+    trimmed = F.ltrim(digits, F.lit("0"))
+    text = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
+    return step.withColumn(out_col, text).drop(*chunk_cols, *sums)

@@ -142,8 +142,9 @@ def transfers_with_rejects(logs: DataFrame, blocks: DataFrame, token_map: DataFr
         .when(hx.word_count("data") < 1, F.lit("no data word"))
         .when(~hx.is_hex_word(topic3), F.lit("bad token id"))
         .when(value.isNull(), F.lit("value of 10^18 or more")).alias("reject_reason"))
+    step = hx.with_uint256_text(step, "_id_hex", "_id_dec")
     step = step.withColumn("chain_token_id",
-                           F.when(F.col("reject_reason").isNull(), hx.uint256_text("_id_hex"))).drop("_id_hex")
+                           F.when(F.col("reject_reason").isNull(), F.col("_id_dec"))).drop("_id_hex", "_id_dec")
     step = _map_token(step, token_map, "chain_token_id")
     return _with_time(step, blocks, "timestamp")
 
@@ -174,8 +175,9 @@ def fills_with_rejects(logs: DataFrame, token_map: DataFrame | None) -> DataFram
         .when(~hx.is_hex_word(w0), F.lit("bad token id"))
         .when(maker_amount.isNull() | taker_amount.isNull(), F.lit("amount of 10^18 or more"))
         .when(side.isNull(), F.lit("side not 0 or 1")).alias("reject_reason"))
+    step = hx.with_uint256_text(step, "_id_hex", "_id_dec")
     step = step.withColumn("chain_token_id",
-                           F.when(F.col("reject_reason").isNull(), hx.uint256_text("_id_hex"))).drop("_id_hex")
+                           F.when(F.col("reject_reason").isNull(), F.col("_id_dec"))).drop("_id_hex", "_id_dec")
     return _map_token(step, token_map, "chain_token_id")
 
 

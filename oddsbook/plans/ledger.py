@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions, reports
-from ..session import prepare, stage
-from ..sources.tables import Tables
+from ..session import checkpoint_dir, fingerprint, prepare, stage
+from ..sources.tables import LEDGER_TABLES, Tables, table_path
 
 AS_OF = timeutil.DEFAULT_AS_OF
 
+# Stored ledger tables of this process, keyed by application, checkpoint folder,
+# data folder, as_of, table name and the fingerprint of the landed inputs.
+_STORED: dict[tuple, DataFrame] = {}
+
 
 class Ledger:
     """Derived ledger tables of one data folder, built lazily and shared between jobs.
@@ -29,19 +33,34 @@ class Ledger:
     checkpoint folder when first needed, as the indexer would store it; later
     plans read it back (pruning columns) instead of re-deriving it in every
     branch, and a lost executor recomputes from the stored copy, not the raw scans.
+
+    Stored tables are shared by every ``Ledger`` of the same session, data folder
+    and ``as_of`` for as long as the landed inputs are unchanged (see
+    :func:`oddsbook.session.fingerprint`), so a second job over the same folder
+    reads the stored tables instead of deriving them again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, stage: bool = True):
         prepare(spark)
         self.spark = spark
+        self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
         self.as_of = as_of
         self.stage = stage
 
+    @cached_property
+    def _inputs_key(self) -> tuple:
+        paths = [table_path(self.data_dir, name) for name in LEDGER_TABLES]
+        return (self.spark.sparkContext.applicationId, checkpoint_dir(self.spark), self.data_dir,
+                str(self.as_of), fingerprint(self.spark, paths))
+
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stage:
             return df
-        return stage(self.spark, df, name)
+        key = self._inputs_key + (name,)
+        if key not in _STORED:
+            _STORED[key] = stage(self.spark, df, name)
+        return _STORED[key]
 
     @cached_property
     def blocks(self) -> DataFrame:
@@ -93,7 +112,7 @@ class Ledger:
 
     @cached_property
     def sample_stats(self) -> DataFrame:
-        return metrics.sample_stats(metrics.recent_yes_trades(self.facts), self.as_of)
+        return self._store(metrics.sample_stats(metrics.recent_yes_trades(self.facts), self.as_of), "sample_stats")
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -101,16 +120,16 @@ class Ledger:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return metrics.market_metrics(self.markets, self.facts, self.unique_trades, self.balances, self.tokens,
-                                      self.t.market_liquidity, self.as_of)
+        return self._store(metrics.market_metrics(self.markets, self.facts, self.unique_trades, self.balances,
+                                                  self.tokens, self.t.market_liquidity, self.as_of), "metrics")
 
     @cached_property
     def simple_metrics(self) -> DataFrame:
-        return reports.simple_market_metrics(self.markets, self.facts, self.as_of)
+        return self._store(reports.simple_market_metrics(self.markets, self.facts, self.as_of), "simple_metrics")
 
     @cached_property
     def positions(self) -> DataFrame:
-        return positions.user_positions(self.facts)
+        return self._store(positions.user_positions(self.facts), "positions")
 
     @cached_property
     def user_stats(self) -> DataFrame:

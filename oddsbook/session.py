@@ -74,4 +74,28 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = staging_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read skips inferring it from the file footers.
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """A cheap change marker for input folders: total bytes, file count and modification time of each.
+
+    One file-system summary call per path (the listing recursion stays in the
+    JVM), so it costs the same for ten files or a million. Landed tables only
+    grow by new files, which changes the count and the bytes.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{p}:-")
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:"
+                     f"{status.getModificationTime()}")
+    return "|".join(parts)

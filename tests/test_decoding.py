@@ -23,10 +23,11 @@ def _topic_addr(addr: str) -> str:
 
 def test_uint256_text_matches_python(spark):
     rnd = random.Random(7)
-    values = [0, 1, 2 ** 32 - 1, 2 ** 32, 2 ** 64, 10 ** 18, 2 ** 255, 2 ** 256 - 1]
+    values = [0, 1, 2 ** 32 - 1, 2 ** 32, 2 ** 64, 10 ** 8 - 1, 10 ** 8, 10 ** 16, 10 ** 18, 10 ** 77 - 1, 10 ** 77,
+              2 ** 255, 2 ** 256 - 1]
     values += [rnd.getrandbits(256) for _ in range(200)] + [rnd.getrandbits(rnd.randint(1, 256)) for _ in range(50)]
     df = spark.createDataFrame([(_word(v),) for v in values], "h string")
-    got = [r[0] for r in df.select(hx.uint256_text("h")).collect()]
+    got = [r[0] for r in hx.with_uint256_text(df, "h", "n").select("n").collect()]
     assert got == [str(v) for v in values]
 
 
