@@ -26,6 +26,29 @@ ORDER = ("block_number", "log_index", "tx_hash")
 DEFAULT_SEGMENT_BLOCKS = 50_000
 
 
+def exact_product(amount, price):
+    """``amount * price`` rounded once, half away from zero, to 6 decimals.
+
+    Multiplying decimal(24,6) by decimal(18,6) directly gives Spark's capped type
+    decimal(38,7), so a later cast to 6 decimals would round twice. A 38-digit
+    left operand makes the product's type decimal(38,6), rounded from the exact
+    product.
+    """
+    return amount.cast("decimal(38,6)") * price
+
+
+def exact_sum_of_products(amount, price):
+    """Aggregate ``sum(amount * price)``, exact until one final rounding to 6 decimals.
+
+    Each product is split by the whole and fractional parts of ``price``; both
+    partial products fit decimal(38) without rounding, and so do their sums, so
+    only the final addition rounds.
+    """
+    whole = F.floor(price)
+    frac = (price - whole).cast("decimal(7,6)")
+    return F.sum(amount * whole.cast("decimal(13,0)")) + F.sum(amount * frac)
+
+
 def _avg(cost, bought, last_buy_price):
     """cost / bought rounded half away from zero to 6 decimals, else the latest buy's price."""
     # A wide quotient keeps lifetime totals exact; its scale is 6, rounded half away from zero.
@@ -61,7 +84,7 @@ def annotated_facts(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOC
     avg = _avg(F.col("cost_before"), F.col("bought_before"), F.col("last_buy_price"))
     sell = (~buy) & accepted
     pnl = F.when(sell & avg.isNotNull() & (avg != 0),
-                 F.col("collateral_amount") - F.col("token_amount") * avg).otherwise(F.lit(0))
+                 F.col("collateral_amount") - exact_product(F.col("token_amount"), avg)).otherwise(F.lit(0))
     return run.select("*", accepted.alias("accepted"), avg.alias("avg_buy_price"),
                       pnl.cast(AMOUNT).alias("pnl"))
 
@@ -192,9 +215,10 @@ def user_portfolio(stats: DataFrame, positions: DataFrame, prices: DataFrame) ->
     m = _mark()
     held = F.col("shares_held")
     valued = m.isNotNull() & (m != 0)
+    valued_held = F.when(valued, held)
     per = j.groupBy("trader").agg(
-        F.sum(F.when(valued, held * m)).alias("portfolio_value"),
-        F.sum(F.when(valued, held * (m - F.col("average_buy_price")))).alias("unrealized_pnl"),
+        exact_sum_of_products(valued_held, m).alias("portfolio_value"),
+        exact_sum_of_products(valued_held, m - F.col("average_buy_price")).alias("unrealized_pnl"),
         F.count("*").alias("position_count"))
     out = stats.join(per, "trader", "left")
     return out.select(
@@ -208,7 +232,7 @@ def top_positions(positions: DataFrame, prices: DataFrame, limit: int = 10) -> D
     """Per market with a sample and outcome 0 or 1: the largest holders by value."""
     held = positions.where((F.col("shares_held") > 0) & F.col("outcome_index").isin(0, 1))
     j = held.join(prices.select("condition_id", "yes_price", "no_price"), "condition_id", "inner")
-    value = (F.col("shares_held") * _mark()).cast(AMOUNT)
+    value = exact_product(F.col("shares_held"), _mark()).cast(AMOUNT)
     w = Window.partitionBy("condition_id", "outcome_index").orderBy(F.col("value").desc_nulls_first(),
                                                                     F.col("trader").asc())
     ranked = (j.withColumn("value", value).withColumn("rank", F.row_number().over(w))

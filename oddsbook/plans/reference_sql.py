@@ -298,6 +298,143 @@ WHERE outcome_index IS NOT NULL AND condition_id IN (SELECT condition_id FROM ma
   AND block_timestamp > {AS_OF} - INTERVAL 24 HOUR AND block_timestamp <= {AS_OF}
 """)
 
+PRICE_CHANGES = _q(_SAMPLE + f"""
+, ends AS (
+  SELECT condition_id, arg_min(price, rn) AS cur,
+         arg_max(price, rn) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 12 HOUR) AS b12,
+         arg_max(price, rn) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR) AS b24
+  FROM sample GROUP BY condition_id
+)
+SELECT condition_id,
+  TRY_CAST(round(CASE WHEN coalesce(b12, cur) <= 0 THEN 0
+                      ELSE (CAST(cur AS DECIMAL(38,18)) - coalesce(b12, cur)) * 100 / coalesce(b12, cur) END, 4)
+           AS DECIMAL(10,4)) AS price_12h_change_pct,
+  TRY_CAST(round(CASE WHEN coalesce(b24, cur) <= 0 THEN 0
+                      ELSE (CAST(cur AS DECIMAL(38,18)) - coalesce(b24, cur)) * 100 / coalesce(b24, cur) END, 4)
+           AS DECIMAL(10,4)) AS price_24h_change_pct
+FROM ends
+""")
+
+PRICE_VOLATILITY = _q(_SAMPLE + """
+SELECT condition_id, TRY_CAST(round(stddev_pop(CAST(price AS DOUBLE)), 4) AS DECIMAL(10,4)) AS adjusted_volatility
+FROM sample GROUP BY condition_id
+""")
+
+# Per position in chain order: running totals of earlier buys and the realized PnL of
+# each accepted sell. The average is cost / shares rounded half away from zero to 6
+# decimals, done in integer micro-units so that it is exact.
+_POSITION_FACTS = """
+, ann AS (
+  SELECT f.*,
+    coalesce(sum(CASE WHEN is_buy THEN 1 ELSE 0 END) OVER w, 0) AS buys_before,
+    coalesce(sum(CASE WHEN is_buy THEN token_amount ELSE 0 END) OVER w, 0) AS bought_before,
+    coalesce(sum(CASE WHEN is_buy THEN collateral_amount ELSE 0 END) OVER w, 0) AS cost_before,
+    last_value(CASE WHEN is_buy THEN price END IGNORE NULLS) OVER w AS last_buy_price
+  FROM facts f
+  WINDOW w AS (PARTITION BY trader, condition_id, outcome_index ORDER BY block_number, log_index, tx_hash
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+avgd AS (
+  SELECT *, is_buy OR buys_before > 0 AS accepted,
+    TRY_CAST(CASE WHEN bought_before > 0
+         THEN CAST((2 * CAST(cost_before * 1000000 AS HUGEINT) * 1000000 + CAST(bought_before * 1000000 AS HUGEINT))
+                   // (2 * CAST(bought_before * 1000000 AS HUGEINT)) AS DECIMAL(30,0)) * 0.000001
+         ELSE last_buy_price END AS DECIMAL(18,6)) AS avg_buy_price
+  FROM ann
+),
+pnl AS (
+  SELECT *,
+    CAST(CASE WHEN NOT is_buy AND accepted AND avg_buy_price IS NOT NULL AND avg_buy_price <> 0
+              THEN collateral_amount - token_amount * avg_buy_price ELSE 0 END AS DECIMAL(24,6)) AS pnl
+  FROM avgd
+),
+pos AS (
+  SELECT trader, condition_id, outcome_index,
+    coalesce(sum(token_amount) FILTER (WHERE is_buy), 0) AS bought,
+    coalesce(sum(token_amount) FILTER (WHERE NOT is_buy AND accepted), 0) AS sold,
+    coalesce(sum(collateral_amount) FILTER (WHERE is_buy), 0) AS cost,
+    coalesce(sum(collateral_amount) FILTER (WHERE NOT is_buy AND accepted), 0) AS proceeds,
+    sum(pnl) AS realized,
+    arg_max(price, (block_number, log_index, tx_hash)) FILTER (WHERE is_buy) AS last_buy_price,
+    min(block_timestamp) FILTER (WHERE accepted) AS first_trade_at,
+    max(block_timestamp) FILTER (WHERE accepted) AS last_trade_at
+  FROM pnl GROUP BY trader, condition_id, outcome_index
+  HAVING count(*) FILTER (WHERE is_buy) > 0
+),
+positions AS (
+  SELECT trader, condition_id, outcome_index,
+    CAST(bought AS DECIMAL(24,6)) AS shares_bought, CAST(sold AS DECIMAL(24,6)) AS shares_sold,
+    CAST(bought - sold AS DECIMAL(24,6)) AS shares_held,
+    CAST(cost AS DECIMAL(24,6)) AS total_cost, CAST(proceeds AS DECIMAL(24,6)) AS total_proceeds,
+    TRY_CAST(CASE WHEN bought > 0
+         THEN CAST((2 * CAST(cost * 1000000 AS HUGEINT) * 1000000 + CAST(bought * 1000000 AS HUGEINT))
+                   // (2 * CAST(bought * 1000000 AS HUGEINT)) AS DECIMAL(30,0)) * 0.000001
+         ELSE last_buy_price END AS DECIMAL(18,6)) AS average_buy_price,
+    CAST(coalesce(realized, 0) AS DECIMAL(24,6)) AS realized_pnl,
+    first_trade_at, last_trade_at
+  FROM pos
+)
+"""
+
+REALIZED_PNL = _q(_POSITION_FACTS + """
+SELECT tx_hash, log_index, trader, condition_id, outcome_index, avg_buy_price, pnl,
+  CAST(sum(pnl) OVER (PARTITION BY trader, condition_id, outcome_index ORDER BY block_number, log_index, tx_hash
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(24,6)) AS cumulative_pnl
+FROM pnl WHERE NOT is_buy AND accepted
+""")
+
+USER_POSITIONS = _q(_POSITION_FACTS + "SELECT * FROM positions")
+
+# Marks: the latest YES price for outcome 0, its complement otherwise; NULL without a sample.
+_MARKS = """
+, marks AS (SELECT condition_id, price AS yes_price, CAST(1 - price AS DECIMAL(18,6)) AS no_price
+            FROM sample WHERE rn = 1),
+marked AS (
+  SELECT p.*, CASE WHEN p.outcome_index = 0 THEN m.yes_price ELSE m.no_price END AS mark,
+         m.condition_id IS NOT NULL AS has_sample
+  FROM positions p LEFT JOIN marks m USING (condition_id)
+)
+"""
+
+USER_MARKET_PNL = _q(_SAMPLE + _POSITION_FACTS + _MARKS + """
+SELECT trader, condition_id, outcome_index, realized_pnl,
+  CAST(CASE WHEN shares_held > 0 AND mark IS NOT NULL AND mark <> 0
+            THEN shares_held * (mark - average_buy_price) ELSE 0 END AS DECIMAL(24,6)) AS unrealized_pnl,
+  CAST(realized_pnl + CASE WHEN shares_held > 0 AND mark IS NOT NULL AND mark <> 0
+                           THEN shares_held * (mark - average_buy_price) ELSE 0 END AS DECIMAL(24,6)) AS total_pnl
+FROM marked
+""")
+
+TOP_POSITIONS = _q(_SAMPLE + _POSITION_FACTS + _MARKS + """
+SELECT * FROM (
+  SELECT condition_id, outcome_index,
+    CAST(row_number() OVER (PARTITION BY condition_id, outcome_index
+                            ORDER BY shares_held * mark DESC NULLS FIRST, trader) AS INTEGER) AS rank,
+    trader, shares_held, average_buy_price, CAST(shares_held * mark AS DECIMAL(24,6)) AS value
+  FROM marked WHERE has_sample AND outcome_index IN (0, 1) AND shares_held > 0)
+WHERE rank <= 10
+""")
+
+USER_PORTFOLIO = _q(_SAMPLE + _POSITION_FACTS + _MARKS + """
+, per AS (
+  SELECT trader,
+    sum(shares_held * mark) FILTER (WHERE mark IS NOT NULL AND mark <> 0) AS portfolio_value,
+    sum(shares_held * (mark - average_buy_price)) FILTER (WHERE mark IS NOT NULL AND mark <> 0) AS unrealized_pnl,
+    count(*) AS position_count
+  FROM marked WHERE shares_held > 0 GROUP BY trader
+),
+stats AS (
+  SELECT trader, CAST(sum(collateral_amount) AS DECIMAL(24,6)) AS total_volume, count(*) AS total_trades,
+         min(block_timestamp) AS first_trade_at, max(block_timestamp) AS last_trade_at
+  FROM upto GROUP BY trader
+)
+SELECT trader, total_volume, total_trades, first_trade_at, last_trade_at,
+  CAST(coalesce(portfolio_value, 0) AS DECIMAL(24,6)) AS portfolio_value,
+  CAST(coalesce(unrealized_pnl, 0) AS DECIMAL(24,6)) AS unrealized_pnl,
+  coalesce(position_count, 0) AS position_count
+FROM stats LEFT JOIN per USING (trader)
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "upsert_blocks": UPSERT_BLOCKS,
@@ -324,4 +461,11 @@ BY_QUERY = {
     "simple_market_metrics": SIMPLE_MARKET_METRICS,
     "fill_placeholder_metadata": FILL_PLACEHOLDER_METADATA,
     "price_history_range": PRICE_HISTORY_RANGE,
+    "price_changes": PRICE_CHANGES,
+    "price_volatility": PRICE_VOLATILITY,
+    "realized_pnl": REALIZED_PNL,
+    "user_positions": USER_POSITIONS,
+    "user_market_pnl": USER_MARKET_PNL,
+    "top_positions": TOP_POSITIONS,
+    "user_portfolio": USER_PORTFOLIO,
 }

@@ -99,3 +99,57 @@ def test_unrealized_and_portfolio(spark):
     assert port.unrealized_pnl == Decimal("17")
     top = positions.top_positions(pos, prices).where(F.col("outcome_index") == 1).collect()
     assert top[0].value == Decimal("3")
+
+
+def test_products_round_once(spark):
+    """PnL, holder values and portfolio sums equal exact decimal arithmetic rounded once.
+
+    Amounts and prices with six random decimals make products with twelve, so a
+    product rounded to seven decimals and then to six would show up here.
+    """
+    import random
+    rnd = random.Random(11)
+    q6 = Decimal("0.000001")
+
+    def dec6(lo, hi):
+        return Decimal(rnd.randint(lo * 10 ** 6, hi * 10 ** 6)) * q6
+
+    rows, i = [], 0
+    traders = [f"0x{n:040x}" for n in range(1, 121)]
+    for trader in traders:
+        for outcome in (0, 1):
+            i += 1
+            rows.append(trade(i, hours_before(20 - outcome), dec6(1, 500), dec6(1, 300), True,
+                              token=f"{MARKET}_{outcome}", trader=trader, block=10 * i))
+            i += 1
+            rows.append(trade(i, hours_before(10 - outcome), dec6(1, 200), dec6(1, 200), False,
+                              token=f"{MARKET}_{outcome}", trader=trader, block=10 * i))
+    facts = _facts(spark, rows)
+    yes = Decimal("0.613579")
+    prices = spark.createDataFrame([(MARKET, yes, Decimal(1) - yes)],
+                                   "condition_id string, yes_price decimal(18,6), no_price decimal(18,6)")
+    pos = {(r.trader, r.outcome_index): r for r in positions.user_positions(facts).collect()}
+    sells = {r.tx_hash: r for r in positions.realized_pnl(facts).collect()}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[5], int(r[6].rsplit("_", 1)[1])), []).append(r)
+    for key, (buy, sell) in by_key.items():
+        avg = (buy[9] / buy[8]).quantize(q6, "ROUND_HALF_UP")
+        pnl = (sell[9] - sell[8] * avg).quantize(q6, "ROUND_HALF_UP")
+        assert sells[sell[0]].avg_buy_price == avg
+        assert sells[sell[0]].pnl == pnl, key
+        assert pos[key].realized_pnl == pnl
+    pos_df = positions.user_positions(facts)
+    top = {(r.trader, r.outcome_index): r.value for r in positions.top_positions(pos_df, prices, 200).collect()}
+    stats = positions.user_stats(ledger.append_unique_trades(trades_df(spark, rows)))
+    port = {r.trader: r for r in positions.user_portfolio(stats, pos_df, prices).collect()}
+    for trader in traders:
+        value, unreal = Decimal(0), Decimal(0)
+        for outcome, mark in ((0, yes), (1, Decimal(1) - yes)):
+            p = pos[(trader, outcome)]
+            if p.shares_held > 0:
+                assert top[(trader, outcome)] == (p.shares_held * mark).quantize(q6, "ROUND_HALF_UP")
+                value += p.shares_held * mark
+                unreal += p.shares_held * (mark - p.average_buy_price)
+        assert port[trader].portfolio_value == value.quantize(q6, "ROUND_HALF_UP"), trader
+        assert port[trader].unrealized_pnl == unreal.quantize(q6, "ROUND_HALF_UP"), trader
