@@ -23,55 +23,81 @@ PRICE = "decimal(18,6)"
 RATIO = "decimal(10,4)"
 
 
-def market_volumes(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
-    """Collateral per market over trailing 1h, 4h, 12h, 24h, 7d (strict lower bound) and all time."""
+VOLUME_COLUMNS = tuple(f"volume_{s}" for s, _ in timeutil.WINDOWS) + ("volume_all",)
+COUNT_COLUMNS = tuple(f"trade_count_{s}" for s, _ in timeutil.WINDOWS)
+
+
+def trailing_activity(facts: DataFrame, as_of) -> DataFrame:
+    """Per market with facts: collateral and trade counts over each trailing window, in one aggregation.
+
+    Windows have a strict lower bound (``block_timestamp > as_of - W``). One
+    ``groupBy`` with conditional sums means one scan and one shuffle of the facts
+    for every window at once; the map side pre-aggregates, so a busy market
+    ships one row per task. Columns a caller does not use are pruned from the
+    aggregation by the optimizer.
+    """
     aggs = []
     for suffix, delta in timeutil.WINDOWS:
-        since = timeutil.minus(as_of, delta)
-        aggs.append(F.sum(F.when(F.col("block_timestamp") > since, F.col("collateral_amount")))
-                    .alias(f"volume_{suffix}"))
+        aggs.append(F.sum(F.when(F.col("block_timestamp") > timeutil.minus(as_of, delta),
+                                 F.col("collateral_amount"))).alias(f"volume_{suffix}"))
     aggs.append(F.sum("collateral_amount").alias("volume_all"))
-    per = facts.groupBy("condition_id").agg(*aggs)
-    cols = [f"volume_{s}" for s, _ in timeutil.WINDOWS] + ["volume_all"]
+    for suffix, delta in timeutil.WINDOWS:
+        aggs.append(F.count_if(F.col("block_timestamp") > timeutil.minus(as_of, delta))
+                    .alias(f"trade_count_{suffix}"))
+    return facts.groupBy("condition_id").agg(*aggs)
+
+
+def _volume(c):
+    return F.coalesce(F.col(c), F.lit(0)).cast(AMOUNT).alias(c)
+
+
+def _count(c):
+    return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+
+def market_volumes(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
+    """Collateral per market over trailing 1h, 4h, 12h, 24h, 7d (strict lower bound) and all time."""
+    per = trailing_activity(facts, as_of).select("condition_id", *VOLUME_COLUMNS)
     j = markets.select("condition_id").join(per, "condition_id", "left")
-    return j.select("condition_id",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast(AMOUNT).alias(c) for c in cols])
+    return j.select("condition_id", *[_volume(c) for c in VOLUME_COLUMNS])
 
 
 def market_trade_counts(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
     """Trade count per market over trailing 1h, 4h, 12h, 24h and 7d."""
-    aggs = []
-    for suffix, delta in timeutil.WINDOWS:
-        since = timeutil.minus(as_of, delta)
-        aggs.append(F.count_if(F.col("block_timestamp") > since).alias(f"trade_count_{suffix}"))
-    per = facts.groupBy("condition_id").agg(*aggs)
-    cols = [f"trade_count_{s}" for s, _ in timeutil.WINDOWS]
+    per = trailing_activity(facts, as_of).select("condition_id", *COUNT_COLUMNS)
     j = markets.select("condition_id").join(per, "condition_id", "left")
-    return j.select("condition_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+    return j.select("condition_id", *[_count(c) for c in COUNT_COLUMNS])
 
 
-def market_unique_traders(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
-    """Exact distinct traders per market in the trailing 24 hours.
+def traders_24h(facts: DataFrame, as_of) -> DataFrame:
+    """Per market with a fact in the trailing 24 hours: its exact number of distinct traders.
 
     The 24h filter runs first (and reaches the scan), then one distinct on
     (market, trader) and a count, rather than a count-distinct that would
     expand every fact.
     """
     since = timeutil.minus(as_of, timedelta(hours=24))
-    per = (facts.where(F.col("block_timestamp") > since)
-           .select("condition_id", "trader").distinct()
-           .groupBy("condition_id").agg(F.count("*").alias("unique_traders_24h")))
-    j = markets.select("condition_id").join(per, "condition_id", "left")
-    return j.select("condition_id", F.coalesce("unique_traders_24h", F.lit(0)).cast("long")
-                    .alias("unique_traders_24h"))
+    return (facts.where(F.col("block_timestamp") > since)
+            .select("condition_id", "trader").distinct()
+            .groupBy("condition_id").agg(F.count("*").alias("unique_traders_24h")))
+
+
+def market_unique_traders(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
+    """Exact distinct traders per market in the trailing 24 hours."""
+    j = markets.select("condition_id").join(traders_24h(facts, as_of), "condition_id", "left")
+    return j.select("condition_id", _count("unique_traders_24h"))
+
+
+def balances_by_market(balances: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per market with balances: the sum of every holder's balance over all its outcomes."""
+    return (balances.join(tokens.select(F.col("position_id").alias("token_id"), "condition_id"), "token_id")
+            .groupBy("condition_id").agg(F.sum("balance").alias("open_interest")))
 
 
 def open_interest(balances: DataFrame, tokens: DataFrame, markets: DataFrame) -> DataFrame:
     """Sum of all holders' balances over all outcomes of each market, negatives included."""
-    per = (balances.join(tokens.select(F.col("position_id").alias("token_id"), "condition_id"), "token_id")
-           .groupBy("condition_id").agg(F.sum("balance").alias("open_interest")))
-    j = markets.select("condition_id").join(per, "condition_id", "left")
-    return j.select("condition_id", F.coalesce("open_interest", F.lit(0)).cast(AMOUNT).alias("open_interest"))
+    j = markets.select("condition_id").join(balances_by_market(balances, tokens), "condition_id", "left")
+    return j.select("condition_id", _volume("open_interest"))
 
 
 def recent_yes_trades(facts: DataFrame, n: int = 100) -> DataFrame:
@@ -151,6 +177,12 @@ def ratio(value) -> F.Column:
     return F.round(value, 4).try_cast(RATIO)
 
 
+def _turnover(volume_24h, liquidity, has_sample):
+    return (F.when(~has_sample, F.lit(None))
+            .when(liquidity <= 0, F.lit(0))
+            .otherwise(volume_24h / liquidity))
+
+
 def turnover_ratio(volumes: DataFrame, liquidity: DataFrame | None, stats: DataFrame,
                    markets: DataFrame) -> DataFrame:
     """24h volume / stated liquidity; 0 without positive liquidity; NULL without a sample."""
@@ -162,9 +194,7 @@ def turnover_ratio(volumes: DataFrame, liquidity: DataFrame | None, stats: DataF
     j = (base.join(volumes.select("condition_id", "volume_24h"), "condition_id", "left")
          .join(stats.select("condition_id", F.lit(True).alias("_has_sample")), "condition_id", "left"))
     liq = F.coalesce(F.col("total_liquidity"), F.lit(0)).cast(AMOUNT)
-    turnover = F.when(F.col("_has_sample").isNull(), F.lit(None)) \
-        .when(liq <= 0, F.lit(0)) \
-        .otherwise(F.col("volume_24h") / liq)
+    turnover = _turnover(F.col("volume_24h"), liq, F.col("_has_sample").isNotNull())
     return j.select("condition_id", liq.alias("total_liquidity"), ratio(turnover).alias("turnover_ratio"))
 
 
@@ -186,30 +216,34 @@ def market_metrics(markets: DataFrame, facts: DataFrame, unique_trades: DataFram
     if ids is not None:
         markets = markets.join(ids.select("condition_id").distinct(), "condition_id", "left_semi")
         facts = facts.join(ids.select("condition_id").distinct(), "condition_id", "left_semi")
-    vols = market_volumes(facts, markets, as_of)
-    counts = market_trade_counts(facts, markets, as_of)
-    traders = market_unique_traders(facts, markets, as_of)
-    oi = open_interest(balances, tokens, markets)
-    stats = sample_stats(recent_yes_trades(facts, n), as_of)
-    turnover = turnover_ratio(vols, liquidity, stats, markets)
+    # Three passes over the facts: trailing activity, 24h traders and the newest-n
+    # sample. Each is reduced to one row per market before it meets the others.
+    activity = trailing_activity(facts, as_of).select("condition_id", *VOLUME_COLUMNS[:-1], "trade_count_24h")
+    traders = traders_24h(facts, as_of)
+    oi = balances_by_market(balances, tokens)
+    stats = sample_stats(recent_yes_trades(facts, n), as_of).select(
+        "condition_id", "current", "base12", "base24", "oldest", "recent_volume", "older_volume", "volatility",
+        "k")
     head = (unique_trades.where(F.col("block_timestamp") <= timeutil.ts(as_of))
             .agg(F.max("block_number").alias("computed_at_block")))
-    derived = (stats.select("condition_id", "current", "base12", "base24", "oldest", "recent_volume",
-                            "older_volume", "volatility"))
     j = (markets.select("condition_id")
-         .join(vols, "condition_id", "left")
-         .join(counts.select("condition_id", "trade_count_24h"), "condition_id", "left")
+         .join(activity, "condition_id", "left")
          .join(traders, "condition_id", "left")
          .join(oi, "condition_id", "left")
-         .join(derived, "condition_id", "left")
-         .join(turnover, "condition_id", "left")
-         .crossJoin(F.broadcast(head)))
+         .join(stats, "condition_id", "left"))
+    if liquidity is not None:
+        j = j.join(liquidity.select("condition_id", "total_liquidity"), "condition_id", "left")
+    else:
+        j = j.withColumn("total_liquidity", F.lit(None).cast(AMOUNT))
+    j = j.crossJoin(F.broadcast(head))
     cur = F.col("current")
     old = F.col("oldest")
     older = F.col("older_volume")
+    liq = F.coalesce(F.col("total_liquidity"), F.lit(0)).cast(AMOUNT)
+    volume_24h = F.coalesce(F.col("volume_24h"), F.lit(0)).cast(AMOUNT)
     return j.select(
-        "condition_id", "volume_1h", "volume_4h", "volume_12h", "volume_24h", "volume_7d",
-        "trade_count_24h", "unique_traders_24h", "open_interest",
+        "condition_id", *[_volume(c) for c in VOLUME_COLUMNS[:-1]],
+        _count("trade_count_24h"), _count("unique_traders_24h"), _volume("open_interest"),
         cur.cast(PRICE).alias("yes_price"), (F.lit(1) - cur).cast(PRICE).alias("no_price"),
         ratio(_pct_change(cur, F.coalesce(F.col("base12"), cur))).alias("price_12h_change_pct"),
         ratio(_pct_change(cur, F.coalesce(F.col("base24"), cur))).alias("price_24h_change_pct"),
@@ -217,7 +251,8 @@ def market_metrics(markets: DataFrame, facts: DataFrame, unique_trades: DataFram
         ratio(F.when(cur.isNull(), F.lit(None)).when(older <= 0, F.lit(0))
               .otherwise((F.col("recent_volume") - older) / older)).alias("volume_momentum"),
         ratio(F.col("volatility")).alias("adjusted_volatility"),
-        "total_liquidity", "turnover_ratio",
+        liq.alias("total_liquidity"),
+        ratio(_turnover(volume_24h, liq, F.col("k").isNotNull())).alias("turnover_ratio"),
         F.col("computed_at_block").cast("long").alias("computed_at_block"))
 
 
