@@ -435,6 +435,28 @@ SELECT trader, total_volume, total_trades, first_trade_at, last_trade_at,
 FROM stats LEFT JOIN per USING (trader)
 """)
 
+# volume_24h / liquidity rounded half away from zero to 4 decimals, in exact integer micro-units.
+TURNOVER_RATIO = _q(_SAMPLE + f"""
+, vol AS (
+  SELECT mk.condition_id,
+    CAST(coalesce(sum(collateral_amount) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR), 0)
+         AS DECIMAL(24,6)) AS volume_24h
+  FROM mk LEFT JOIN facts ON facts.condition_id = mk.condition_id GROUP BY mk.condition_id
+),
+liq AS (
+  SELECT vol.*, CAST(coalesce(l.total_liquidity, 0) AS DECIMAL(24,6)) AS total_liquidity,
+         vol.condition_id IN (SELECT condition_id FROM sample) AS has_sample
+  FROM vol LEFT JOIN market_liquidity l USING (condition_id)
+)
+SELECT condition_id, total_liquidity,
+  CASE WHEN NOT has_sample THEN NULL
+       WHEN total_liquidity <= 0 THEN CAST(0 AS DECIMAL(10,4))
+       ELSE TRY_CAST(CAST((2 * CAST(volume_24h * 1000000 AS HUGEINT) * 10000 + CAST(total_liquidity * 1000000 AS HUGEINT))
+                          // (2 * CAST(total_liquidity * 1000000 AS HUGEINT)) AS DECIMAL(30,0)) * 0.0001
+                     AS DECIMAL(10,4)) END AS turnover_ratio
+FROM liq
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "upsert_blocks": UPSERT_BLOCKS,
@@ -468,4 +490,5 @@ BY_QUERY = {
     "user_market_pnl": USER_MARKET_PNL,
     "top_positions": TOP_POSITIONS,
     "user_portfolio": USER_PORTFOLIO,
+    "turnover_ratio": TURNOVER_RATIO,
 }
