@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
+
 
 def exclusive_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], segment: Column,
                       sums: Mapping[str, Column] | None = None,
@@ -72,3 +74,24 @@ def exclusive_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out_cols.append(F.coalesce(F.last(f"_l_{n}", ignorenulls=True).over(w_in), F.col(f"_ol_{n}")).alias(n))
     result = j.select(*df.columns, *out_cols)
     return result
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... by ``order`` (a total order) over all rows, without one task.
+
+    An unpartitioned ``row_number`` window moves every row into a single task.
+    Here the rows are range-sorted across tasks, each row is tagged with its task
+    and its position there, and the sorted copy is stored in the shared folder so
+    the tags stay fixed. Row counts per task (one row per sort partition, so at
+    most ``spark.sql.shuffle.partitions`` rows) give each task's offset.
+    """
+    spark = df.sparkSession
+    tagged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                       F.monotonically_increasing_id().alias("_pos"))
+    stored = stage(spark, tagged, "numbered")
+    per_part = stored.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", "_first", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
+    j = stored.join(F.broadcast(offsets), "_part")
+    number = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return j.select(*df.columns, number.alias(name))

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from ..functions import text as tx
 from ..functions import timeutil
+from ..functions.scans import global_row_number
+
 
 def catalog_order() -> list[Column]:
     return [F.col("page_no").asc(), F.col("pos").asc()]
@@ -113,8 +115,9 @@ ROLLUP_COLUMNS = ("page_no", "pos", "id", "title", "description", "volume_usd",
 
 def first_n(df: DataFrame, limit: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``limit`` rows in catalog order, numbered from 1."""
-    if limit is not None:
-        df = df.orderBy(*catalog_order()).limit(limit)
+    if limit is None:
+        return global_row_number(df, catalog_order(), rank_col)
+    df = df.orderBy(*catalog_order()).limit(limit)
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*catalog_order())).cast("int"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
-from ..functions.scans import exclusive_running
+from ..functions.scans import exclusive_running, global_row_number
 
 ACTIVE_MARKET_COLUMNS = ("rank", "condition_id", "question", "description", "category", "end_date", "resolved",
                          "created_at", "volume_1h", "volume_4h", "volume_12h", "volume_24h", "yes_price",
@@ -26,10 +26,11 @@ def top_k(df: DataFrame, order: list[Column], limit: int | None, rank_col: str =
     """The first ``limit`` rows by ``order`` numbered 1..limit (all rows when ``limit`` is None).
 
     With a limit the numbering window runs over at most ``limit`` rows. Without
-    one it is a global sort.
+    one the numbering is spread over the tasks of a distributed sort.
     """
-    if limit is not None:
-        df = df.orderBy(*order).limit(limit)
+    if limit is None:
+        return global_row_number(df, order, rank_col)
+    df = df.orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.scans import global_row_number
+
 POOL_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("question", T.StringType()),
     T.StructField("outcomes", T.ArrayType(T.StringType())),
@@ -75,8 +77,9 @@ def normalize_redemptions(items: DataFrame) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order, limit: int | None, name: str = "rank") -> DataFrame:
-    if limit is not None:
-        df = df.orderBy(*order).limit(limit)
+    if limit is None:
+        return global_row_number(df, list(order), name)
+    df = df.orderBy(*order).limit(limit)
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -77,3 +77,22 @@ def test_market_without_facts_has_null_prices(spark):
     m = metrics.market_metrics(markets, facts, unique, empty_balances, tokens, None, AS_OF).collect()[0]
     assert m.volume_24h == Decimal("0") and m.trade_count_24h == 0
     assert m.yes_price is None and m.turnover_ratio is None and m.computed_at_block is None
+
+
+def test_global_row_number_matches_single_window(spark):
+    """Numbering over a distributed sort equals a single row_number window, ties broken by the key."""
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from oddsbook.functions.scans import global_row_number
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, 1, 2, 3, 5, 8]), rnd.random()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, grp int, v double").repartition(7)
+    order = [F.col("grp").desc_nulls_first(), F.col("v").asc(), F.col("id").asc()]
+    got = {r.id: r.n for r in global_row_number(df, order, "n").collect()}
+    want = {r.id: r.n for r in df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+    assert sorted(got.values()) == list(range(1, 3001))
