@@ -261,7 +261,8 @@ def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(root, "balances")
     balances_stream(spark, table_path(data_dir, "raw_logs"), ledger.upsert_blocks(t.chain_blocks), t.token_map,
                     out, ck)
-    return spark.read.parquet(out).select("user", "token_id", "balance", "last_block")
+    return runner.current_aggregate(spark, out, ["user", "token_id"]).select("user", "token_id", "balance",
+                                                                             "last_block")
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +270,8 @@ def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ck = _setup(spark, "user-stats")
     out = os.path.join(root, "user_stats")
     user_stats_stream(spark, table_path(data_dir, "trades"), out, ck)
-    return spark.read.parquet(out)
+    return runner.current_aggregate(spark, out, ["trader"]).select(
+        "trader", "total_volume", "total_trades", "first_trade_at", "last_trade_at")
 
 
 def stream_market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
