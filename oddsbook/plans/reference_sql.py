@@ -235,7 +235,8 @@ RECENTLY_TRADED_WITH_FALLBACK = _q(f"""
 SELECT market_id, market_id IN (SELECT condition_id FROM mk) AS known FROM ids
 """)
 
-SIMPLE_MARKET_METRICS = _q(f"""
+# The simple per-market metrics, as a common table expression named simple.
+_SIMPLE = f"""
 , per AS (
   SELECT condition_id,
     count(*) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR) AS trade_count_24h,
@@ -248,6 +249,7 @@ SIMPLE_MARKET_METRICS = _q(f"""
       FILTER (WHERE block_timestamp <= {AS_OF} - INTERVAL 24 HOUR) AS price_24h_ago
   FROM facts GROUP BY condition_id
 )
+, simple AS (
 SELECT mk.condition_id,
   coalesce(trade_count_24h, 0) AS trade_count_24h,
   coalesce(unique_traders_24h, 0) AS unique_traders_24h,
@@ -261,7 +263,10 @@ SELECT mk.condition_id,
   CAST(CASE WHEN coalesce(volume_24h, 0) > 0 THEN coalesce(volume_24h, 0) * 2.5 ELSE 1000 END
        AS DECIMAL(24,6)) AS liquidity
 FROM mk LEFT JOIN per USING (condition_id)
-""")
+)
+"""
+
+SIMPLE_MARKET_METRICS = _q(_SIMPLE + "SELECT * FROM simple")
 
 FILL_PLACEHOLDER_METADATA = _q(f"""
 , chosen AS (
@@ -457,6 +462,106 @@ SELECT condition_id, total_liquidity,
 FROM liq
 """)
 
+# Resolution logs decoded from raw_logs: distinct logs (smallest data, then block, on a
+# disagreeing repeat), the payout array read from data (offset word, length word, items),
+# each item below 10^38, and the block time of the latest block arrival.
+_RESOLUTIONS = """
+, dl AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_hash, log_index ORDER BY data, block_number, address, topics) AS rn
+    FROM raw_logs)
+  WHERE rn = 1
+),
+blk AS (SELECT number, arg_max("timestamp", ingest_seq) AS ts FROM chain_blocks GROUP BY number),
+r0 AS (
+  SELECT tx_hash, log_index, block_number, lower(topics[2]) AS condition_id,
+         CASE WHEN lower(substring(data, 1, 2)) = '0x' THEN substring(data, 3) ELSE data END AS hex
+  FROM dl
+  WHERE lower(topics[1]) = '0x68a4a0e73e821586ece7323abff173c5a6862c6635081f35edb905eae89421ea' AND len(topics) >= 4
+),
+r1 AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(substring(hex, 1, 64), '[0-9a-fA-F]{64}')
+              AND regexp_full_match(substring(hex, 1, 48), '0*')
+              AND TRY_CAST('0x' || substring(hex, 49, 16) AS UBIGINT) <= 2147483647
+              AND TRY_CAST('0x' || substring(hex, 49, 16) AS UBIGINT) % 32 = 0
+         THEN CAST(TRY_CAST('0x' || substring(hex, 49, 16) AS UBIGINT) // 32 AS BIGINT) END AS off
+  FROM r0
+),
+r2 AS (SELECT *, substring(hex, 1 + 64 * off, 64) AS lw FROM r1 WHERE off IS NOT NULL),
+r3 AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(lw, '[0-9a-fA-F]{64}') AND regexp_full_match(substring(lw, 1, 48), '0*')
+              AND TRY_CAST('0x' || substring(lw, 49, 16) AS UBIGINT) <= 2147483647
+         THEN CAST(TRY_CAST('0x' || substring(lw, 49, 16) AS UBIGINT) AS BIGINT) END AS n
+  FROM r2
+),
+r4 AS (
+  SELECT *, list_transform(range(1, n + 1), lambda k: substring(hex, 1 + 64 * (off + k), 64)) AS items
+  FROM r3 WHERE n IS NOT NULL AND length(hex) >= 64 * (off + 1 + n)
+),
+r5 AS (
+  SELECT *, list_transform(items, lambda w:
+    CASE WHEN regexp_full_match(w, '[0-9a-fA-F]{64}') AND regexp_full_match(substring(w, 1, 32), '0*')
+              AND CAST(TRY_CAST('0x' || substring(w, 33, 16) AS UBIGINT) AS UHUGEINT) * CAST('18446744073709551616' AS UHUGEINT)
+                  + CAST(TRY_CAST('0x' || substring(w, 49, 16) AS UBIGINT) AS UHUGEINT)
+                  < CAST('100000000000000000000000000000000000000' AS UHUGEINT)
+         THEN CAST(CAST(TRY_CAST('0x' || substring(w, 33, 16) AS UBIGINT) AS UHUGEINT) * CAST('18446744073709551616' AS UHUGEINT)
+                   + CAST(TRY_CAST('0x' || substring(w, 49, 16) AS UBIGINT) AS UHUGEINT) AS DECIMAL(38,0)) END) AS payouts
+  FROM r4
+),
+resolutions AS (
+  SELECT condition_id, block_number, log_index, tx_hash, blk.ts AS "timestamp", payouts AS payout_numerators
+  FROM r5 LEFT JOIN blk ON blk.number = r5.block_number
+  WHERE NOT list_contains(list_transform(payouts, lambda x: x IS NULL), true)
+),
+resolved AS (
+  SELECT mk.condition_id, last.condition_id IS NOT NULL AS resolved,
+         last.block_number AS resolved_at_block, last.tx_hash AS resolved_at_tx, last."timestamp" AS resolved_at,
+         last.payout_numerators
+  FROM mk LEFT JOIN (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY condition_id
+                                   ORDER BY block_number DESC, log_index DESC, tx_hash DESC) AS rn
+      FROM resolutions)
+    WHERE rn = 1) last ON last.condition_id = mk.condition_id
+)
+"""
+
+DECODE_CONDITION_RESOLUTIONS = _q(_RESOLUTIONS + "SELECT * FROM resolutions")
+
+RESOLVE_CONDITIONS = _q(_RESOLUTIONS + "SELECT * FROM resolved")
+
+PLATFORM_TOTALS = _q(_RESOLUTIONS + """
+SELECT (SELECT count(*) FROM mk) AS total_markets,
+       (SELECT count(*) FILTER (WHERE NOT resolved) FROM resolved) AS active_markets,
+       (SELECT count(*) FILTER (WHERE resolved) FROM resolved) AS resolved_markets,
+       (SELECT count(*) FROM upto) AS total_trades,
+       (SELECT CAST(coalesce(sum(collateral_amount), 0) AS DECIMAL(24,6)) FROM upto) AS total_volume,
+       (SELECT count(DISTINCT trader) FROM upto) AS unique_traders,
+       (SELECT max(number) FROM chain_blocks) AS latest_block
+""")
+
+MARKET_DETAIL = _q(_RESOLUTIONS + _SIMPLE + """
+SELECT mk.condition_id, mk.question, mk.category, r.resolved, s.volume_24h, s.yes_price, s.trade_count_24h
+FROM mk JOIN resolved r USING (condition_id) LEFT JOIN simple s USING (condition_id)
+""")
+
+INDEXER_STATS = _q(_RESOLUTIONS + f"""
+, vol AS (
+  SELECT mk.condition_id,
+    CAST(coalesce(sum(collateral_amount) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR), 0)
+         AS DECIMAL(24,6)) AS v
+  FROM mk LEFT JOIN facts ON facts.condition_id = mk.condition_id GROUP BY mk.condition_id
+)
+SELECT (SELECT count(*) FROM mk) AS total_markets,
+       (SELECT count(*) FILTER (WHERE NOT resolved) FROM resolved) AS unresolved_markets,
+       (SELECT count(*) FROM upto) AS total_trades,
+       (SELECT CAST(sum(v) AS DECIMAL(24,6)) FROM vol) AS volume_24h,
+       (SELECT count(DISTINCT trader) FROM upto WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR) AS traders_24h,
+       (SELECT max(block_number) FROM upto) AS latest_block
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "upsert_blocks": UPSERT_BLOCKS,
@@ -491,4 +596,9 @@ BY_QUERY = {
     "top_positions": TOP_POSITIONS,
     "user_portfolio": USER_PORTFOLIO,
     "turnover_ratio": TURNOVER_RATIO,
+    "decode_condition_resolutions": DECODE_CONDITION_RESOLUTIONS,
+    "resolve_conditions": RESOLVE_CONDITIONS,
+    "platform_totals": PLATFORM_TOTALS,
+    "market_detail": MARKET_DETAIL,
+    "indexer_stats": INDEXER_STATS,
 }
