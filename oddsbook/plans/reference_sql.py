@@ -204,7 +204,8 @@ SELECT name,
 FROM indexer_runs GROUP BY name
 """
 
-PRICE_TICKS = _q("""
+# One price tick per deduplicated trade of a stored market, as a common table expression named ticks.
+_TICKS = """
 , split AS (
   SELECT tx_hash, log_index, block_timestamp, price, collateral_amount,
          CASE WHEN strpos(token_id, '_') > 0
@@ -214,13 +215,18 @@ PRICE_TICKS = _q("""
               WHEN regexp_full_match(split_part(token_id, '_', -1), '[0-9]+')
               THEN TRY_CAST(split_part(token_id, '_', -1) AS INTEGER) END AS outcome_index
   FROM ut
+),
+ticks AS (
+  SELECT tx_hash, log_index, condition_id, outcome_index, block_timestamp AS ts, '1m' AS interval_label,
+         price AS open, price AS high, price AS low, price AS close, collateral_amount AS volume,
+         CAST(1 AS BIGINT) AS trade_count
+  FROM split
+  WHERE outcome_index IS NOT NULL AND condition_id IN (SELECT condition_id FROM market_conditions)
 )
-SELECT tx_hash, log_index, condition_id, outcome_index, block_timestamp AS ts, '1m' AS interval_label,
-       price AS open, price AS high, price AS low, price AS close, collateral_amount AS volume,
-       CAST(1 AS BIGINT) AS trade_count
-FROM split
-WHERE outcome_index IS NOT NULL AND condition_id IN (SELECT condition_id FROM market_conditions)
-""")
+"""
+
+PRICE_TICKS = _q(_TICKS + "SELECT * FROM ticks")
+
 
 RECENTLY_TRADED_MARKETS = _q(f"""
 SELECT DISTINCT condition_id FROM facts WHERE block_timestamp > {AS_OF} - INTERVAL 1 HOUR
@@ -562,6 +568,43 @@ SELECT (SELECT count(*) FROM mk) AS total_markets,
        (SELECT max(block_number) FROM upto) AS latest_block
 """)
 
+# Retention as of 2024-04-15 with 90 days: ticks before 2024-01-16 of resolved markets are dropped.
+PRUNE_PRICE_HISTORY = _q(_RESOLUTIONS + _TICKS + """
+SELECT tx_hash, log_index, condition_id, outcome_index, ts, close, volume FROM ticks
+WHERE NOT (ts < TIMESTAMPTZ '2024-01-16 00:00:00+00'
+           AND condition_id IN (SELECT condition_id FROM resolved WHERE resolved))
+""")
+
+# Unresolved markets of category 'politics' (any case), by 24h volume then id; first 20.
+MARKETS_IN_CATEGORY = _q(_RESOLUTIONS + f"""
+, vol AS (
+  SELECT mk.condition_id,
+    CAST(coalesce(sum(collateral_amount) FILTER (WHERE block_timestamp > {AS_OF} - INTERVAL 24 HOUR), 0)
+         AS DECIMAL(24,6)) AS volume_24h
+  FROM mk LEFT JOIN facts ON facts.condition_id = mk.condition_id GROUP BY mk.condition_id
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY v.volume_24h DESC, mk.condition_id) AS INTEGER) AS rank,
+         mk.condition_id, mk.category, v.volume_24h
+  FROM mk JOIN resolved r USING (condition_id) JOIN vol v USING (condition_id)
+  WHERE NOT r.resolved AND lower(mk.category) = 'politics')
+WHERE rank <= 20
+""")
+
+# Stored markets whose question, description or category contains 'bitcoin' (ASCII letters in
+# any case), by simple 24h volume (NULL as 0) then id; first 20.
+_ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+SEARCH_INDEXED_MARKETS = _q(_SIMPLE + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(s.volume_24h, 0) DESC, mk.condition_id) AS INTEGER) AS rank,
+         mk.condition_id, mk.question, s.volume_24h
+  FROM mk LEFT JOIN simple s USING (condition_id)
+  WHERE coalesce({_ASCII_LOWER.format('mk.question')} LIKE '%bitcoin%', false)
+     OR coalesce({_ASCII_LOWER.format('mk.description')} LIKE '%bitcoin%', false)
+     OR coalesce({_ASCII_LOWER.format('mk.category')} LIKE '%bitcoin%', false))
+WHERE rank <= 20
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "upsert_blocks": UPSERT_BLOCKS,
@@ -601,4 +644,7 @@ BY_QUERY = {
     "platform_totals": PLATFORM_TOTALS,
     "market_detail": MARKET_DETAIL,
     "indexer_stats": INDEXER_STATS,
+    "prune_price_history": PRUNE_PRICE_HISTORY,
+    "markets_in_category": MARKETS_IN_CATEGORY,
+    "search_indexed_markets": SEARCH_INDEXED_MARKETS,
 }

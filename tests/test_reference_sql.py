@@ -19,7 +19,8 @@ def test_matches_reference_sql_sf001(spark, sf001, name):
                                   "latest_prices", "price_ticks", "simple_market_metrics", "price_changes",
                                   "realized_pnl", "user_positions", "user_portfolio", "top_positions",
                                   "turnover_ratio", "decode_condition_resolutions", "resolve_conditions",
-                                  "platform_totals", "market_detail", "indexer_stats"])
+                                  "platform_totals", "market_detail", "indexer_stats", "prune_price_history",
+                                  "markets_in_category", "search_indexed_markets"])
 def test_matches_reference_sql_odd(spark, odd_dir, name):
     result = getattr(ledger_jobs, name)(spark, odd_dir)
     assert diff(result, duck(odd_dir), BY_QUERY[name]) is None
