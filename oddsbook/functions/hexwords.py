@@ -53,36 +53,38 @@ def topic_hex(topic) -> Column:
     return F.when(F.lower(F.substring(t, 1, 2)) == "0x", F.substring(t, 3, 1 << 30)).otherwise(t)
 
 
+def _low_digits_only(c: Column, digits: int) -> Column:
+    """True when ``c`` is a full word whose only non-zero hex digits are its last ``digits``.
+
+    One anchored pattern checks both the word's shape and its zero head.
+    """
+    return c.rlike(f"^0{{{WORD - digits}}}[0-9a-fA-F]{{{digits}}}$")
+
+
 def small_uint(w, max_value: int) -> Column:
     """A word as an unsigned integer when it is at most ``max_value`` (< 2^63), else NULL."""
     c = col_(w)
-    head = F.substring(c, 1, WORD - 16)
-    tail = F.substring(c, WORD - 15, 16)
-    value = F.conv(tail, 16, 10).cast("decimal(20,0)")
-    ok = is_hex_word(c) & head.rlike("^0*$") & (value <= F.lit(max_value).cast("decimal(20,0)"))
+    value = F.conv(F.substring(c, WORD - 15, 16), 16, 10).cast("decimal(20,0)")
+    ok = _low_digits_only(c, 16) & (value <= F.lit(max_value).cast("decimal(20,0)"))
     return F.when(ok, value.cast("long"))
 
 
 def amount(w) -> Column:
     """A word as a ``decimal(24,6)`` amount of whole units; NULL when 10^18 or more."""
     c = col_(w)
-    head = F.substring(c, 1, WORD - 15)
-    tail = F.substring(c, WORD - 14, 15)
-    value = F.conv(tail, 16, 10).cast("decimal(20,0)")
-    ok = is_hex_word(c) & head.rlike("^0*$") & (value < F.lit(AMOUNT_LIMIT).cast("decimal(20,0)"))
+    value = F.conv(F.substring(c, WORD - 14, 15), 16, 10).cast("decimal(20,0)")
+    ok = _low_digits_only(c, 15) & (value < F.lit(AMOUNT_LIMIT).cast("decimal(20,0)"))
     return F.when(ok, value.cast("decimal(24,6)"))
 
 
 def uint128_decimal(w) -> Column:
     """A word as ``decimal(38,0)``; NULL when it is 10^38 or more."""
     c = col_(w)
-    head = F.substring(c, 1, 32)
     hi = F.conv(F.substring(c, 33, 16), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(c, 49, 16), 16, 10).cast("decimal(38,0)")
     two64 = F.lit(str(2 ** 64)).cast("decimal(38,0)")
     total = F.try_add(F.try_multiply(hi, two64), lo)
-    ok = is_hex_word(c) & head.rlike("^0*$")
-    return F.when(ok, total)
+    return F.when(_low_digits_only(c, 32), total)
 
 
 # Base-10 text of a 256-bit unsigned integer given as 64 hex digits, in 64-bit
