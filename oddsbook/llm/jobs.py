@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import packing, simhash, wavelet
+from oddsbook.llm import decontaminate, line_dedup, packing, simhash, toxicity, wavelet
 from oddsbook.session import staging_path
 from oddsbook.sources.tables import read_table
 
@@ -22,6 +22,30 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and toxic spans, from a model that has not seen the labels of a fifth of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the item."""
+    return decontaminate.contaminated(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark")).drop("doc_hash")
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many lines it had and keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.col("text").alias("original"))
+    lines = F.size(F.split("original", "\n"))
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "text", lines.alias("n_lines"), F.size(F.split("text", "\n")).alias("n_kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document it is a near-duplicate of."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -45,7 +45,7 @@ class WaveletMatrix:
             padded[:len(packed)] = packed
             per_block = np.bitwise_count(padded.view(np.uint64)).reshape(-1, _BLOCK // 64).sum(1, dtype=np.int64)
             counts.append(np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~bit)), ids.take(np.flatnonzero(bit))])
         return cls(len(ids), planes, counts)
 
     def to_bytes(self) -> tuple[bytes, bytes]:
@@ -107,14 +107,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in their order, from the last plane back to the first."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             above, zeros = np.empty_like(ids), self.zeros[level]
-            above[~bit] = ids[:zeros]
-            above[bit] = ids[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bit)] = ids[:zeros]
+            above[np.flatnonzero(bit)] = ids[zeros:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 def _shard(doc_ids: list[int], ids: list[bytes]) -> tuple:
