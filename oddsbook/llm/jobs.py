@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import decontaminate, line_dedup, packing, simhash, toxicity, wavelet
+from oddsbook.llm import decontaminate, line_dedup, packing, secrets, simhash, toxicity, wavelet
 from oddsbook.session import staging_path
 from oddsbook.sources.tables import read_table
 
@@ -65,3 +65,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each strong kind, a checksum of those, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[secrets.count_kind(F.col("strong"), kind).alias(f"n_{kind}") for kind in secrets.STRONG_KINDS],
+        F.sha2(secrets.written(F.col("strong")), 256).alias("base_sha256"),
+        secrets.written(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
