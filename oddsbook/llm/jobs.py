@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import decontaminate, line_dedup, packing, secrets, simhash, toxicity, wavelet
+from oddsbook.llm import decontaminate, embeddings, line_dedup, packing, secrets, simhash, toxicity, wavelet
 from oddsbook.session import staging_path
 from oddsbook.sources.tables import read_table
 
@@ -74,3 +74,9 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[secrets.count_kind(F.col("strong"), kind).alias(f"n_{kind}") for kind in secrets.STRONG_KINDS],
         F.sha2(secrets.written(F.col("strong")), 256).alias("base_sha256"),
         secrets.written(F.array_sort(F.concat("strong", "linked"))).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates, its group, and whether it stays as the group's first."""
+    found = embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
