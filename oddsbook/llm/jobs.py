@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import decontaminate, embeddings, line_dedup, packing, secrets, simhash, toxicity, wavelet
+from oddsbook.llm import decontaminate, embeddings, line_dedup, mixing, packing, secrets, simhash, toxicity, wavelet
 from oddsbook.session import staging_path
 from oddsbook.sources.tables import read_table
 
@@ -80,3 +80,11 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's number of near-duplicates, its group, and whether it stays as the group's first."""
     found = embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by context mixing, learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    found = mixing.score(read_table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
