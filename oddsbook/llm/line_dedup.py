@@ -24,6 +24,7 @@ from oddsbook.session import stage
 
 MAX_EDITS = 2
 MIN_CHARS = 40
+MAX_BROADCAST_LINES = 1_000_000  # hashes of 8 bytes; more lines are looked up by a shuffle
 _PAIR_BLOCK = 1 << 20
 
 
@@ -175,7 +176,9 @@ def near_equal_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = M
     """Pairs (a, b) of different lines, as 64-bit hashes, that at most ``edits`` character edits turn into each other."""
     spark = docs.sparkSession
     pairs = stage(spark, _candidates(_keys(docs, edits, min_chars), edits), "line-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
+    wanted = stage(spark, pairs.select("a").union(pairs.select("b")).distinct(), "paired-lines")
+    if wanted.count() <= MAX_BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     texts = (_lines(docs, min_chars).select(F.xxhash64("line").alias("a"), "line").join(wanted, "a", "left_semi")
              .dropDuplicates(["a"]))
     texts = stage(spark, texts, "line-texts")
