@@ -17,8 +17,7 @@ from oddsbook.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under a half, by a model of the labelled ones."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.drop_toxic(docs, toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

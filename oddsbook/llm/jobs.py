@@ -26,8 +26,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and toxic spans, from a model that has not seen the labels of a fifth of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 

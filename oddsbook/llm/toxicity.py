@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRAINING_DOCUMENTS = 1500  # of each label; only training samples, scoring reads everything
+MAX_TRAINING_DOCUMENTS = 1000  # of each label; only training samples, scoring reads everything
 MAX_TRAINING_CHARS = 20_000  # longer documents are not used for training
 _FEATURES = 1 << 18
 _PREFIXES = range(3, 9)
@@ -164,15 +164,21 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray) -> ToxicityM
     return model
 
 
-def fit(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Train on ``labelled`` (doc_id, text, toxic 0 or 1): at most ``most`` documents of each label, picked by hash."""
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= MAX_TRAINING_CHARS)).select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = [r for label in (0, 1) for r in usable.where(F.col("toxic") == label)
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()]
-    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Train on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) name.
+
+    At most ``most`` documents of each label are picked by the hash of their id,
+    so only that short list meets the texts.
+    """
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    picked = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+              for label in (0, 1)]
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
+            .join(F.broadcast(picked[0].union(picked[1])), "doc_id").collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     toxic = np.array([r["toxic"] for r in rows], int)
-    weights = np.array([counts[t] / max(1, (toxic == t).sum()) for t in toxic])
+    weights = np.array([counts[t] / (toxic == t).sum() for t in toxic])
     return train([r["text"] for r in rows], toxic, weights / weights.mean() if len(rows) else weights)
 
 
