@@ -179,8 +179,7 @@ def filter_any_term(items: DataFrame, terms: list[str], fields: list[Column] | N
 
 
 def market_search_fields() -> list[Column]:
-    # Market documents have no title field.
-    return [F.col("d.question"), F.lit(None).cast("string"), F.col("d.description")]
+    return [F.col("d.question"), F.col("d.title"), F.col("d.description")]
 
 
 def crypto_summary(active_docs: DataFrame, page_limit: int = 50,

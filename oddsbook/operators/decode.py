@@ -35,6 +35,13 @@ def distinct_logs(raw_logs: DataFrame) -> DataFrame:
     return picked.select("tx_hash", "log_index", "l.address", "l.topics", "l.data", "l.block_number")
 
 
+def distinct_typed_logs(raw_logs: DataFrame) -> DataFrame:
+    """One row per ``(tx_hash, log_index, event_type)``, picked like :func:`distinct_logs`."""
+    picked = (raw_logs.groupBy("tx_hash", "log_index", event_type().alias("event_type"))
+              .agg(F.min(F.struct("data", "block_number", "address", "topics")).alias("l")))
+    return picked.select("tx_hash", "log_index", "event_type", "l.address", "l.topics", "l.data", "l.block_number")
+
+
 def event_type(topics_col="topics"):
     t0 = F.lower(F.get(F.col(topics_col), 0))
     expr = F.lit("unknown")
@@ -92,19 +99,17 @@ def decode_condition_resolutions(logs: DataFrame, blocks: DataFrame) -> DataFram
     more, is dropped.
     """
     res = of_type(logs, RESOLUTION_TOPIC).where(_topic_count() >= 4)
-    body = hx.payload("data")
-    off_bytes = hx.small_uint(hx.word("data", 0), 2 ** 31 - 1)
-    step = res.select(
-        "*", body.alias("_hex"),
-        F.when(off_bytes % 32 == 0, (off_bytes / 32).cast("int")).alias("_off"))
-    length_word = F.expr("substring(_hex, 1 + 64 * _off, 64)")
-    step = step.withColumn("_len", hx.small_uint(length_word, 2 ** 31 - 1).cast("int"))
+    step = res.select("*", hx.payload("data").alias("_hex"), hx.small_uint(hx.word("data", 0), 2 ** 29).alias("_off"))
+    # Positions are hex digits in 64-bit arithmetic; whatever lies beyond the data is NULL before it is read.
+    room = F.length("_hex").cast("long") - 2 * F.col("_off") - hx.WORD
+    length_word = F.when(room >= 0, F.substring(F.col("_hex"), (1 + 2 * F.col("_off")).cast("int"), F.lit(hx.WORD)))
+    step = step.withColumn("_len", hx.small_uint(length_word, 2 ** 31 - 1))
+    step = step.withColumn("_len", F.when(F.col("_len") <= F.floor(room / hx.WORD), F.col("_len").cast("int")))
     # Items sit right after the length word; each must be a full word below 10^38.
     items = F.expr("""
-        CASE WHEN _off IS NULL OR _len IS NULL THEN NULL
-             WHEN length(_hex) < 64 * (_off + 1 + _len) THEN NULL
-             WHEN _len = 0 THEN cast(array() AS array<string>)
-             ELSE transform(sequence(1, _len), k -> substring(_hex, 1 + 64 * (_off + k), 64)) END""")
+        CASE WHEN _len = 0 THEN cast(array() AS array<string>)
+             WHEN _len > 0 THEN transform(sequence(1, _len), k -> substring(_hex, cast(1 + 2 * _off + 64 * k AS int), 64))
+        END""")
     step = step.withColumn("_items", items)
     step = step.withColumn("payout_numerators",
                            F.transform("_items", lambda w: hx.uint128_decimal(w)))
@@ -200,6 +205,30 @@ def transfer_rejects(logs: DataFrame, blocks: DataFrame, token_map: DataFrame |
         .select("tx_hash", "log_index", "block_number", "reject_reason")
 
 
+def rejected_logs(logs: DataFrame, blocks: DataFrame, token_map: DataFrame | None) -> DataFrame:
+    """Every log that no decoder outputs, with its event type and what is wrong with it.
+
+    A missing block or an unmapped token is no reason to reject.
+    """
+    key = ["tx_hash", "log_index"]
+    unknown = logs.where(event_type() == "unknown").select(
+        *key, F.lit("unknown").alias("event_type"), "block_number", F.lit("unknown event type").alias("reason"))
+    slots = hx.small_uint(hx.word("data", 0), 2 ** 31 - 1)
+    preparations = of_type(logs, PREPARATION_TOPIC).select(
+        *key, F.lit("preparation").alias("event_type"), "block_number",
+        F.when(_topic_count() < 4, "fewer than 4 topics").when(hx.word_count("data") < 1, "no data word")
+        .when(slots.isNull(), "slot count too large or not a number").alias("reason")).where("reason is not null")
+    resolved = decode_condition_resolutions(logs, blocks).select(*key)
+    resolutions = (of_type(logs, RESOLUTION_TOPIC).join(resolved, key, "left_anti").select(
+        *key, F.lit("resolution").alias("event_type"), "block_number",
+        F.when(_topic_count() < 4, "fewer than 4 topics")
+        .otherwise("payouts cut short, too large or not numbers").alias("reason")))
+    moves = [rejects.select(*key, F.lit(name).alias("event_type"), "block_number", F.col("reject_reason").alias("reason"))
+             for name, rejects in (("transfer", transfer_rejects(logs, blocks, token_map)),
+                                   ("fill", fill_rejects(logs, token_map)))]
+    return unknown.unionByName(preparations).unionByName(resolutions).unionByName(moves[0]).unionByName(moves[1])
+
+
 TRADE_OUTPUT = ("tx_hash", "log_index", "block_number", "block_timestamp", "exchange_address", "trader",
                 "token_id", "collateral_token", "token_amount", "collateral_amount", "price", "is_buy", "order_id")
 
@@ -210,14 +239,14 @@ def chain_trades_with_rejects(fills: DataFrame, blocks: DataFrame) -> DataFrame:
     shares = F.col("maker_amount")
     cash = F.col("taker_amount")
     price = F.when(shares == 0, F.lit(0.5).cast("decimal(18,6)")) \
-        .otherwise(F.try_divide(cash, shares).cast("decimal(38,14)"))
+        .otherwise(F.try_divide(cash.cast("decimal(38,6)"), shares.cast("decimal(38,6)")))
     return timed.select(
         "tx_hash", "log_index", "block_number", "block_timestamp", "exchange_address",
         F.col("taker").alias("trader"), "token_id",
         F.lit(COLLATERAL_TOKEN).alias("collateral_token"),
         shares.cast("decimal(24,6)").alias("token_amount"),
         cash.cast("decimal(24,6)").alias("collateral_amount"),
-        F.round(price, 6).alias("_price"),
+        price.alias("_price"),
         (F.col("side") == 0).alias("is_buy"),
         F.lit(None).cast("string").alias("order_id"),
         F.when(F.col("block_timestamp").isNull(), F.lit("block missing")).alias("reject_reason"),
@@ -268,27 +297,19 @@ def cursor_ranges(cursors: DataFrame, head: DataFrame, batch: int = 100,
 
 
 def logs_in_ranges(raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Logs inside each cursor's block range, tagged with the cursor name.
+    """Logs inside each cursor's block range, tagged with the cursor name; once for every cursor on their address.
 
-    The cursor table has one row per tracked contract -- a fixed handful -- so
-    its ranges are read to the driver and become literal predicates: the block
-    ranges reach the Parquet scan (row groups outside every range are skipped),
-    and each row is tagged by a CASE over the handful of ranges.
+    The span of all ranges is read first, so it reaches the Parquet scan as a
+    literal and row groups outside it are skipped.
     """
-    rows = [r for r in ranges.where(F.col("start_block").isNotNull())
-            .select("name", "address", "start_block", "end_block").collect()]
-    if not rows:
-        return raw_logs.where(F.lit(False)).select(F.lit(None).cast("string").alias("name"), "address", "topics",
-                                                   "data", "block_number", "tx_hash", "log_index")
-    blocks = F.lit(False)
-    name = F.lit(None).cast("string")
-    addr = F.lower(F.col("address"))
-    for r in rows:
-        in_range = F.col("block_number").between(r["start_block"], r["end_block"])
-        blocks = blocks | in_range
-        name = F.when(in_range & (addr == r["address"]), F.lit(r["name"])).otherwise(name)
-    tagged = raw_logs.where(blocks).withColumn("name", name).where(F.col("name").isNotNull())
-    return tagged.select("name", "address", "topics", "data", "block_number", "tx_hash", "log_index")
+    open_ranges = ranges.where(F.col("start_block").isNotNull())
+    span = open_ranges.agg(F.min("start_block").alias("lo"), F.max("end_block").alias("hi")).first()
+    near = raw_logs.where(F.col("block_number").between(span["lo"], span["hi"]) if span["lo"] is not None else F.lit(False))
+    log, cursor = near.alias("log"), open_ranges.alias("cursor")
+    inside = ((F.lower("log.address") == F.col("cursor.address"))
+              & F.col("log.block_number").between(F.col("cursor.start_block"), F.col("cursor.end_block")))
+    return log.join(cursor, inside).select(
+        "cursor.name", *[f"log.{c}" for c in ("address", "topics", "data", "block_number", "tx_hash", "log_index")])
 
 
 def scan_log_range(raw_logs: DataFrame, cursors: DataFrame, head: DataFrame, batch: int = 100,

@@ -140,13 +140,13 @@ def split_token(token: Column) -> tuple[Column, Column]:
     return cond, outcome
 
 
-def price_ticks(unique_trades: DataFrame, market_conditions: DataFrame) -> DataFrame:
-    """One price-history tick per deduplicated trade of a known market."""
+def price_ticks(unique_trades: DataFrame, market_conditions: DataFrame, *more: str) -> DataFrame:
+    """One price-history tick per deduplicated trade of a known market, with ``more`` of the trade's columns."""
     cond, outcome = split_token(F.col("token_id"))
     known = market_conditions.select("condition_id").distinct()
     ticks = (unique_trades
              .select("tx_hash", "log_index", cond.alias("condition_id"), outcome.alias("outcome_index"),
-                     F.col("block_timestamp").alias("ts"), "price", "collateral_amount")
+                     F.col("block_timestamp").alias("ts"), "price", "collateral_amount", *more)
              .where(F.col("outcome_index").isNotNull())
              .join(known, "condition_id", "left_semi"))
     return ticks.select(
@@ -154,7 +154,7 @@ def price_ticks(unique_trades: DataFrame, market_conditions: DataFrame) -> DataF
         F.lit("1m").alias("interval_label"),
         F.col("price").alias("open"), F.col("price").alias("high"), F.col("price").alias("low"),
         F.col("price").alias("close"),
-        F.col("collateral_amount").alias("volume"), F.lit(1).cast("long").alias("trade_count"))
+        F.col("collateral_amount").alias("volume"), F.lit(1).cast("long").alias("trade_count"), *more)
 
 
 def resolve_conditions(markets: DataFrame, resolutions: DataFrame) -> DataFrame:

@@ -162,10 +162,8 @@ def price_momentum(stats: DataFrame) -> DataFrame:
 
 
 def volume_momentum(stats: DataFrame) -> DataFrame:
-    older = F.col("older_volume")
-    return stats.select("condition_id",
-                        ratio(F.when(older <= 0, F.lit(0))
-                              .otherwise((F.col("recent_volume") - older) / older)).alias("volume_momentum"))
+    return stats.select("condition_id", _volume_momentum(F.col("recent_volume"), F.col("older_volume"))
+                        .alias("volume_momentum"))
 
 
 def price_volatility(stats: DataFrame) -> DataFrame:
@@ -177,6 +175,22 @@ def ratio(value) -> F.Column:
     return F.round(value, 4).try_cast(RATIO)
 
 
+def exact_ratio(part, whole) -> F.Column:
+    """``part / whole`` (``whole`` above 0) rounded once, half away from zero, to 4 decimals; NULL when it doesn't fit.
+
+    Decimal division rounds to fewer digits than the quotient has, so the
+    rounded quotient is found by whole-number division instead.
+    """
+    part, whole = part.cast("decimal(30,6)"), whole.cast("decimal(30,6)")
+    steps = F.call_function("div", F.abs(part) * F.lit(20_000) + whole, whole * F.lit(2))
+    size = (steps.cast("decimal(20,0)") / F.lit(10_000)).try_cast(RATIO)
+    return F.when(F.abs(part) / F.lit(1_000_000) < whole, F.when(part < 0, -size).otherwise(size)).try_cast(RATIO)
+
+
+def _volume_momentum(recent, older) -> F.Column:
+    return F.when(older <= 0, F.lit(0).cast(RATIO)).otherwise(exact_ratio(recent - older, older))
+
+
 def _turnover(volume_24h, liquidity, has_sample):
     return (F.when(~has_sample, F.lit(None))
             .when(liquidity <= 0, F.lit(0))
@@ -248,8 +262,7 @@ def market_metrics(markets: DataFrame, facts: DataFrame, unique_trades: DataFram
         ratio(_pct_change(cur, F.coalesce(F.col("base12"), cur))).alias("price_12h_change_pct"),
         ratio(_pct_change(cur, F.coalesce(F.col("base24"), cur))).alias("price_24h_change_pct"),
         ratio(F.when(old <= 0, F.lit(0)).otherwise((cur - old) / old)).alias("price_momentum"),
-        ratio(F.when(cur.isNull(), F.lit(None)).when(older <= 0, F.lit(0))
-              .otherwise((F.col("recent_volume") - older) / older)).alias("volume_momentum"),
+        F.when(cur.isNotNull(), _volume_momentum(F.col("recent_volume"), older)).alias("volume_momentum"),
         ratio(F.col("volatility")).alias("adjusted_volatility"),
         liq.alias("total_liquidity"),
         ratio(_turnover(volume_24h, liq, F.col("k").isNotNull())).alias("turnover_ratio"),

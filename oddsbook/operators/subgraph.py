@@ -45,13 +45,18 @@ def of_entity(items: DataFrame, entity: str, schema: T.StructType) -> DataFrame:
             .select("page_no", "pos", "id", F.from_json("item", schema, {"mode": "PERMISSIVE"}).alias("x")))
 
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799  # years 1 to 9999
+
+
 def _num(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
+    """Text as a double; the cast alone would also read suffixes such as ``1.5d``."""
+    return F.when(F.trim(c).rlike(_NUMBER), F.trim(c).try_cast("double"))
 
 
 def _epoch(c: Column) -> Column:
     secs = F.trim(c).try_cast("long")
-    return F.when(secs.isNotNull(), F.timestamp_seconds(secs))
+    return F.when(secs.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(secs))
 
 
 def normalize_amm_markets(items: DataFrame) -> DataFrame:
@@ -70,8 +75,12 @@ def normalize_amm_markets(items: DataFrame) -> DataFrame:
 def normalize_redemptions(items: DataFrame) -> DataFrame:
     r = of_entity(items, "redemptions", REDEMPTION_SCHEMA)
     raw = F.trim(F.col("x.payout"))
-    whole = F.when(raw.rlike("^[0-9]{1,32}$"), raw.try_cast("decimal(38,0)"))
-    payout = (whole / F.lit(1_000_000)).try_cast("decimal(38,6)")
+    # Moving the point in the text keeps all 38 digits, which a division would round.
+    digits = F.regexp_extract(raw, "^[+-]?0*([0-9]+)$", 1)
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(7)), F.lit("0"))
+    sign = F.when(raw.startswith("-"), "-").otherwise("")
+    payout = F.when(digits != "", F.concat(sign, F.regexp_replace(padded, "([0-9]{6})$", ".$1"))
+                    .try_cast("decimal(38,6)"))
     return r.select("page_no", "pos", "id", payout.alias("payout_usd"), F.col("x.redeemer").alias("redeemer"),
                     F.col("x.condition").alias("condition"), _epoch(F.col("x.timestamp")).alias("redeemed_at"))
 

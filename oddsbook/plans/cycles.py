@@ -1,24 +1,26 @@
 """Indexing cycles: read each contract's next block range, decode and store its
-events, advance cursors, and refresh the metrics of recently traded markets.
+events, bring balances, positions and trader totals up to date, and advance the cursors.
 
-``cycle_report`` is the pure plan of one cycle (what would be read and
-accepted per contract). ``run_index_cycle`` performs a cycle against a state
-folder: facts and rejects are written under a folder named by the cycle's
-ranges, the new cursors last, so a rerun after a failed cycle rewrites the
-same folder and never counts a log twice.
+``run_cycle`` performs one cycle against a state folder. Every table there is a
+set of folders named by cycle number, and the cursors are written last. A cycle
+that fails before them is started again under the same number and overwrites
+what it left, so no log counts twice; the next cycle, in any later session,
+continues from the cursors saved last.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
-from ..operators import decode, ledger, listings, metrics
+from ..operators import decode, ledger, listings, metrics, positions
+from ..session import checkpoint_dir, stage
 from ..sources.catalog import market_documents
-from ..session import stage
+from ..streaming.runner import latest_by_key, read_batches, write_batch
 from .ledger import Ledger
 
 START_BLOCK = 50_000_000
@@ -64,44 +66,133 @@ def cycle_report(raw_logs: DataFrame, cursors: DataFrame, blocks: DataFrame, tok
                     F.col("next_cursor").cast("long"))
 
 
-def run_index_cycle(spark: SparkSession, data_dir: str, state_dir: str, as_of=None, batch: int = 100) -> DataFrame:
-    """Perform one cycle: write decoded facts, rejects and refreshed metrics, then the cursors.
+def saved_cursors(spark: SparkSession, state_dir: str, landed: DataFrame) -> tuple[DataFrame, int]:
+    """The cursors to continue from and the number of the next cycle; the ``landed`` ones before the first."""
+    saved = read_batches(spark, state_dir, "cursors")
+    if not saved.columns:
+        return landed.select("name", "address", "last_processed_block"), 0
+    last = saved.agg(F.max("batch")).first()[0]
+    return saved.where(F.col("batch") == last).select("name", "address", "last_processed_block"), last + 1
 
-    Outputs of a cycle go to ``state_dir/cycles/<first>-<last>`` named by its
-    ranges and are overwritten on a rerun; cursors are written last, so a cycle
-    that fails before them is simply replayed.
+
+def _known(spark: SparkSession, state_dir: str, table: str, number: int, like: DataFrame) -> DataFrame:
+    """A table's rows from the cycles before this one."""
+    earlier = read_batches(spark, state_dir, table, like.schema, before=number) if number else like.where("false")
+    return earlier.select(*like.columns)
+
+
+def run_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame | None:
+    """Perform the next cycle: write all its tables under ``state_dir``, then the cursors.
+
+    Returns the cycle's report per contract, or None when every cursor is at the
+    head. Balances, positions and trader totals are rewritten for the keys that
+    the cycle touched; readers take each key's latest row.
     """
-    lg = Ledger(spark, data_dir, as_of or timeutil.DEFAULT_AS_OF)
-    t = lg.t
-    ranges = cycle_ranges(t.log_cursors, lg.blocks, batch)
-    bounds = ranges.agg(F.min("start_block").alias("lo"), F.max("end_block").alias("hi")).first()
-    cycle_dir = os.path.join(state_dir, "cycles", f"{bounds['lo']}-{bounds['hi']}")
+    spark, t = lg.spark, lg.t
+    cursors, number = saved_cursors(spark, state_dir, t.log_cursors)
+    ranges = stage(spark, cycle_ranges(cursors, lg.blocks, batch), "cycle-ranges")
+    if ranges.where("end_block is not null").isEmpty():
+        return None
     logs = decode.distinct_logs(logs_in_ranges(t.raw_logs, ranges).drop("name"))
-    out = {
-        "preparations": decode.decode_condition_preparations(logs, lg.blocks),
+    logs = stage(spark, logs.join(_known(spark, state_dir, "seen_logs", number, logs.select(*LOG_KEY)), LOG_KEY,
+                                  "left_anti"), "cycle-logs")
+    trades = decode.chain_trades_with_rejects(decode.decode_order_fills(logs, t.token_map), lg.blocks)
+    no_block = trades.where(F.col("reject_reason").isNotNull()).select(
+        *LOG_KEY, F.lit("fill").alias("event_type"), "block_number", F.col("reject_reason").alias("reason"))
+    prepared = decode.decode_condition_preparations(logs, lg.blocks)
+    touched = lg.stored_markets.join(prepared.select("condition_id").distinct(), "condition_id", "left_semi")
+    tables = {
+        "seen_logs": logs.select(*LOG_KEY, "block_number"),
+        "preparations": prepared,
         "resolutions": decode.decode_condition_resolutions(logs, lg.blocks),
         "transfers": decode.decode_transfers(logs, lg.blocks, t.token_map),
-        "trades": decode.normalize_chain_trades(decode.decode_order_fills(logs, t.token_map), lg.blocks),
+        "trades": trades.where(F.col("reject_reason").isNull()).select(*decode.TRADE_OUTPUT),
         "event_logs": decode.event_log_audit(logs, t.token_map),
-        "rejects": decode.transfer_rejects(logs, lg.blocks, t.token_map)
-        .unionByName(decode.fill_rejects(logs, t.token_map)),
+        "rejects": decode.rejected_logs(logs, lg.blocks, t.token_map).unionByName(no_block),
+        "blocks": lg.blocks.join(logs.select(F.col("block_number").alias("number")).distinct(), "number", "left_semi"),
+        "conditions": touched,
+        "tokens": ledger.expand_position_tokens(touched),
     }
-    for name, df in out.items():
-        df.write.mode("overwrite").parquet(os.path.join(cycle_dir, name))
-    facts = lg.facts
-    ids = listings.recently_traded_markets(facts, lg.as_of)
-    fresh = metrics.market_metrics(lg.markets, facts, lg.unique_trades, lg.balances, lg.tokens,
-                                   t.market_liquidity, lg.as_of, ids)
-    fresh.write.mode("overwrite").parquet(os.path.join(cycle_dir, "metrics"))
-    report = cycle_report(t.raw_logs, t.log_cursors, lg.blocks, t.token_map, batch)
-    report.write.mode("overwrite").parquet(os.path.join(state_dir, "cursors"))
-    return spark.read.parquet(os.path.join(state_dir, "cursors"))
+    for name, table in tables.items():
+        write_batch(table, state_dir, name, number)
+    written = {name: read_batches(spark, state_dir, name, tables[name].schema, before=number + 1)
+               for name in ("transfers", "trades")}
+    _write_totals(lg, state_dir, number, written["transfers"], written["trades"])
+    report = cycle_report(t.raw_logs, cursors, lg.blocks, t.token_map, batch)
+    write_batch(report, state_dir, "reports", number)
+    next_cursors = cursors.join(ranges.select("name", "next_cursor"), "name").select(
+        "name", "address", F.col("next_cursor").cast("long").alias("last_processed_block"))
+    write_batch(next_cursors, state_dir, "cursors", number)
+    return spark.read.parquet(os.path.join(state_dir, "reports", f"batch={number}"))
+
+
+def _write_totals(lg: Ledger, state_dir: str, number: int, transfers: DataFrame, trades: DataFrame) -> None:
+    """Balances, positions and trader totals of every holder and trader that this cycle's facts name."""
+    new = F.col("batch") == number
+    deltas = decode.transfer_deltas(transfers)
+    holders = decode.transfer_deltas(transfers.where(new)).select("user", "token_id").distinct()
+    write_batch(decode.token_balances(deltas.join(holders, ["user", "token_id"], "left_semi")), state_dir, "balances", number)
+    traders = trades.where(new).select("trader").distinct()
+    theirs = trades.join(traders, "trader", "left_semi")
+    write_batch(positions.user_stats(theirs), state_dir, "user_stats", number)
+    facts = stage(lg.spark, ledger.trades_with_outcome(theirs, lg.tokens), "cycle-facts")
+    state = positions.position_state(facts)
+    latest = state.select(*positions.POSITION_KEY, F.col("last_position.block_number").alias("last_block"))
+    write_batch(positions.positions_from_state(state).join(latest, list(positions.POSITION_KEY)), state_dir, "positions",
+                number)
+
+
+def new_state_dir(spark: SparkSession) -> str:
+    """A fresh state folder in the shared folder."""
+    return os.path.join(checkpoint_dir(spark), "cycles", uuid.uuid4().hex[:16])
 
 
 def index_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One indexing cycle over the landed tables: per contract, range, logs read, accepted, rejected, next cursor."""
-    lg = Ledger(spark, data_dir)
-    return cycle_report(lg.t.raw_logs, lg.t.log_cursors, lg.blocks, lg.t.token_map, 100)
+    """One indexing cycle over the landed tables: per contract, range, logs read, accepted, rejected, next cursor.
+
+    The metrics of markets traded in the last hour are refreshed after it.
+    """
+    lg, state_dir = Ledger(spark, data_dir), new_state_dir(spark)
+    report = run_cycle(lg, state_dir)
+    ids = listings.recently_traded_markets(lg.facts, lg.as_of)
+    fresh = metrics.market_metrics(lg.markets, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
+                                   lg.t.market_liquidity, lg.as_of, ids)
+    write_batch(fresh, state_dir, "metrics", 0)
+    return report if report is not None else cycle_report(lg.t.raw_logs, lg.t.log_cursors, lg.blocks, lg.t.token_map)
+
+
+def cycle_tables(spark: SparkSession, state_dir: str) -> DataFrame:
+    """What the cycles of a state folder have written, as (table_name, entry, block_number, amount)."""
+    def rows(name: str, entry, block, amount=None, keys=None) -> DataFrame:
+        table = read_batches(spark, state_dir, name)
+        table = latest_by_key(table, keys) if keys else table
+        amount = F.lit(None) if amount is None else F.col(amount)
+        return table.select(F.lit(name).alias("table_name"), entry.alias("entry"), F.col(block).cast("long").alias("block_number"),
+                            amount.cast(metrics.AMOUNT).alias("amount"))
+
+    log = F.concat_ws(":", "tx_hash", "log_index")
+    parts = [rows("preparations", F.concat_ws(":", "created_at_tx", "log_index"), "created_at_block"),
+             rows("resolutions", log, "block_number"), rows("transfers", log, "block_number", "value"),
+             rows("trades", log, "block_number", "collateral_amount"), rows("rejects", log, "block_number"),
+             rows("balances", F.concat_ws(":", "user", "token_id"), "last_block", "balance", ["user", "token_id"]),
+             rows("positions", F.concat(F.col("trader"), F.lit(":"), F.col("condition_id"), F.lit("_"), F.col("outcome_index")),
+                  "last_block", "realized_pnl", list(positions.POSITION_KEY)),
+             rows("cursors", F.col("name"), "last_processed_block", None, ["name"])]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def cycle_state(spark: SparkSession, data_dir: str, cycles: int = 2) -> DataFrame:
+    """Run cycles, each from the cursors the last one saved, until all reach the head; the tables they wrote."""
+    lg, state_dir = Ledger(spark, data_dir), new_state_dir(spark)
+    span = lg.blocks.agg(F.max("number").alias("head")).crossJoin(lg.t.log_cursors.agg(
+        F.min(F.coalesce("last_processed_block", F.lit(START_BLOCK))).alias("first"))).first()
+    batch = max(1, -(-(span["head"] - span["first"]) // cycles))
+    while run_cycle(lg, state_dir, batch) is not None:
+        pass
+    return cycle_tables(spark, state_dir)
 
 
 def hybrid_index_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
-from ..operators import decode, ledger, listings, metrics, positions, reports
+from ..operators import decode, ledger, listings, metrics, outcomes, positions, reports
 from ..session import checkpoint_dir, fingerprint, prepare, stage
 from ..sources.tables import LEDGER_TABLES, Tables, table_path
 
@@ -419,3 +419,29 @@ def enrich_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = Ledger(spark, data_dir)
     out = ledger.enrich_conditions(lg.stored_markets, market_documents(lg.t.catalog_market_pages))
     return out.select("condition_id", "question", "description", "category", "image_url", "end_date")
+
+
+# ---- outcomes -----------------------------------------------------------------------------------
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price candles per market, outcome and minute, hour and day."""
+    lg = Ledger(spark, data_dir)
+    return outcomes.price_candles(ledger.price_ticks(lg.unique_trades, lg.t.market_conditions, "block_number"))
+
+
+def trader_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trader's wins, losses and net result over settled markets."""
+    lg = Ledger(spark, data_dir)
+    return outcomes.trader_results(lg.positions, lg.markets)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close prices came to the result, by hours before resolution and price band."""
+    lg = Ledger(spark, data_dir)
+    return outcomes.forecast_accuracy(lg.facts, lg.markets)
+
+
+def arbitrage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which one share of every outcome cost less than 1 together."""
+    lg = Ledger(spark, data_dir)
+    return outcomes.arbitrage_windows(lg.facts, lg.stored_markets)

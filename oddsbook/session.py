@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,11 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="oddsbook-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for a staged table."""
     base = checkpoint_dir(spark)
@@ -79,23 +89,20 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, paths) -> str:
-    """A cheap change marker for input folders: total bytes, file count and modification time of each.
+    """A change marker for input tables: size and modification time of every file, also inside partition folders.
 
-    One file-system summary call per path (the listing recursion stays in the
-    JVM), so it costs the same for ten files or a million. Landed tables only
-    grow by new files, which changes the count and the bytes.
+    Each level of folders is one listing whose text comes back whole, so the
+    driver makes a few calls per table however many files it has.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    marks = []
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{p}:-")
-            continue
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:"
-                     f"{status.getModificationTime()}")
-    return "|".join(parts)
+        fs = jvm.org.apache.hadoop.fs.Path(p).getFileSystem(conf)
+        for level in ("", "/*", "/*/*", "/*/*/*"):
+            found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p + level))
+            if not found:
+                break
+            listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+            marks.append(re.sub(r"access_time=\d+", "", listing))  # reading a file changes nothing
+    return hashlib.sha256("".join(marks).encode()).hexdigest()

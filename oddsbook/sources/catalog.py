@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 MARKET_FIELDS = [
     ("id", T.StringType()), ("slug", T.StringType()), ("conditionId", T.StringType()),
-    ("condition_id", T.StringType()), ("question", T.StringType()), ("description", T.StringType()),
+    ("condition_id", T.StringType()), ("question", T.StringType()), ("title", T.StringType()), ("description", T.StringType()),
     ("category", T.StringType()), ("image", T.StringType()), ("createdAt", T.StringType()),
     ("endDate", T.StringType()), ("endDateIso", T.StringType()), ("end_date_iso", T.StringType()),
     ("outcomePrices", T.StringType()), ("clobTokenIds", T.StringType()),

@@ -59,9 +59,7 @@ def ingest_logs(spark: SparkSession, source: str, blocks: DataFrame, token_map:
         fills = decode.fills_with_rejects(fresh, token_map)
         runner.write_batch(fills.where(F.col("reject_reason").isNull()).select(*decode.FILL_COLUMNS), out, "fills",
                            batch_id)
-        rejects = (tr.where(F.col("reject_reason").isNotNull()).select(*LOG_KEY, "block_number", "reject_reason")
-                   .unionByName(fills.where(F.col("reject_reason").isNotNull())
-                                .select(*LOG_KEY, "block_number", "reject_reason")))
+        rejects = decode.rejected_logs(fresh, blocks, token_map)
         runner.write_batch(rejects, out, "rejects", batch_id)
         fresh.unpersist()
 
@@ -235,6 +233,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_report(spark, root)
 
 
+def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed logs through the decoders; return the stored rejects with their reasons."""
+    root, ck = _setup(spark, "rejects")
+    t = Tables(spark, data_dir)
+    ingest_logs(spark, table_path(data_dir, "raw_logs"), ledger.upsert_blocks(t.chain_blocks), t.token_map, root, ck)
+    return runner.read_batches(spark, root, "rejects").select("tx_hash", "log_index", "event_type", "block_number", "reason")
+
+
 def stream_unique_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade arrivals through first-arrival de-duplication; return the stored trades."""
     root, ck = _setup(spark, "unique-trades")
