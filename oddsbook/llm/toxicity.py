@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 MAX_TRAINING_DOCUMENTS = 1000  # of each label; only training samples, scoring reads everything
 MAX_TRAINING_CHARS = 20_000  # longer documents are not used for training
 _FEATURES = 1 << 18
-_PREFIXES = range(3, 9)
+_PREFIXES = (0, *range(3, 9))
 _CHAIN = 256  # words of a training text that are tagged together
 _STEPS = 40
 _CHANCE = 1.0  # how many spellings may mark toxic words by mere chance
@@ -35,7 +35,7 @@ SCORES = "doc_id long, score double, spans array<struct<start:int,end:int,score:
 
 
 def _features(word: str) -> list[int]:
-    """Hashed spellings of a word: itself and its beginnings, without case or outer punctuation."""
+    """Hashed spellings of a word: itself and its beginnings, also the empty one, without case or outer punctuation."""
     word = word.strip(string.punctuation).lower()
     spellings = [f"={word}", *(word[:n] for n in _PREFIXES if n <= len(word))]
     return [zlib.crc32(s.encode("utf-8", "replace")) % (_FEATURES - 1) + 1 for s in spellings]
