@@ -76,14 +76,14 @@ def test_any_term_and_empty_terms(spark):
 
 
 def test_request_intents_and_filters(spark):
-    texts = ["Show me recent crypto prediction events", "Find trending political betting markets",
-             "Get 5 latest AI-related predictions", "show me recent crypto markets", "popular football",
+    texts = ["Show me recent crypto prediction events", "Which odds moved on the senate vote?",
+             "Get 5 latest AI-related predictions", "list a few climate questions", "popular football",
              "500 results about rain", None, "   "]
     req = spark.createDataFrame(list(enumerate(texts)), "request_id long, query string")
     intents = [r.intent for r in requests.label_request_intents(req).orderBy("request_id").collect()]
-    assert intents == ["events", "markets", "markets", "markets", "trending", "search", "general", "general"]
+    assert intents == ["events", "markets", "markets", "general", "trending", "search", "general", "general"]
     tags = [(r.result_limit, r.topic) for r in requests.tag_request_filters(req).orderBy("request_id").collect()]
-    assert tags[:6] == [(20, "crypto"), (20, "political"), (20, "ai"), (20, "crypto"), (50, None), (100, "ai")]
+    assert tags[:6] == [(20, "crypto"), (20, "vote"), (20, "ai"), (5, "climate"), (50, None), (100, "ai")]
 
 
 def test_graphql_errors_skip_reply(spark):
