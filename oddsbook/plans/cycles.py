@@ -214,8 +214,8 @@ def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     """Daily upkeep: refresh the top ``limit`` unresolved markets by stored 24h volume.
 
     The stored metrics are the full snapshot; the chosen markets are refreshed
-    and replace their rows. Price-tick retention runs as
-    :func:`oddsbook.operators.ledger.prune_price_history` on the same day.
+    and replace their rows. Then the price history is written anew without the
+    old ticks of resolved markets.
     """
     lg = Ledger(spark, data_dir)
     # The stored snapshot is a table of its own: write it to the shared folder so
@@ -224,5 +224,7 @@ def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     top = listings.active_markets(lg.markets, stored, limit).select("condition_id")
     fresh = metrics.market_metrics(lg.markets, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
                                    lg.t.market_liquidity, lg.as_of, top)
-    return metrics.refresh_metrics(stored, fresh)
+    refreshed = stage(spark, metrics.refresh_metrics(stored, fresh), "metrics")
+    stage(spark, ledger.prune_price_history(lg.ticks, lg.markets, lg.as_of, 90), "price_history")
+    return refreshed
 

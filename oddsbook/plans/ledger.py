@@ -137,7 +137,7 @@ class Ledger:
 
     @cached_property
     def ticks(self) -> DataFrame:
-        return ledger.price_ticks(self.unique_trades, self.t.market_conditions)
+        return self._store(ledger.price_ticks(self.unique_trades, self.t.market_conditions), "price_history")
 
 
 # ---- tables and upserts -------------------------------------------------------------------------

@@ -17,6 +17,7 @@ folder through these and return the final state.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,18 +168,25 @@ def current_positions(spark: SparkSession, out: str) -> DataFrame:
 def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame, tokens: DataFrame,
                           balances: DataFrame, liquidity: DataFrame | None, as_of, out: str, checkpoint: str,
                           files_per_batch: int = 1):
-    """After each batch, recompute metrics of the markets traded in the last hour; keep other rows."""
+    """After each batch, recompute metrics of the markets traded in the last hour; keep other rows.
+
+    The hour ends with the newest trade seen so far, and ``as_of`` at the latest.
+    """
     schema = spark.read.parquet(source).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _append_new_trades(spark, batch, out, batch_id).unpersist()
         trades_so_far = runner.read_batches(spark, out, "trades", None).where(F.col("batch") <= batch_id) \
             .drop("batch")
-        facts = ledger.trades_with_outcome(trades_so_far, tokens, as_of)
-        ids = listings.recently_traded_markets(facts, as_of)
+        newest = trades_so_far.agg(F.unix_micros(F.max("block_timestamp"))).first()[0]
+        now = timeutil.to_instant(as_of)
+        if newest is not None:
+            now = min(now, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest))
+        facts = ledger.trades_with_outcome(trades_so_far, tokens, now)
+        ids = listings.recently_traded_markets(facts, now)
         if batch_id == 0:
             ids = markets.select("condition_id")
-        fresh = metrics.market_metrics(markets, facts, trades_so_far, balances, tokens, liquidity, as_of, ids)
+        fresh = metrics.market_metrics(markets, facts, trades_so_far, balances, tokens, liquidity, now, ids)
         runner.write_batch(fresh, out, "metrics", batch_id)
 
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
@@ -204,16 +212,28 @@ def balances_stream(spark: SparkSession, source: str, blocks: DataFrame, token_m
     return runner.run_aggregate(agg, out_path, checkpoint)
 
 
-def user_stats_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1):
-    """Per-trader volume, count and first and last trade time as running totals, each trade once."""
+def user_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+    """Per-trader volume, count and first and last trade time as running totals over first arrivals.
+
+    A batch adds its new trades to the stored totals of their traders and writes
+    only those traders' rows.
+    """
     schema = spark.read.parquet(source).schema
-    trades = runner.file_stream(spark, source, schema, files_per_batch).dropDuplicates(LOG_KEY)
-    agg = trades.groupBy("trader").agg(
-        F.sum("collateral_amount").cast("decimal(24,6)").alias("total_volume"),
-        F.count("*").cast("long").alias("total_trades"),
-        F.min("block_timestamp").alias("first_trade_at"),
-        F.max("block_timestamp").alias("last_trade_at"))
-    return runner.run_aggregate(agg, out_path, checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = _append_new_trades(spark, batch, out, batch_id)
+        totals = positions.user_stats(new)
+        stored = runner.read_batches(spark, out, "user_stats", totals.schema, before=batch_id)
+        if "batch" in stored.columns:
+            earlier = runner.latest_by_key(stored, ["trader"]).join(totals.select("trader"), "trader", "left_semi")
+            totals = totals.unionByName(earlier).groupBy("trader").agg(
+                F.sum("total_volume").cast("decimal(24,6)").alias("total_volume"),
+                F.sum("total_trades").alias("total_trades"), F.min("first_trade_at").alias("first_trade_at"),
+                F.max("last_trade_at").alias("last_trade_at"))
+        runner.write_batch(totals, out, "user_stats", batch_id)
+        new.unpersist()
+
+    return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
 # ---- jobs over the landed tables of a folder ----------------------------------------------------
@@ -274,9 +294,8 @@ def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade arrivals into running per-trader totals."""
     root, ck = _setup(spark, "user-stats")
-    out = os.path.join(root, "user_stats")
-    user_stats_stream(spark, table_path(data_dir, "trades"), out, ck)
-    return runner.current_aggregate(spark, out, ["trader"]).select(
+    user_stats_stream(spark, table_path(data_dir, "trades"), root, ck)
+    return runner.latest_by_key(runner.read_batches(spark, root, "user_stats"), ["trader"]).select(
         "trader", "total_volume", "total_trades", "first_trade_at", "last_trade_at")
 
 
