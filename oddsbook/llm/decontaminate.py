@@ -4,7 +4,9 @@ Texts are turned into templates: numbers, names inside a sentence, and units
 after a number become typed placeholders. A benchmark item is found in a
 document when at least four fifths of its five-word template windows are there
 and its placeholders are filled consistently: wherever the item repeats a value,
-the document repeats one too. Everything is column expressions and hash joins.
+the document repeats one too. A document can hold several questions of one
+template, so each place where the item could lie is checked and the best counts.
+Everything is column expressions and hash joins.
 """
 
 from __future__ import annotations
@@ -60,14 +62,28 @@ def _filled(name: str, size: int) -> Column:
                             F.rtrim(F.get("words", F.col("place") + i), F.lit(".,"))) for i in range(size)]).alias(name)
 
 
+def _slots(windows: Column, shift: Column) -> Column:
+    """Pairs (asked, given) of an item's values and a document's, with the item laid ``shift`` words into the document.
+
+    Each window is read at its place nearest to there, so words put in or left out on the way do no harm.
+    """
+    def pairs(window):
+        nearest = F.array_min(F.transform(window["here"], lambda here: F.struct(
+            F.abs(here["place"] - window["place"] - shift).alias("far"), here["place"], here["given"])))
+        return F.filter(F.arrays_zip(window["asked"].alias("asked"), nearest["given"].alias("given")),
+                        lambda slot: slot["asked"].isNotNull())
+
+    return F.flatten(F.transform(windows, pairs))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                  min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, doc_hash, item_id, share, consistency) for each document of ``docs`` that contains a ``benchmark`` item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``share`` is
     the part of the item's distinct windows that the document has,
-    ``consistency`` the part of its placeholders filled as elsewhere in the
-    document. Items with equal templates count as the one with the smallest id.
+    ``consistency`` the part of its placeholders filled as elsewhere in the same
+    occurrence, at the best one. Items with equal templates count as the one with the smallest id.
     Items of fewer words than a window can't be told from chance and match
     nothing, as do null and empty texts. Repeated documents give one row;
     ``doc_hash`` tells apart different texts under one doc_id.
@@ -76,7 +92,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
         "item_id", F.xxhash64("template").alias("item"), "place", "window", _filled("asked", window_words))
     first = items.groupBy("item").agg(F.min("item_id").alias("item_id"))
     items = (items.join(first, ["item", "item_id"]).groupBy("item_id", "window")
-             .agg(F.min_by("asked", "place").alias("asked")))
+             .agg(F.min(F.struct("place", "asked")).alias("item")))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("n_windows"))
     wanted = items.select("window").distinct()
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
@@ -85,19 +101,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("doc_hash"), "text")
     hits = (_windows(texts, window_words).join(wanted, "window")
             .select("doc_id", "doc_hash", "window", F.struct("place", _filled("given", window_words)).alias("here"))
-            .groupBy("doc_id", "doc_hash", "window").agg(F.min("here").alias("here")))
+            .groupBy("doc_id", "doc_hash", "window").agg(F.collect_set("here").alias("here")))
     found = hits.join(items, "window").join(sizes, "item_id")
     pair = ["doc_id", "doc_hash", "item_id"]
     shares = (found.groupBy(*pair).agg(
         (F.count("*") / F.first("n_windows")).alias("share"),
-        F.flatten(F.collect_list(F.filter(F.arrays_zip(F.col("asked"), F.col("here.given").alias("given")),
-                                          lambda slot: slot["asked"].isNotNull()))).alias("slots"))
+        F.collect_list(F.struct("item.place", "item.asked", "here")).alias("windows"))
               .where(F.col("share") >= min_share))
+    shifts = F.flatten(F.transform("windows", lambda w: F.transform(w["here"], lambda here: here["place"] - w["place"])))
+    placed = shares.select(*pair, "share", "windows", F.explode(F.array_distinct(shifts)).alias("shift"))
+    occurrence = [*pair, "share", "shift"]
     # How often each value of the item is filled with its usual value in the document.
-    return (shares.select(*pair, "share", F.explode_outer("slots").alias("slot"))
-            .groupBy(*pair, "share", "slot").count()
-            .groupBy(*pair, "share", "slot.asked").agg(F.max("count").alias("usual"), F.sum("count").alias("n"))
-            .groupBy(*pair, "share").agg((F.sum("usual") / F.sum("n")).alias("consistency"))
+    return (placed.select(*occurrence, F.explode_outer(_slots(F.col("windows"), F.col("shift"))).alias("slot"))
+            .groupBy(*occurrence, "slot").count()
+            .groupBy(*occurrence, "slot.asked").agg(F.max("count").alias("usual"), F.sum("count").alias("n"))
+            .groupBy(*occurrence).agg((F.sum("usual") / F.sum("n")).alias("consistency"))
+            .groupBy(*pair, "share").agg(F.max("consistency").alias("consistency"))
             .where(F.col("consistency") >= min_share))
 
 
