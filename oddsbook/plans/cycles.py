@@ -20,7 +20,7 @@ from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions
 from ..session import checkpoint_dir, stage
 from ..sources.catalog import market_documents
-from ..streaming.runner import latest_by_key, read_batches, write_batch
+from ..streaming.runner import batch_path, latest_by_key, read_batches, write_batch
 from .ledger import Ledger
 
 START_BLOCK = 50_000_000
@@ -195,19 +195,55 @@ def cycle_state(spark: SparkSession, data_dir: str, cycles: int = 2) -> DataFram
     return cycle_tables(spark, state_dir)
 
 
+def _indexed_before(lg: Ledger) -> DataFrame:
+    """The landed logs that lie behind the landed cursors: cycles continue after them."""
+    last = F.coalesce("last_processed_block", F.lit(START_BLOCK))
+    behind = lg.t.log_cursors.groupBy(F.lower("address").alias("_address")).agg(F.max(last).alias("_last"))
+    logs = lg.logs
+    return logs.join(F.broadcast(behind), (F.lower(logs["address"]) == F.col("_address"))
+                     & (logs["block_number"] <= F.col("_last")), "left_semi")
+
+
+def run_hybrid_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame:
+    """Perform the next cycle, then enrich all markets from the catalog and refresh metrics with what the cycles wrote.
+
+    Trades and transfers of the cycles are added to those landed or indexed
+    before them. Markets and metrics are written beside the cycle's tables, also
+    when every cursor was at the head already. Returns the refreshed metrics of
+    the markets traded in 24 hours, with question and category.
+    """
+    spark = lg.spark
+    run_cycle(lg, state_dir, batch)
+    number = max(saved_cursors(spark, state_dir, lg.t.log_cursors)[1] - 1, 0)
+    earlier = _indexed_before(lg)
+
+    def with_written(table: DataFrame, name: str) -> DataFrame:
+        written = read_batches(spark, state_dir, name, table.schema).select(*table.columns)
+        return table.unionByName(written.join(table.select(*LOG_KEY), LOG_KEY, "left_anti"))
+
+    trades = stage(spark, with_written(lg.unique_trades.select(*decode.TRADE_OUTPUT), "trades"), "cycle-trades")
+    transfers = with_written(decode.decode_transfers(earlier, lg.blocks, lg.t.token_map), "transfers")
+    resolutions = with_written(decode.decode_condition_resolutions(earlier, lg.blocks), "resolutions")
+    markets = ledger.resolve_conditions(lg.stored_markets, resolutions)
+    write_batch(ledger.enrich_conditions(markets, market_documents(lg.t.catalog_market_pages)), state_dir, "markets", number)
+    enriched = spark.read.parquet(batch_path(state_dir, "markets", number))
+    ids = (listings.recently_traded_with_fallback(trades, lg.tokens, lg.stored_markets, lg.as_of)
+           .where(F.col("known")).select(F.col("market_id").alias("condition_id")))
+    balances = decode.token_balances(decode.transfer_deltas(transfers))
+    fresh = metrics.market_metrics(enriched, ledger.trades_with_outcome(trades, lg.tokens, lg.as_of), trades, balances,
+                                   lg.tokens, lg.t.market_liquidity, lg.as_of, ids)
+    write_batch(fresh, state_dir, "metrics", number)
+    return spark.read.parquet(batch_path(state_dir, "metrics", number)).join(
+        enriched.select("condition_id", "question", "category"), "condition_id", "left")
+
+
 def hybrid_index_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hybrid cycle: markets enriched from the catalog, then metrics refreshed for markets traded in 24 hours.
+    """Hybrid cycle: new logs indexed, markets enriched from the catalog, metrics refreshed for markets traded in 24 hours.
 
     Returns the refreshed metrics rows with the enriched question and category.
     Unknown ids named by the fallback rule are ignored by the refresh.
     """
-    lg = Ledger(spark, data_dir)
-    enriched = ledger.enrich_conditions(lg.markets, market_documents(lg.t.catalog_market_pages))
-    ids = (listings.recently_traded_with_fallback(lg.unique_trades, lg.tokens, lg.stored_markets, lg.as_of)
-           .where(F.col("known")).select(F.col("market_id").alias("condition_id")))
-    fresh = metrics.market_metrics(enriched, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
-                                   lg.t.market_liquidity, lg.as_of, ids)
-    return fresh.join(enriched.select("condition_id", "question", "category"), "condition_id", "left")
+    return run_hybrid_cycle(Ledger(spark, data_dir), new_state_dir(spark))
 
 
 def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:

@@ -54,3 +54,20 @@ def test_cycles_write_what_one_pass_over_their_logs_gives(spark, sf001):
         f"{p.trader}:{p.condition_id}_{p.outcome_index}": p.realized_pnl for p in held}
     counted = sum(t in ("preparations", "resolutions", "transfers", "trades", "rejects") for t, _ in entries)
     assert counted == logs.count()
+
+
+def test_a_hybrid_cycle_indexes_new_logs_and_counts_their_trades(spark, sf001, tmp_path, monkeypatch):
+    lg, state = Ledger(spark, sf001), str(tmp_path / "state")
+    monkeypatch.setattr(cycles, "new_state_dir", lambda _: state)
+    cycles.hybrid_index_cycle(spark, sf001)
+    expected = cycles.cycle_ranges(lg.t.log_cursors, lg.blocks).select("name", "next_cursor")
+    saved, number = cycles.saved_cursors(spark, state, lg.t.log_cursors)
+    assert number == 1 and rows(saved.select("name", "last_processed_block")) == rows(expected)
+
+    found = cycles.run_hybrid_cycle(lg, state, 10 ** 9)  # up to the head
+    written = cycles.read_batches(spark, state, "trades").select(*decode.TRADE_OUTPUT)
+    day = f"block_timestamp > timestamp'{lg.as_of}' - interval 24 hours"
+    new = jobs.ledger.trades_with_outcome(written, lg.tokens, lg.as_of).where(day).count()
+    landed = lg.facts.where(day).count()
+    assert new > 0 and found.agg({"trade_count_24h": "sum"}).first()[0] == landed + new
+    assert found.where("question is not null").count() > 0
