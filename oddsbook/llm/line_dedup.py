@@ -23,7 +23,9 @@ from oddsbook.llm.components import connected_components
 from oddsbook.session import stage
 
 MAX_EDITS = 2
-MIN_CHARS = 40
+MIN_CHARS = 40  # for near-equal lines; shorter ones only repeat exactly
+# Three words, or six characters of a script that writes no spaces: less is a coincidence.
+_FEW_WORDS = r"\S\s+\S+\s+\S|[\x{3040}-\x{30ff}\x{3400}-\x{9fff}]{6}"
 MAX_BROADCAST_LINES = 1_000_000  # hashes of 8 bytes; more lines are looked up by a shuffle
 _PAIR_BLOCK = 1 << 20
 
@@ -165,11 +167,10 @@ def _pairs(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, doc_hash, place, line) of every line of at least ``min_chars`` characters."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, doc_hash, place, line) of every line."""
     return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("doc_hash"),
-                        F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .where(F.length("line") >= min_chars))
+                        F.posexplode(F.split("text", "\n")).alias("place", "line")))
 
 
 def near_equal_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -179,8 +180,8 @@ def near_equal_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = M
     wanted = stage(spark, pairs.select("a").union(pairs.select("b")).distinct(), "paired-lines")
     if wanted.count() <= MAX_BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    texts = (_lines(docs, min_chars).select(F.xxhash64("line").alias("a"), "line").join(wanted, "a", "left_semi")
-             .dropDuplicates(["a"]))
+    texts = (_lines(docs).where(F.length("line") >= min_chars).select(F.xxhash64("line").alias("a"), "line")
+             .join(wanted, "a", "left_semi").dropDuplicates(["a"]))
     texts = stage(spark, texts, "line-texts")
     both = (pairs.join(texts.withColumnRenamed("line", "line_a"), "a")
             .join(texts.select(F.col("a").alias("b"), F.col("line").alias("line_b")), "b"))
@@ -201,7 +202,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     first in order of doc_id and place is the original.
     """
     spark = docs.sparkSession
-    found = stage(spark, _lines(docs, min_chars).withColumn("line_id", F.xxhash64("line")).drop("line"), "lines")
+    can_repeat = (F.length("line") >= min_chars) | F.col("line").rlike(_FEW_WORDS)
+    found = stage(spark, _lines(docs).where(can_repeat).withColumn("line_id", F.xxhash64("line")).drop("line"), "lines")
     groups = connected_components(near_equal_lines(docs, edits, min_chars)).select(
         F.col("node").alias("line_id"), "component")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "doc_hash"))
@@ -219,8 +221,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without the lines that repeat an earlier one.
 
-    Lines of under ``min_chars`` characters are too short to tell a copy from a
-    coincidence and stay. A document with nothing but repeats left has an empty
+    Lines of under ``min_chars`` characters go only when they repeat one exactly,
+    and stay when they have fewer than three words. A document with nothing but repeats left has an empty
     text. Null and empty texts stay as they are, and equal rows keep equal texts.
     """
     repeats = repeated_lines(docs, edits, min_chars).select(
