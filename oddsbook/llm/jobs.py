@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import decontaminate, embeddings, line_dedup, mixing, packing, secrets, simhash, toxicity, wavelet
+from oddsbook.llm import (alignment, decontaminate, embeddings, licenses, line_dedup, mixing, packing, secrets, simhash,
+                          toxicity, wavelet)
 from oddsbook.session import staging_path
 from oddsbook.sources.tables import read_table
 
@@ -22,6 +23,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentence-piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and toxic spans, from a model that has not seen the labels of a fifth of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -87,3 +93,20 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     found = mixing.score(read_table(spark, data_dir, "documents"), ~held_out)
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels, and where the short phrases among its notices stand."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("notices", lambda n: n["template"] < licenses.PHRASES)
+    starts = F.transform("phrases", lambda n: n["start"].cast("long"))
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), licenses.labels(F.col("phrases")).alias("base_labels"),
+        licenses.labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers laid over each other: groups, links and how common those are."""
+    return alignment.align(read_table(spark, data_dir, "documents"), tokenizer_file(), piece_file())
