@@ -7,8 +7,8 @@ last one. Joining two neighbours closes the group between them and is
 associative, so long texts are cut into ranges at any character, aligned in
 separate tasks and joined again in a tree.
 
-Neither model merges over the space after a letter or digit. Words between such
-spaces are aligned once per worker and looked up from then on.
+Neither model merges over a space that follows another character. Words between
+such spaces are aligned once per worker and looked up from then on.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ FRAGMENTS_PER_JOIN = 16
 BLOCK_LINKS = 2_000_000  # documents that share one list of linked pairs
 MAX_WORDS = 200_000  # aligned words that a worker keeps, up to twice as many
 
-_WORDS = re.compile(r"(?<=\w)(?= )")
+_WORDS = re.compile(r"(?<=[\w!-~])(?= )")  # after white space and unusual characters a space may belong to what precedes it
+_CUTTABLE = re.compile(r"[\w!-~]")
 _SIDE = 32  # a linked pair is the first model's id, shifted by so many bits, and the second one's
 
 FRAGMENT_SCHEMA = ("row long, place long, exact boolean, n_a long, n_b long, head_a array<int>, head_b array<int>, "
@@ -80,7 +81,12 @@ class Aligner:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         self._bytes_a = {i: bytes(map(byte_of.__getitem__, token)) if set(token) <= byte_of.keys() else token.encode()
                          for token, i in self._bpe.get_vocab().items()}
-        self._bytes_b = [self._piece_bytes(i) for i in range(self._pieces.get_piece_size())]
+        pieces = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError(f"{piece_path} has pieces that run over a space, so texts can't be cut there")
+        self._bytes_b = [self._piece_bytes(i) for i in range(len(pieces))]
+        self._size_a = np.array([len(self._bytes_a.get(i, b"")) for i in range(max(self._bytes_a) + 1)])
+        self._size_b = np.array(list(map(len, self._bytes_b)))
         self._words: dict[str, tuple] = {}
         self._earlier: dict[str, tuple] = {}
 
@@ -88,18 +94,38 @@ class Aligner:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _tokens(self, words: list[str]) -> list[tuple[list[int], list[int], bool]]:
-        """Both models' ids of each word, which starts with a space, and whether they spell it."""
-        first = [e.ids for e in self._bpe.encode_batch(words, add_special_tokens=False)]
-        second = self._pieces.encode([w[1:] for w in words], num_threads=1)
-        found = []
-        for word, a, b in zip(words, first, second):
-            if word == " ":  # the model adds no space to an empty text
-                b = [self._pieces.piece_to_id("▁")]
-            text = word.encode()
-            found.append((a, b, b"".join([self._bytes_a[i] for i in a]) == text
-                          == b"".join([self._bytes_b[i] for i in b])))
-        return found
+    def _tokens(self, text: str) -> tuple[list[int], list[int], bool]:
+        """Both models' ids of a text, which starts with a space, and whether they spell it."""
+        a = self._bpe.encode(text, add_special_tokens=False).ids
+        # The second model adds the space itself, but not to an empty text.
+        b = self._pieces.encode(text[1:]) if len(text) > 1 else [self._pieces.piece_to_id("▁")]
+        return a, b, (b"".join(map(self._bytes_a.__getitem__, a)) == text.encode()
+                      == b"".join(map(self._bytes_b.__getitem__, b)))
+
+    def _align(self, words: list[str]) -> list[tuple]:
+        """Per word its numbers of tokens and groups, the groups as text, its links, and whether both models spell it.
+
+        Words that end where a text can be cut may be taken together: they are tokenized as one text.
+        """
+        a, b, exact = self._tokens("".join(words))
+        if not exact:
+            return [_NOT_SPELLED] if len(words) == 1 else [found for word in words for found in self._align([word])]
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self._size_a[a]), np.cumsum(self._size_b[b])
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        # Between two neighbouring ends of any kind lies one pair of tokens that share bytes.
+        ends = np.union1d(ends_a, ends_b)
+        links = (a[np.searchsorted(ends_a, ends)] << _SIDE | b[np.searchsorted(ends_b, ends)]).tobytes()
+        side = np.concatenate([2 * np.searchsorted(shared, ends_a), 2 * np.searchsorted(shared, ends_b) + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        after = np.where(side[:-1] == side[1:], 0, 1 + (side[:-1] & 1)).tolist()
+        ids = np.concatenate([a, b])[order].tolist()
+        groups = "".join([f"{i}{',|;'[mark]}" for i, mark in zip(ids, [*after, 2])]).split(";")
+        stops = np.cumsum([len(word.encode()) for word in words])
+        places = [np.append(0, np.searchsorted(x, stops, side="right")).tolist() for x in (ends_a, ends_b, shared, ends)]
+        return [(a1 - a0, b1 - b0, g1 - g0, ";".join(groups[g0:g1]), links[8 * e0:8 * e1], True)
+                for a0, a1, b0, b1, g0, g1, e0, e1 in zip(*(x for p in places for x in (p, p[1:])))]
 
     def _links(self, a: list[int], b: list[int]) -> bytes:
         """The pairs of tokens of one group that share bytes."""
@@ -124,10 +150,10 @@ class Aligner:
         ends_a, ends_b = (np.cumsum([len(of[i]) for i in ids]).tolist() for of, ids in ((self._bytes_a, a), (self._bytes_b, b)))
         a, ends_a = self._within(a, ends_a, start, end)
         b, ends_b = self._within(b, ends_b, start, end)
-        shared = sorted(set(ends_a) & set(ends_b))
-        if not shared:
+        after_a, after_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+        cuts = [(i, after_b[end]) for end, i in after_a.items() if end in after_b]
+        if not cuts:
             return Fragment((a, b), n_a=len(a), n_b=len(b))
-        cuts = [(ends_a.index(x) + 1, ends_b.index(x) + 1) for x in shared]
         groups = [(a[i:k], b[j:m]) for (i, j), (k, m) in zip(cuts, cuts[1:])]
         (i, j), (k, m) = cuts[0], cuts[-1]
         return Fragment((a[:i], b[:j]), ";".join([_written(*g) for g in groups]), len(groups),
@@ -163,11 +189,13 @@ class Aligner:
         for word in words - self._words.keys():
             if word in self._earlier:
                 self._words[word] = self._earlier[word]
-            else:
+            elif _CUTTABLE.match(word[-1]):
                 new.append(word)
-        for word, (a, b, exact) in zip(new, self._tokens(new)):
-            f = self.join(START, self._cut(a, b)) if exact else Fragment(([], []), "", exact=False)
-            self._words[word] = f.n_a, f.n_b, f.n_groups, f.groups, f.links, exact
+            else:
+                self._words[word], = self._align([word])
+        for at in range(0, len(new), 2000):
+            some = new[at:at + 2000]
+            self._words.update(zip(some, self._align(some)))
 
     def whole(self, texts: list[str]) -> list[Fragment]:
         """The fragments of texts that start and end between words; each text starts with a space."""
@@ -192,13 +220,14 @@ class Aligner:
             if inside:
                 fragment = self.join(fragment, self.whole(["".join(inside)])[0])
                 inside = []
-            (a, b, exact), = self._tokens([word])
+            a, b, exact = self._tokens(word)
             part = self._cut(a, b, start - begins, end - begins) if exact else Fragment(([], []), "", exact=False)
             fragment = part if begins < start else self.join(fragment, part)
         return self.join(fragment, self.whole(["".join(inside)])[0]) if inside else fragment
 
 
 START = Fragment(([], []), "", tail=([], []))
+_NOT_SPELLED = (0, 0, 0, "", b"", False)
 
 
 @lru_cache(maxsize=1)
@@ -214,7 +243,7 @@ def _word_start(text: str, near: int, step: int) -> int:
         at = text.rfind(" ", 0, at + 1) if step < 0 else text.find(" ", at)
         if at <= 0:
             return 0 if step < 0 else len(text)
-        if text[at - 1].isalnum() or text[at - 1] == "_":
+        if text[at - 1].isalnum() or "!" <= text[at - 1] <= "~":
             return at
         at += step
     return max(0, min(at, len(text)))
@@ -325,7 +354,9 @@ def _aligned_long(long: DataFrame, paths: tuple[str, str], chars: int) -> DataFr
 
     spark = long.sparkSession
     windows = long.select("row", "text").mapInArrow(cut, "row long, place long, window string, start long, end long")
-    fragments = stage(spark, windows.repartition("row", "place").mapInArrow(align, FRAGMENT_SCHEMA), "fragments")
+    # A few MB of text keep a task busy: a fixed number of tasks is not merged into fewer by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = stage(spark, windows.repartition(tasks, "row", "place").mapInArrow(align, FRAGMENT_SCHEMA), "fragments")
     most = fragments.agg(F.max("place")).first()[0] or 0
     while most > 0:
         group = F.floor(F.col("place") / FRAGMENTS_PER_JOIN).alias("group")
