@@ -29,14 +29,20 @@ COLLATERAL_TOKEN = "0x2791Bca1f2de4661ED88A30C99A7a9449Aa84174"
 
 
 def distinct_logs(raw_logs: DataFrame) -> DataFrame:
-    """One row per ``(tx_hash, log_index)``; disagreeing repeats keep the smallest data, then block."""
+    """One row per ``(tx_hash, log_index)``; disagreeing repeats keep the smallest data, then block.
+
+    The rows of :func:`distinct_typed_logs` may be given instead of the landed ones.
+    """
     picked = (raw_logs.groupBy("tx_hash", "log_index")
               .agg(F.min(F.struct("data", "block_number", "address", "topics")).alias("l")))
     return picked.select("tx_hash", "log_index", "l.address", "l.topics", "l.data", "l.block_number")
 
 
 def distinct_typed_logs(raw_logs: DataFrame) -> DataFrame:
-    """One row per ``(tx_hash, log_index, event_type)``, picked like :func:`distinct_logs`."""
+    """One row per ``(tx_hash, log_index, event_type)``, picked like :func:`distinct_logs`.
+
+    Decoders take these: a repeat that names another event is a log of that event, not a rival.
+    """
     picked = (raw_logs.groupBy("tx_hash", "log_index", event_type().alias("event_type"))
               .agg(F.min(F.struct("data", "block_number", "address", "topics")).alias("l")))
     return picked.select("tx_hash", "log_index", "event_type", "l.address", "l.topics", "l.data", "l.block_number")
@@ -91,8 +97,8 @@ def decode_condition_preparations(logs: DataFrame, blocks: DataFrame) -> DataFra
 
 
 
-def decode_condition_resolutions(logs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Market resolutions: the payout vector, a dynamic array in ``data``.
+def _payouts(logs: DataFrame) -> DataFrame:
+    """Accepted resolution logs with their payout vector, a dynamic array in ``data``.
 
     Word 0 is a byte offset; the word there is the length L, followed by L items.
     A log too short for its offset, length or items, or with an item of 10^38 or
@@ -116,9 +122,13 @@ def decode_condition_resolutions(logs: DataFrame, blocks: DataFrame) -> DataFram
     ok = step.where(F.col("payout_numerators").isNotNull()
                     & (F.coalesce(F.array_position(F.transform("payout_numerators", lambda v: v.isNull()), True),
                                   F.lit(0)) == 0))
-    out = ok.select(F.lower(F.get("topics", 1)).alias("condition_id"), "block_number", "log_index", "tx_hash",
-                    "payout_numerators")
-    timed = _with_time(out, blocks, "timestamp")
+    return ok.select(F.lower(F.get("topics", 1)).alias("condition_id"), "block_number", "log_index", "tx_hash",
+                     "payout_numerators", "address", "topics")
+
+
+def decode_condition_resolutions(logs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Market resolutions with their payout vector and block time."""
+    timed = _with_time(_payouts(logs), blocks, "timestamp")
     return timed.select("condition_id", "block_number", "log_index", "tx_hash", "timestamp",
                         F.col("payout_numerators").cast("array<decimal(38,0)>").alias("payout_numerators"))
 
@@ -218,7 +228,7 @@ def rejected_logs(logs: DataFrame, blocks: DataFrame, token_map: DataFrame | Non
         *key, F.lit("preparation").alias("event_type"), "block_number",
         F.when(_topic_count() < 4, "fewer than 4 topics").when(hx.word_count("data") < 1, "no data word")
         .when(slots.isNull(), "slot count too large or not a number").alias("reason")).where("reason is not null")
-    resolved = decode_condition_resolutions(logs, blocks).select(*key)
+    resolved = _payouts(logs).select(*key)
     resolutions = (of_type(logs, RESOLUTION_TOPIC).join(resolved, key, "left_anti").select(
         *key, F.lit("resolution").alias("event_type"), "block_number",
         F.when(_topic_count() < 4, "fewer than 4 topics")
@@ -331,17 +341,14 @@ def event_log_audit(logs: DataFrame, token_map: DataFrame | None) -> DataFrame:
             hx.address_from_word(F.get("topics", 2)).alias("oracle"),
             F.lower(F.get("topics", 3)).alias("questionId"),
             slots.cast("string").alias("outcomeSlotCount"))).alias("event_args"))
-    empty_blocks = logs.sparkSession.createDataFrame([], "number long, timestamp timestamp")
-    res = decode_condition_resolutions(logs, empty_blocks)
-    res_logs = logs.select("tx_hash", "log_index", "address", "topics")
-    res_rows = res.join(res_logs, ["tx_hash", "log_index"]).select(
+    res_rows = _payouts(logs).select(
         "tx_hash", "log_index", "block_number", F.col("address").alias("contract_address"),
         F.lit("ConditionResolution").alias("event_name"),
         F.to_json(F.struct(
             F.col("condition_id").alias("conditionId"),
             hx.address_from_word(F.get("topics", 2)).alias("oracle"),
             F.lower(F.get("topics", 3)).alias("questionId"),
-            F.transform("payout_numerators", lambda v: v.cast("string")).alias("payoutNumerators")))
+            F.transform("payout_numerators", lambda v: v.cast("decimal(38,0)").cast("string")).alias("payoutNumerators")))
         .alias("event_args"))
     fills = decode_order_fills(logs, None)
     fill_rows = fills.select(

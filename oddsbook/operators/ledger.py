@@ -82,6 +82,22 @@ def upsert_conditions(arrivals: DataFrame, replace: bool = False) -> DataFrame:
     return out.withColumn("resolved", F.lit(False))
 
 
+def markets_from_preparations(preparations: DataFrame) -> DataFrame:
+    """One market row per prepared condition, without metadata.
+
+    Creation fields come from its first log in chain order; oracle, question id
+    and slot count from its last.
+    """
+    order = F.struct("created_at_block", "log_index", "created_at_tx")
+    per = preparations.groupBy("condition_id").agg(
+        F.min_by(F.struct("created_at_block", "created_at_tx", "created_at"), order).alias("first"),
+        F.max_by(F.struct("oracle", "question_id", "outcome_slot_count"), order).alias("last"))
+    return per.select("condition_id", "last.oracle", "last.question_id", "last.outcome_slot_count",
+                      "first.created_at_block", "first.created_at_tx", "first.created_at",
+                      *[F.lit(None).cast("timestamp" if c == "end_date" else "string").alias(c) for c in METADATA_COLUMNS],
+                      F.lit(False).alias("resolved"))
+
+
 def expand_position_tokens(markets: DataFrame) -> DataFrame:
     """One position token per outcome slot: ``<condition_id>_<i>`` for i in 0..n-1."""
     n = F.col("outcome_slot_count")
@@ -179,15 +195,6 @@ def resolve_conditions(markets: DataFrame, resolutions: DataFrame) -> DataFrame:
         F.col("r.payout_numerators").alias("payout_numerators"))
 
 
-def prune_price_history(ticks: DataFrame, markets: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Keep every tick except those older than the cutoff whose market is resolved."""
-    cutoff = timeutil.minus(as_of, timedelta(days=days))
-    resolved = markets.where(F.col("resolved")).select("condition_id")
-    recent = ticks.where(F.col("ts") >= cutoff)
-    old = ticks.where(F.col("ts") < cutoff).join(resolved, "condition_id", "left_anti")
-    return recent.unionByName(old)
-
-
 def fill_placeholder_metadata(markets: DataFrame, as_of, cap: int | None = 100) -> DataFrame:
     """Placeholder metadata for recently created markets that have no question.
 

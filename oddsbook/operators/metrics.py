@@ -64,6 +64,7 @@ def market_volumes(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
 
 def market_trade_counts(facts: DataFrame, markets: DataFrame, as_of) -> DataFrame:
     """Trade count per market over trailing 1h, 4h, 12h, 24h and 7d."""
+    facts = facts.where(F.col("block_timestamp") > timeutil.minus(as_of, timeutil.WINDOWS[-1][1]))  # reaches the scan
     per = trailing_activity(facts, as_of).select("condition_id", *COUNT_COLUMNS)
     j = markets.select("condition_id").join(per, "condition_id", "left")
     return j.select("condition_id", *[_count(c) for c in COUNT_COLUMNS])

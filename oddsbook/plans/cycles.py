@@ -21,6 +21,7 @@ from ..operators import decode, ledger, listings, metrics, positions
 from ..session import checkpoint_dir, stage
 from ..sources.catalog import market_documents
 from ..streaming.runner import batch_path, latest_by_key, read_batches, write_batch
+from . import history
 from .ledger import Ledger
 
 START_BLOCK = 50_000_000
@@ -250,8 +251,8 @@ def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     """Daily upkeep: refresh the top ``limit`` unresolved markets by stored 24h volume.
 
     The stored metrics are the full snapshot; the chosen markets are refreshed
-    and replace their rows. Then the price history is written anew without the
-    old ticks of resolved markets.
+    and replace their rows. Then the stored price history takes the new ticks and
+    loses the old ones of resolved markets; the next call continues from it.
     """
     lg = Ledger(spark, data_dir)
     # The stored snapshot is a table of its own: write it to the shared folder so
@@ -261,6 +262,6 @@ def maintenance_cycle(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     fresh = metrics.market_metrics(lg.markets, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
                                    lg.t.market_liquidity, lg.as_of, top)
     refreshed = stage(spark, metrics.refresh_metrics(stored, fresh), "metrics")
-    stage(spark, ledger.prune_price_history(lg.ticks, lg.markets, lg.as_of, 90), "price_history")
+    history.pruned_history(lg, os.path.join(lg.tables_dir, "maintained_history"), lg.as_of)
     return refreshed
 

@@ -7,6 +7,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import os
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, outcomes, positions, reports
 from ..session import checkpoint_dir, fingerprint, prepare, stage
+from ..sources import stored
 from ..sources.tables import LEDGER_TABLES, Tables, table_path
 
 AS_OF = timeutil.DEFAULT_AS_OF
@@ -40,19 +43,28 @@ class Ledger:
     reads the stored tables instead of deriving them again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, stage: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, stage: bool = True, tables_dir: str | None = None):
         prepare(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.t = Tables(spark, data_dir)
         self.as_of = as_of
         self.stage = stage
+        self._tables_dir = tables_dir
+
+    @cached_property
+    def _inputs(self) -> str:
+        return fingerprint(self.spark, [table_path(self.data_dir, name) for name in LEDGER_TABLES])
 
     @cached_property
     def _inputs_key(self) -> tuple:
-        paths = [table_path(self.data_dir, name) for name in LEDGER_TABLES]
         return (self.spark.sparkContext.applicationId, checkpoint_dir(self.spark), self.data_dir,
-                str(self.as_of), fingerprint(self.spark, paths))
+                str(self.as_of), self._inputs)
+
+    @cached_property
+    def tables_dir(self) -> str:
+        """Where jobs over these inputs keep the tables that later runs and sessions continue from."""
+        return self._tables_dir or stored.tables_dir(self.spark, self.data_dir, self._inputs)
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if not self.stage:
@@ -62,13 +74,19 @@ class Ledger:
             _STORED[key] = stage(self.spark, df, name)
         return _STORED[key]
 
+    def _store_by_time(self, df: DataFrame, name: str) -> DataFrame:
+        """Store facts in order of time, so that a query of the last hours skips the files of earlier ones."""
+        if self.stage:
+            df = df.repartitionByRange("block_timestamp").sortWithinPartitions("block_timestamp")
+        return self._store(df, name)
+
     @cached_property
     def blocks(self) -> DataFrame:
         return self._store(ledger.upsert_blocks(self.t.chain_blocks), "blocks")
 
     @cached_property
     def logs(self) -> DataFrame:
-        return self._store(decode.distinct_logs(self.t.raw_logs), "logs")
+        return self._store(decode.distinct_typed_logs(self.t.raw_logs), "logs")
 
     @cached_property
     def resolutions(self) -> DataFrame:
@@ -88,7 +106,7 @@ class Ledger:
 
     @cached_property
     def unique_trades(self) -> DataFrame:
-        return self._store(ledger.append_unique_trades(self.t.trades), "unique_trades")
+        return self._store_by_time(ledger.append_unique_trades(self.t.trades), "unique_trades")
 
     @cached_property
     def trades_to_date(self) -> DataFrame:
@@ -96,7 +114,7 @@ class Ledger:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._store(ledger.trades_with_outcome(self.unique_trades, self.tokens, self.as_of), "facts")
+        return self._store_by_time(ledger.trades_with_outcome(self.unique_trades, self.tokens, self.as_of), "facts")
 
     @cached_property
     def transfers(self) -> DataFrame:
@@ -137,7 +155,11 @@ class Ledger:
 
     @cached_property
     def ticks(self) -> DataFrame:
-        return self._store(ledger.price_ticks(self.unique_trades, self.t.market_conditions), "price_history")
+        """The stored price history with its ``day``, after this ledger's ticks are appended to it."""
+        path = os.path.join(self.tables_dir, "price_history")
+        ticks = ledger.price_ticks(self.unique_trades, self.t.market_conditions)
+        stored.append_history(ticks, path)
+        return stored.read_history(self.spark, path, ticks.schema)
 
 
 # ---- tables and upserts -------------------------------------------------------------------------
@@ -168,11 +190,6 @@ def resolve_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         "condition_id", "resolved", "resolved_at_block", "resolved_at_tx", "resolved_at", "payout_numerators")
 
 
-def price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price tick per deduplicated trade of a known market."""
-    return Ledger(spark, data_dir).ticks
-
-
 def trades_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated trades of known tokens with market and outcome."""
     return Ledger(spark, data_dir).facts.select(
@@ -180,21 +197,6 @@ def trades_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_buy", "token_amount", "collateral_amount", "price")
 
 
-def prune_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks left after the 90-day retention of resolved markets, as of 2024-04-15."""
-    lg = Ledger(spark, data_dir)
-    kept = ledger.prune_price_history(lg.ticks, lg.markets, "2024-04-15T00:00:00+00:00", 90)
-    return kept.select("tx_hash", "log_index", "condition_id", "outcome_index", "ts", "close", "volume")
-
-
-def fill_placeholder_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder metadata for recent markets without a question."""
-    lg = Ledger(spark, data_dir)
-    out = ledger.fill_placeholder_metadata(lg.stored_markets, lg.as_of, 100)
-    return out.select("condition_id", "question", "description", "category", "end_date", "image_url",
-                      "resolution_source")
-
-
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indexing source, saved progress and status from its run log."""
     return ledger.ingest_progress(Ledger(spark, data_dir).t.indexer_runs)
@@ -212,7 +214,7 @@ def scan_log_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_block_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct log with its block time; missing blocks are rejects."""
     lg = Ledger(spark, data_dir)
-    return decode.attach_block_time(lg.logs, lg.blocks)
+    return decode.attach_block_time(decode.distinct_logs(lg.logs), lg.blocks)
 
 
 def decode_condition_preparations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +383,8 @@ def recent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history_range(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = Ledger(spark, data_dir)
-    return listings.price_history_range(lg.ticks, lg.as_of, 24)
+    first_day = F.to_date(timeutil.minus(lg.as_of, timedelta(hours=24)))  # earlier days' folders are not read
+    return listings.price_history_range(lg.ticks.where(F.col(stored.DAY) >= first_day), lg.as_of, 24)
 
 
 # ---- positions ----------------------------------------------------------------------------------
@@ -413,14 +416,6 @@ def top_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.top_positions(lg.positions, lg.prices, 10)
 
 
-def enrich_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored markets with metadata from the catalog's market documents."""
-    from ..sources.catalog import market_documents
-    lg = Ledger(spark, data_dir)
-    out = ledger.enrich_conditions(lg.stored_markets, market_documents(lg.t.catalog_market_pages))
-    return out.select("condition_id", "question", "description", "category", "image_url", "end_date")
-
-
 # ---- outcomes -----------------------------------------------------------------------------------
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:

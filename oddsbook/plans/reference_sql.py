@@ -575,6 +575,23 @@ WHERE NOT (ts < TIMESTAMPTZ '2024-01-16 00:00:00+00'
            AND condition_id IN (SELECT condition_id FROM resolved WHERE resolved))
 """)
 
+# Daily runs at 02:00 UTC: a tick is added by the first run that is not before it, and removed by the first one
+# more than 90 days after it if its market is resolved.
+PRICE_HISTORY_UPKEEP = _q(_RESOLUTIONS + _TICKS + """
+, runs AS (SELECT TIMESTAMPTZ '2024-01-01 02:00:00+00' + INTERVAL 1 DAY * i AS run_at FROM range(106) AS r(i))
+, lives AS (
+  SELECT volume, (SELECT min(run_at) FROM runs WHERE run_at >= ts) AS added_at,
+    CASE WHEN condition_id IN (SELECT condition_id FROM resolved WHERE resolved)
+         THEN (SELECT min(run_at) FROM runs WHERE run_at >= ts AND run_at - INTERVAL 90 DAY > ts) END AS removed_at
+  FROM ticks
+)
+SELECT run_at, count(*) FILTER (WHERE added_at = run_at) AS appended, count(*) FILTER (WHERE removed_at = run_at) AS deleted,
+  count(*) FILTER (WHERE added_at <= run_at AND (removed_at IS NULL OR removed_at > run_at)) AS remaining,
+  CAST(coalesce(sum(volume) FILTER (WHERE added_at <= run_at AND (removed_at IS NULL OR removed_at > run_at)), 0)
+       AS DECIMAL(38,6)) AS remaining_volume
+FROM runs LEFT JOIN lives ON true GROUP BY run_at
+""")
+
 # Unresolved markets of category 'politics' (any case), by 24h volume then id; first 20.
 MARKETS_IN_CATEGORY = _q(_RESOLUTIONS + f"""
 , vol AS (
@@ -645,6 +662,7 @@ BY_QUERY = {
     "market_detail": MARKET_DETAIL,
     "indexer_stats": INDEXER_STATS,
     "prune_price_history": PRUNE_PRICE_HISTORY,
+    "price_history_upkeep": PRICE_HISTORY_UPKEEP,
     "markets_in_category": MARKETS_IN_CATEGORY,
     "search_indexed_markets": SEARCH_INDEXED_MARKETS,
 }

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from oddsbook.operators import decode
+from oddsbook.plans import history
 from oddsbook.plans import ledger as jobs
 from oddsbook.streaming import jobs as streams
 
@@ -32,7 +33,7 @@ def settled(spark, folder):
 
 def test_candles_hold_every_tick_once_per_interval(spark, folder):
     block = {(r.tx_hash, r.log_index): r.block_number for r in jobs.append_unique_trades(spark, folder).collect()}
-    ticks = sorted(jobs.price_ticks(spark, folder).collect(),
+    ticks = sorted(history.price_ticks(spark, folder).collect(),
                    key=lambda r: (block[r.tx_hash, r.log_index], r.log_index, r.tx_hash))
     expected = defaultdict(list)
     for t in ticks:
