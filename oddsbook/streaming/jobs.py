@@ -6,8 +6,8 @@ and however often it is stopped and restarted:
 * ``ingest_logs``      -- landed logs -> decoded facts and rejects, each log once
 * ``unique_trades``    -- trade arrivals -> first arrival per (tx_hash, log_index)
 * ``positions``        -- trade arrivals -> positions and realized PnL per key
-* ``balances``         -- landed logs -> running token balances (stateful aggregation)
-* ``user_stats``       -- trade arrivals -> running per-trader totals (stateful aggregation)
+* ``balances``         -- landed logs -> running token balances
+* ``user_stats``       -- trade arrivals -> running per-trader totals
 * ``market_metrics``   -- trade arrivals -> metrics of recently traded markets after each batch
 
 The ``(spark, data_dir)`` jobs at the bottom stream the landed tables of a
@@ -24,44 +24,70 @@ from pyspark.sql import functions as F
 
 from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions
-from ..session import prepare
+from ..session import prepare, stage
 from ..sources.tables import Tables, table_path
-from . import runner
+from . import changes, runner
 
 LOG_KEY = ["tx_hash", "log_index"]
+EVENT_KEY = LOG_KEY + ["event_type"]
+FACT_TABLES = {"preparations": "preparation", "resolutions": "resolution", "transfers": "transfer", "fills": "fill"}
 POSITION_KEY = ["trader", "condition_id", "outcome_index"]
 
 
 # ---- landed logs -> decoded facts ---------------------------------------------------------------
 
+def _take_logs(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The batch's logs that count, one per key and event type; stored and returned (cached) with ``replaces``.
+
+    A repeat counts if it would have been picked over the stored log, which it
+    then replaces (see :func:`oddsbook.operators.decode.distinct_typed_logs`).
+    """
+    rank = F.struct("data", "block_number", "address", "topics")
+    new = decode.distinct_typed_logs(batch)
+    stored = changes.stored_matches(spark, out, "logs", EVENT_KEY, new, batch_id)
+    if stored is None:
+        new = new.withColumn("replaces", F.lit(False))
+    else:
+        new = new.join(stored.select(*EVENT_KEY, rank.alias("_stored")), EVENT_KEY, "left")
+        new = (new.where(F.col("_stored").isNull() | (rank < F.col("_stored")))
+               .withColumn("replaces", F.col("_stored").isNotNull()).drop("_stored"))
+    new = new.cache()
+    changes.write_changes(new, out, "logs", batch_id, EVENT_KEY)
+    runner.write_batch(new.where("replaces").select(*EVENT_KEY), out, "replaced", batch_id)
+    return new
+
+
+def current_facts(spark: SparkSession, out: str, table: str, event: str | None = None, before: int | None = None) -> DataFrame:
+    """The rows of a decoded table, without those of logs that a later batch replaced.
+
+    ``event`` is the table's event type; rejects name their own.
+    """
+    rows = runner.read_batches(spark, out, table, before=before)
+    since = runner.read_batches(spark, out, "replaced", before=before).groupBy(*EVENT_KEY).agg(F.max("batch").alias("_since"))
+    tx = "created_at_tx" if table == "preparations" else "tx_hash"
+    r, s = rows.alias("r"), since.alias("s")
+    older = ((F.col(f"r.{tx}") == F.col("s.tx_hash")) & (F.col("r.log_index") == F.col("s.log_index"))
+             & ((F.lit(event) if event else F.col("r.event_type")) == F.col("s.event_type")) & (F.col("r.batch") < F.col("_since")))
+    return r.join(s, older, "left_anti")
+
+
 def ingest_logs(spark: SparkSession, source: str, blocks: DataFrame, token_map: DataFrame | None, out: str,
                 checkpoint: str, files_per_batch: int = 1):
     """Decode a stream of landed logs into fact tables under ``out``, each log once.
 
-    Per batch: repeats inside the batch collapse to one row per key, keys seen
-    in earlier batches are dropped, and the new logs are routed by event type
-    to the four decoders. Rejects carry a reason.
+    Per batch, logs that are new or replace a stored repeat are routed by event
+    type to the four decoders. Rejects carry a reason. :func:`current_facts`
+    reads a table, which then equals the batch decoder's in any batching.
     """
     schema = spark.read.parquet(source).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = decode.distinct_logs(batch)
-        seen = runner.read_batches(spark, out, "seen_logs", None, before=batch_id)
-        if "tx_hash" in seen.columns:
-            fresh = fresh.join(seen.select(*LOG_KEY), LOG_KEY, "left_anti")
-        fresh = fresh.cache()
-        runner.write_batch(fresh.select(*LOG_KEY, decode.event_type().alias("event_type")), out, "seen_logs",
-                           batch_id)
+        fresh = _take_logs(spark, batch, out, batch_id)
         runner.write_batch(decode.decode_condition_preparations(fresh, blocks), out, "preparations", batch_id)
         runner.write_batch(decode.decode_condition_resolutions(fresh, blocks), out, "resolutions", batch_id)
-        tr = decode.transfers_with_rejects(fresh, blocks, token_map)
-        runner.write_batch(tr.where(F.col("reject_reason").isNull()).drop("reject_reason", "chain_token_id"),
-                           out, "transfers", batch_id)
-        fills = decode.fills_with_rejects(fresh, token_map)
-        runner.write_batch(fills.where(F.col("reject_reason").isNull()).select(*decode.FILL_COLUMNS), out, "fills",
-                           batch_id)
-        rejects = decode.rejected_logs(fresh, blocks, token_map)
-        runner.write_batch(rejects, out, "rejects", batch_id)
+        runner.write_batch(decode.decode_transfers(fresh, blocks, token_map), out, "transfers", batch_id)
+        runner.write_batch(decode.decode_order_fills(fresh, token_map), out, "fills", batch_id)
+        runner.write_batch(decode.rejected_logs(fresh, blocks, token_map), out, "rejects", batch_id)
         fresh.unpersist()
 
     stream = runner.file_stream(spark, source, schema, files_per_batch)
@@ -70,24 +96,14 @@ def ingest_logs(spark: SparkSession, source: str, blocks: DataFrame, token_map:
 
 def ingest_report(spark: SparkSession, out: str) -> DataFrame:
     """Per event type: distinct logs, accepted by its decoder, rejected."""
-    seen = spark.read.parquet(os.path.join(out, "seen_logs"))
-    accepted = None
-    for table, etype in (("preparations", "preparation"), ("resolutions", "resolution"),
-                         ("transfers", "transfer"), ("fills", "fill")):
-        df = spark.read.parquet(os.path.join(out, table))
-        key = df.select(F.col("created_at_tx").alias("tx_hash"), "log_index") if table == "preparations" \
-            else df.select(*LOG_KEY)
-        key = key.withColumn("event_type", F.lit(etype))
-        accepted = key if accepted is None else accepted.unionByName(key)
-    per_type = seen.groupBy("event_type").agg(F.count("*").alias("logs"))
-    acc = accepted.groupBy("event_type").agg(F.count("*").alias("accepted"))
-    types = spark.createDataFrame([(t,) for t in ("preparation", "resolution", "transfer", "fill", "unknown")],
-                                  "event_type string")
-    j = types.join(per_type, "event_type", "left").join(acc, "event_type", "left")
-    logs = F.coalesce(F.col("logs"), F.lit(0)).cast("long")
-    accepted_n = F.coalesce(F.col("accepted"), F.lit(0)).cast("long")
-    return j.select("event_type", logs.alias("logs"), accepted_n.alias("accepted"),
-                    (logs - accepted_n).alias("rejected"))
+    logs = changes.current_rows(spark, out, "logs", EVENT_KEY).select(F.col("event_type"), F.lit(1).alias("log"), F.lit(0).alias("ok"))
+    for table, event in FACT_TABLES.items():
+        logs = logs.unionByName(current_facts(spark, out, table, event).select(
+            F.lit(event).alias("event_type"), F.lit(0).alias("log"), F.lit(1).alias("ok")))
+    types = spark.createDataFrame([(t,) for t in (*FACT_TABLES.values(), "unknown")], "event_type string")
+    sums = logs.groupBy("event_type").agg(F.sum("log").alias("logs"), F.sum("ok").alias("accepted"))
+    j = types.join(sums, "event_type", "left").na.fill(0)
+    return j.select("event_type", "logs", "accepted", (F.col("logs") - F.col("accepted")).alias("rejected"))
 
 
 # ---- trade arrivals -> unique trades, positions, metrics ----------------------------------------
@@ -95,11 +111,12 @@ def ingest_report(spark: SparkSession, out: str) -> DataFrame:
 def _append_new_trades(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Write this batch's first arrivals not stored by an earlier batch; return them (cached)."""
     first = ledger.append_unique_trades(batch)
-    stored = runner.read_batches(spark, out, "trades", None, before=batch_id)
-    if "tx_hash" in stored.columns:
+    stored = changes.stored_matches(spark, out, "trade_keys", LOG_KEY, first, batch_id)
+    if stored is not None:
         first = first.join(stored.select(*LOG_KEY), LOG_KEY, "left_anti")
     first = first.cache()
     runner.write_batch(first, out, "trades", batch_id)
+    changes.write_changes(first.select(*LOG_KEY), out, "trade_keys", batch_id, LOG_KEY)
     return first
 
 
@@ -134,35 +151,36 @@ def positions_stream(spark: SparkSession, source: str, tokens: DataFrame, out: s
     stored facts in chain order. Untouched keys keep their rows.
     """
     schema = spark.read.parquet(source).schema
-    order = F.struct("block_number", "log_index", "tx_hash")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = _append_new_trades(spark, batch, out, batch_id)
-        facts_new = ledger.trades_with_outcome(new, tokens)
-        prior = runner.read_batches(spark, out, "position_state", None, before=batch_id)
-        if "trader" not in prior.columns:
-            runner.write_batch(positions.position_state(facts_new), out, "position_state", batch_id)
-            new.unpersist()
-            return
-        state = runner.latest_by_key(prior, POSITION_KEY)
-        first_new = facts_new.groupBy(*POSITION_KEY).agg(F.min(order).alias("_first"))
-        late = (first_new.join(state.select(*POSITION_KEY, "last_position"), POSITION_KEY)
-                .where(F.col("_first") < F.col("last_position")).select(*POSITION_KEY))
-        in_order = facts_new.join(late, POSITION_KEY, "left_anti")
-        touched = state.join(in_order.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi")
-        advanced = positions.position_state(in_order, state=touched)
-        stored = runner.read_batches(spark, out, "trades", None).where(F.col("batch") <= batch_id).drop("batch")
-        redone = positions.position_state(
-            ledger.trades_with_outcome(stored, tokens).join(late, POSITION_KEY, "left_semi"))
-        runner.write_batch(advanced.unionByName(redone), out, "position_state", batch_id)
+        stored = runner.read_batches(spark, out, "trades", before=batch_id + 1).drop("batch")
+        advance_positions(spark, out, batch_id, ledger.trades_with_outcome(new, tokens), ledger.trades_with_outcome(stored, tokens))
         new.unpersist()
 
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
+def advance_positions(spark: SparkSession, out: str, batch_id: int, new: DataFrame, facts: DataFrame) -> None:
+    """Bring the positions under ``out`` up to date with a batch's ``new`` facts; ``facts`` are all so far, the new ones included."""
+    order = F.struct("block_number", "log_index", "tx_hash")
+    state = changes.stored_matches(spark, out, "position_state", POSITION_KEY, new, batch_id)
+    if state is None:
+        changes.write_changes(positions.position_state(new), out, "position_state", batch_id, POSITION_KEY)
+        return
+    state = stage(spark, state.drop("batch"), "touched-positions")
+    first_new = new.groupBy(*POSITION_KEY).agg(F.min(order).alias("_first"))
+    late = stage(spark, first_new.join(state.select(*POSITION_KEY, "last_position"), POSITION_KEY)
+                 .where(F.col("_first") < F.col("last_position")).select(*POSITION_KEY), "late-positions")
+    advanced = positions.position_state(new.join(late, POSITION_KEY, "left_anti"),
+                                        state=state.join(late, POSITION_KEY, "left_anti"))
+    if not late.isEmpty():
+        advanced = advanced.unionByName(positions.position_state(facts.join(late, POSITION_KEY, "left_semi")))
+    changes.write_changes(advanced, out, "position_state", batch_id, POSITION_KEY)
+
+
 def current_positions(spark: SparkSession, out: str) -> DataFrame:
-    versions = spark.read.parquet(os.path.join(out, "position_state"))
-    return positions.positions_from_state(runner.latest_by_key(versions, POSITION_KEY))
+    return positions.positions_from_state(changes.current_rows(spark, out, "position_state", POSITION_KEY))
 
 
 def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame, tokens: DataFrame,
@@ -192,45 +210,88 @@ def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame,
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
-# ---- stateful aggregations ----------------------------------------------------------------------
+# ---- running totals -----------------------------------------------------------------------------
+
+BALANCE_KEY = ["user", "token_id"]
+
+
+def _balance_sums(legs: DataFrame) -> DataFrame:
+    return legs.groupBy(*BALANCE_KEY).agg(F.sum("delta").cast("decimal(24,6)").alias("balance"),
+                                          F.max(F.struct("block_number", "log_index", "tx_hash")).alias("last"))
+
+
+def advance_balances(spark: SparkSession, out: str, batch_id: int, new: DataFrame, redo: DataFrame | None = None,
+                     legs: DataFrame | None = None) -> None:
+    """Add a batch's ``new`` balance changes to the balances under ``out``.
+
+    Balances named in ``redo`` are summed anew from ``legs``, all changes that
+    count now; without any left they become null.
+    """
+    sums = _balance_sums(new if redo is None else new.join(redo, BALANCE_KEY, "left_anti"))
+    stored = changes.stored_matches(spark, out, "balances", BALANCE_KEY, sums, batch_id)
+    if stored is not None:
+        both = sums.unionByName(stored.drop("batch").where("balance is not null"))
+        sums = both.groupBy(*BALANCE_KEY).agg(F.sum("balance").cast("decimal(24,6)").alias("balance"), F.max("last").alias("last"))
+    if redo is not None:
+        sums = sums.unionByName(redo.join(_balance_sums(legs.join(redo, BALANCE_KEY, "left_semi")), BALANCE_KEY, "left"))
+    changes.write_changes(sums, out, "balances", batch_id, BALANCE_KEY)
+
+
+def current_balances(spark: SparkSession, out: str) -> DataFrame:
+    return changes.current_rows(spark, out, "balances", BALANCE_KEY).where("balance is not null").select(
+        *BALANCE_KEY, "balance", F.col("last.block_number").alias("last_block"))
+
 
 def balances_stream(spark: SparkSession, source: str, blocks: DataFrame, token_map: DataFrame | None,
-                    out_path: str, checkpoint: str, files_per_batch: int = 1):
-    """Token balances as a streaming aggregation over transfer legs, each log counted once.
+                    out: str, checkpoint: str, files_per_batch: int = 1):
+    """Token balances as running totals over transfer logs, each counted once.
 
-    Repeated logs are removed by streaming de-duplication on (tx_hash, log_index)
-    (its keys live in the checkpointed state store); the balance per
-    (user, token) is a running sum kept in state.
+    New transfers are added to the stored balances they touch. Where a repeat
+    replaces a stored log, the balances of both are summed anew.
     """
     schema = spark.read.parquet(source).schema
-    logs = runner.file_stream(spark, source, schema, files_per_batch).dropDuplicates(LOG_KEY)
-    transfers = decode.decode_transfers(logs, blocks, token_map)
-    legs = decode.transfer_deltas(transfers)
-    agg = legs.groupBy("user", "token_id").agg(
-        F.sum("delta").cast("decimal(24,6)").alias("balance"),
-        F.max_by(F.col("block_number"), F.struct("block_number", "log_index", "tx_hash")).alias("last_block"))
-    return runner.run_aggregate(agg, out_path, checkpoint)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = _take_logs(spark, decode.of_type(batch, decode.TRANSFER_TOPIC), out, batch_id)
+        transfers = decode.decode_transfers(fresh, blocks, token_map)
+        runner.write_batch(transfers, out, "transfers", batch_id)
+        new = decode.transfer_deltas(transfers)
+        replaced = fresh.where("replaces").select(*LOG_KEY)
+        if replaced.isEmpty():
+            advance_balances(spark, out, batch_id, new)
+        else:
+            was = decode.transfer_deltas(runner.read_batches(spark, out, "transfers", before=batch_id).join(replaced, LOG_KEY, "left_semi"))
+            redo = was.unionByName(new.join(replaced, LOG_KEY, "left_semi")).select(*BALANCE_KEY).distinct()
+            legs = decode.transfer_deltas(current_facts(spark, out, "transfers", "transfer", before=batch_id + 1))
+            advance_balances(spark, out, batch_id, new, stage(spark, redo, "changed-balances"), legs)
+        fresh.unpersist()
 
-def user_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
-    """Per-trader volume, count and first and last trade time as running totals over first arrivals.
+    return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
-    A batch adds its new trades to the stored totals of their traders and writes
-    only those traders' rows.
-    """
+
+def advance_user_stats(spark: SparkSession, out: str, batch_id: int, new: DataFrame) -> None:
+    """Add a batch's ``new`` trades to the totals of their traders under ``out``."""
+    totals = positions.user_stats(new)
+    stored = changes.stored_matches(spark, out, "user_stats", ["trader"], totals, batch_id)
+    if stored is not None:
+        totals = totals.unionByName(stored.drop("batch")).groupBy("trader").agg(
+            F.sum("total_volume").cast("decimal(24,6)").alias("total_volume"),
+            F.sum("total_trades").alias("total_trades"), F.min("first_trade_at").alias("first_trade_at"),
+            F.max("last_trade_at").alias("last_trade_at"))
+    changes.write_changes(totals, out, "user_stats", batch_id, ["trader"])
+
+
+def current_user_stats(spark: SparkSession, out: str) -> DataFrame:
+    return changes.current_rows(spark, out, "user_stats", ["trader"]).drop("batch")
+
+
+def user_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
+    """Per-trader volume, count and first and last trade time as running totals over first arrivals."""
     schema = spark.read.parquet(source).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = _append_new_trades(spark, batch, out, batch_id)
-        totals = positions.user_stats(new)
-        stored = runner.read_batches(spark, out, "user_stats", totals.schema, before=batch_id)
-        if "batch" in stored.columns:
-            earlier = runner.latest_by_key(stored, ["trader"]).join(totals.select("trader"), "trader", "left_semi")
-            totals = totals.unionByName(earlier).groupBy("trader").agg(
-                F.sum("total_volume").cast("decimal(24,6)").alias("total_volume"),
-                F.sum("total_trades").alias("total_trades"), F.min("first_trade_at").alias("first_trade_at"),
-                F.max("last_trade_at").alias("last_trade_at"))
-        runner.write_batch(totals, out, "user_stats", batch_id)
+        advance_user_stats(spark, out, batch_id, new)
         new.unpersist()
 
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
@@ -258,7 +319,7 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ck = _setup(spark, "rejects")
     t = Tables(spark, data_dir)
     ingest_logs(spark, table_path(data_dir, "raw_logs"), ledger.upsert_blocks(t.chain_blocks), t.token_map, root, ck)
-    return runner.read_batches(spark, root, "rejects").select("tx_hash", "log_index", "event_type", "block_number", "reason")
+    return current_facts(spark, root, "rejects").select("tx_hash", "log_index", "event_type", "block_number", "reason")
 
 
 def stream_unique_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,18 +345,15 @@ def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed logs into running token balances."""
     root, ck = _setup(spark, "balances")
     t = Tables(spark, data_dir)
-    out = os.path.join(root, "balances")
-    balances_stream(spark, table_path(data_dir, "raw_logs"), ledger.upsert_blocks(t.chain_blocks), t.token_map,
-                    out, ck)
-    return runner.current_aggregate(spark, out, ["user", "token_id"]).select("user", "token_id", "balance",
-                                                                             "last_block")
+    balances_stream(spark, table_path(data_dir, "raw_logs"), ledger.upsert_blocks(t.chain_blocks), t.token_map, root, ck)
+    return current_balances(spark, root)
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade arrivals into running per-trader totals."""
     root, ck = _setup(spark, "user-stats")
     user_stats_stream(spark, table_path(data_dir, "trades"), root, ck)
-    return runner.latest_by_key(runner.read_batches(spark, root, "user_stats"), ["trader"]).select(
+    return current_user_stats(spark, root).select(
         "trader", "total_volume", "total_trades", "first_trade_at", "last_trade_at")
 
 
