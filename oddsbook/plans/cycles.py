@@ -20,12 +20,15 @@ from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions
 from ..session import checkpoint_dir, stage
 from ..sources.catalog import market_documents
+from ..sources import stored
+from ..streaming import changes, totals
 from ..streaming.runner import batch_path, latest_by_key, read_batches, write_batch
 from . import history
 from .ledger import Ledger
 
 START_BLOCK = 50_000_000
 LOG_KEY = ["tx_hash", "log_index"]
+EVENT_KEY = LOG_KEY + ["event_type"]
 
 
 def cycle_ranges(cursors: DataFrame, blocks: DataFrame, batch: int = 100, start_block: int = START_BLOCK):
@@ -76,34 +79,34 @@ def saved_cursors(spark: SparkSession, state_dir: str, landed: DataFrame) -> tup
     return saved.where(F.col("batch") == last).select("name", "address", "last_processed_block"), last + 1
 
 
-def _known(spark: SparkSession, state_dir: str, table: str, number: int, like: DataFrame) -> DataFrame:
-    """A table's rows from the cycles before this one."""
-    earlier = read_batches(spark, state_dir, table, like.schema, before=number) if number else like.where("false")
-    return earlier.select(*like.columns)
+def born_markets(lg: Ledger, state_dir: str, number: int) -> DataFrame:
+    """The markets that are known only from preparation logs of the cycles up to ``number``."""
+    prepared = read_batches(lg.spark, state_dir, "preparations", before=number + 1)
+    return ledger.markets_from_preparations(prepared.join(lg.stored_markets, "condition_id", "left_anti"))
 
 
 def run_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame | None:
     """Perform the next cycle: write all its tables under ``state_dir``, then the cursors.
 
     Returns the cycle's report per contract, or None when every cursor is at the
-    head. Balances, positions and trader totals are rewritten for the keys that
-    the cycle touched; readers take each key's latest row.
+    head. Markets first seen in a preparation log are stored with their tokens.
+    Balances, positions and trader totals continue from the stored ones for the
+    keys that the cycle touched; readers take each key's latest row.
     """
     spark, t = lg.spark, lg.t
     cursors, number = saved_cursors(spark, state_dir, t.log_cursors)
     ranges = stage(spark, cycle_ranges(cursors, lg.blocks, batch), "cycle-ranges")
     if ranges.where("end_block is not null").isEmpty():
         return None
-    logs = decode.distinct_logs(logs_in_ranges(t.raw_logs, ranges).drop("name"))
-    logs = stage(spark, logs.join(_known(spark, state_dir, "seen_logs", number, logs.select(*LOG_KEY)), LOG_KEY,
-                                  "left_anti"), "cycle-logs")
-    trades = decode.chain_trades_with_rejects(decode.decode_order_fills(logs, t.token_map), lg.blocks)
+    logs = decode.distinct_typed_logs(logs_in_ranges(t.raw_logs, ranges).drop("name"))
+    seen = changes.stored_matches(spark, state_dir, "seen_logs", EVENT_KEY, logs, number)
+    logs = stage(spark, logs if seen is None else logs.join(seen.select(*EVENT_KEY), EVENT_KEY, "left_anti"), "cycle-logs")
+    changes.write_changes(logs.select(*EVENT_KEY), state_dir, "seen_logs", number, EVENT_KEY)
+    trades = stage(spark, decode.chain_trades_with_rejects(decode.decode_order_fills(logs, t.token_map), lg.blocks), "cycle-trades")
     no_block = trades.where(F.col("reject_reason").isNotNull()).select(
         *LOG_KEY, F.lit("fill").alias("event_type"), "block_number", F.col("reject_reason").alias("reason"))
     prepared = decode.decode_condition_preparations(logs, lg.blocks)
-    touched = lg.stored_markets.join(prepared.select("condition_id").distinct(), "condition_id", "left_semi")
     tables = {
-        "seen_logs": logs.select(*LOG_KEY, "block_number"),
         "preparations": prepared,
         "resolutions": decode.decode_condition_resolutions(logs, lg.blocks),
         "transfers": decode.decode_transfers(logs, lg.blocks, t.token_map),
@@ -111,36 +114,32 @@ def run_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame | None:
         "event_logs": decode.event_log_audit(logs, t.token_map),
         "rejects": decode.rejected_logs(logs, lg.blocks, t.token_map).unionByName(no_block),
         "blocks": lg.blocks.join(logs.select(F.col("block_number").alias("number")).distinct(), "number", "left_semi"),
-        "conditions": touched,
-        "tokens": ledger.expand_position_tokens(touched),
     }
     for name, table in tables.items():
         write_batch(table, state_dir, name, number)
-    written = {name: read_batches(spark, state_dir, name, tables[name].schema, before=number + 1)
-               for name in ("transfers", "trades")}
-    _write_totals(lg, state_dir, number, written["transfers"], written["trades"])
+    written = {name: spark.read.parquet(batch_path(state_dir, name, number)) for name in tables}
+    born = stage(spark, born_markets(lg, state_dir, number), "born-markets")
+    touched = lg.stored_markets.unionByName(born).join(
+        written["preparations"].select("condition_id").distinct(), "condition_id", "left_semi")
+    write_batch(touched, state_dir, "conditions", number)
+    write_batch(ledger.expand_position_tokens(touched), state_dir, "tokens", number)
+    _write_totals(lg, state_dir, number, written["transfers"], written["trades"], born)
     report = cycle_report(t.raw_logs, cursors, lg.blocks, t.token_map, batch)
     write_batch(report, state_dir, "reports", number)
     next_cursors = cursors.join(ranges.select("name", "next_cursor"), "name").select(
         "name", "address", F.col("next_cursor").cast("long").alias("last_processed_block"))
     write_batch(next_cursors, state_dir, "cursors", number)
-    return spark.read.parquet(os.path.join(state_dir, "reports", f"batch={number}"))
+    return spark.read.parquet(batch_path(state_dir, "reports", number))
 
 
-def _write_totals(lg: Ledger, state_dir: str, number: int, transfers: DataFrame, trades: DataFrame) -> None:
-    """Balances, positions and trader totals of every holder and trader that this cycle's facts name."""
-    new = F.col("batch") == number
-    deltas = decode.transfer_deltas(transfers)
-    holders = decode.transfer_deltas(transfers.where(new)).select("user", "token_id").distinct()
-    write_batch(decode.token_balances(deltas.join(holders, ["user", "token_id"], "left_semi")), state_dir, "balances", number)
-    traders = trades.where(new).select("trader").distinct()
-    theirs = trades.join(traders, "trader", "left_semi")
-    write_batch(positions.user_stats(theirs), state_dir, "user_stats", number)
-    facts = stage(lg.spark, ledger.trades_with_outcome(theirs, lg.tokens), "cycle-facts")
-    state = positions.position_state(facts)
-    latest = state.select(*positions.POSITION_KEY, F.col("last_position.block_number").alias("last_block"))
-    write_batch(positions.positions_from_state(state).join(latest, list(positions.POSITION_KEY)), state_dir, "positions",
-                number)
+def _write_totals(lg: Ledger, state_dir: str, number: int, transfers: DataFrame, trades: DataFrame, born: DataFrame) -> None:
+    """Advance the balances, positions and trader totals that the cycle's new facts name."""
+    totals.advance_balances(lg.spark, state_dir, number, decode.transfer_deltas(transfers))
+    totals.advance_user_stats(lg.spark, state_dir, number, trades)
+    tokens = lg.tokens.unionByName(ledger.expand_position_tokens(born))
+    so_far = read_batches(lg.spark, state_dir, "trades", before=number + 1).drop("batch")
+    totals.advance_positions(lg.spark, state_dir, number, stage(lg.spark, ledger.trades_with_outcome(trades, tokens), "cycle-facts"),
+                             ledger.trades_with_outcome(so_far, tokens))
 
 
 def new_state_dir(spark: SparkSession) -> str:
@@ -148,37 +147,71 @@ def new_state_dir(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "cycles", uuid.uuid4().hex[:16])
 
 
+def refresh_metrics(lg: Ledger, state_dir: str, number: int, markets: DataFrame, choose) -> DataFrame:
+    """Recompute and write the metrics of the markets that ``choose(facts, trades, tokens)`` returns.
+
+    The trades and transfers of the cycles are added to those landed or indexed before them.
+    """
+    spark = lg.spark
+
+    def with_written(table: DataFrame, name: str) -> DataFrame:
+        written = read_batches(spark, state_dir, name, table.schema).select(*table.columns)
+        return table.unionByName(written.join(table.select(*LOG_KEY), LOG_KEY, "left_anti"))
+
+    tokens = stage(spark, ledger.expand_position_tokens(markets), "cycle-tokens")
+    trades = stage(spark, with_written(lg.unique_trades.select(*decode.TRADE_OUTPUT), "trades"), "cycle-trades")
+    facts = stage(spark, ledger.trades_with_outcome(trades, tokens, lg.as_of), "cycle-facts")
+    transfers = with_written(decode.decode_transfers(_indexed_before(lg), lg.blocks, lg.t.token_map), "transfers")
+    balances = stage(spark, decode.token_balances(decode.transfer_deltas(transfers)), "cycle-balances")
+    ids = stage(spark, choose(facts, trades, tokens), "refreshed-markets")
+    write_batch(metrics.market_metrics(markets, facts, trades, balances, tokens, lg.t.market_liquidity, lg.as_of, ids),
+                state_dir, "metrics", number)
+    return spark.read.parquet(batch_path(state_dir, "metrics", number))
+
+
+def cycle_markets(lg: Ledger, state_dir: str, number: int) -> DataFrame:
+    """All markets after the cycles up to ``number``: landed ones, those first seen in logs, and their resolutions."""
+    resolutions = decode.decode_condition_resolutions(_indexed_before(lg), lg.blocks)
+    written = read_batches(lg.spark, state_dir, "resolutions", resolutions.schema).select(*resolutions.columns)
+    markets = lg.stored_markets
+    if number >= 0:
+        markets = markets.unionByName(born_markets(lg, state_dir, number))
+    return stage(lg.spark, ledger.resolve_conditions(markets, resolutions.unionByName(written)), "cycle-markets")
+
+
 def index_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indexing cycle over the landed tables: per contract, range, logs read, accepted, rejected, next cursor.
 
-    The metrics of markets traded in the last hour are refreshed after it.
+    The metrics of markets traded in the last hour are refreshed after it, with the cycle's own trades.
     """
     lg, state_dir = Ledger(spark, data_dir), new_state_dir(spark)
     report = run_cycle(lg, state_dir)
-    ids = listings.recently_traded_markets(lg.facts, lg.as_of)
-    fresh = metrics.market_metrics(lg.markets, lg.facts, lg.unique_trades, lg.balances, lg.tokens,
-                                   lg.t.market_liquidity, lg.as_of, ids)
-    write_batch(fresh, state_dir, "metrics", 0)
+    number = -1 if report is None else 0
+    refresh_metrics(lg, state_dir, 0, cycle_markets(lg, state_dir, number),
+                    lambda facts, trades, tokens: listings.recently_traded_markets(facts, lg.as_of))
     return report if report is not None else cycle_report(lg.t.raw_logs, lg.t.log_cursors, lg.blocks, lg.t.token_map)
 
 
 def cycle_tables(spark: SparkSession, state_dir: str) -> DataFrame:
     """What the cycles of a state folder have written, as (table_name, entry, block_number, amount)."""
-    def rows(name: str, entry, block, amount=None, keys=None) -> DataFrame:
-        table = read_batches(spark, state_dir, name)
-        table = latest_by_key(table, keys) if keys else table
+    def rows(name: str, entry, block, amount=None, table=None) -> DataFrame:
+        table = read_batches(spark, state_dir, name) if table is None else table
         amount = F.lit(None) if amount is None else F.col(amount)
         return table.select(F.lit(name).alias("table_name"), entry.alias("entry"), F.col(block).cast("long").alias("block_number"),
                             amount.cast(metrics.AMOUNT).alias("amount"))
 
     log = F.concat_ws(":", "tx_hash", "log_index")
+    state = changes.current_rows(spark, state_dir, "position_state", totals.POSITION_KEY)
+    held = positions.positions_from_state(state)
+    state = state.select(*totals.POSITION_KEY, F.col("last_position.block_number").alias("last_block"))
     parts = [rows("preparations", F.concat_ws(":", "created_at_tx", "log_index"), "created_at_block"),
              rows("resolutions", log, "block_number"), rows("transfers", log, "block_number", "value"),
              rows("trades", log, "block_number", "collateral_amount"), rows("rejects", log, "block_number"),
-             rows("balances", F.concat_ws(":", "user", "token_id"), "last_block", "balance", ["user", "token_id"]),
+             rows("balances", F.concat_ws(":", "user", "token_id"), "last_block", "balance", totals.current_balances(spark, state_dir)),
              rows("positions", F.concat(F.col("trader"), F.lit(":"), F.col("condition_id"), F.lit("_"), F.col("outcome_index")),
-                  "last_block", "realized_pnl", list(positions.POSITION_KEY)),
-             rows("cursors", F.col("name"), "last_processed_block", None, ["name"])]
+                  "last_block", "realized_pnl", held.join(state, totals.POSITION_KEY)),
+             rows("cursors", F.col("name"), "last_processed_block", None,
+                  latest_by_key(read_batches(spark, state_dir, "cursors"), ["name"]))]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -206,36 +239,29 @@ def _indexed_before(lg: Ledger) -> DataFrame:
 
 
 def run_hybrid_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame:
-    """Perform the next cycle, then enrich all markets from the catalog and refresh metrics with what the cycles wrote.
+    """Perform the next cycle, then enrich the stored markets from the catalog and refresh metrics with what the cycles wrote.
 
-    Trades and transfers of the cycles are added to those landed or indexed
-    before them. Markets and metrics are written beside the cycle's tables, also
-    when every cursor was at the head already. Returns the refreshed metrics of
-    the markets traded in 24 hours, with question and category.
+    The markets table under ``state_dir`` gets a new version, also when every
+    cursor was at the head already; later cycles keep its metadata where the
+    catalog has none. Returns the refreshed metrics of the markets traded in 24
+    hours, with question and category.
     """
-    spark = lg.spark
+    spark, table = lg.spark, os.path.join(state_dir, "markets")
     run_cycle(lg, state_dir, batch)
-    number = max(saved_cursors(spark, state_dir, lg.t.log_cursors)[1] - 1, 0)
-    earlier = _indexed_before(lg)
-
-    def with_written(table: DataFrame, name: str) -> DataFrame:
-        written = read_batches(spark, state_dir, name, table.schema).select(*table.columns)
-        return table.unionByName(written.join(table.select(*LOG_KEY), LOG_KEY, "left_anti"))
-
-    trades = stage(spark, with_written(lg.unique_trades.select(*decode.TRADE_OUTPUT), "trades"), "cycle-trades")
-    transfers = with_written(decode.decode_transfers(earlier, lg.blocks, lg.t.token_map), "transfers")
-    resolutions = with_written(decode.decode_condition_resolutions(earlier, lg.blocks), "resolutions")
-    markets = ledger.resolve_conditions(lg.stored_markets, resolutions)
-    write_batch(ledger.enrich_conditions(markets, market_documents(lg.t.catalog_market_pages)), state_dir, "markets", number)
-    enriched = spark.read.parquet(batch_path(state_dir, "markets", number))
-    ids = (listings.recently_traded_with_fallback(trades, lg.tokens, lg.stored_markets, lg.as_of)
-           .where(F.col("known")).select(F.col("market_id").alias("condition_id")))
-    balances = decode.token_balances(decode.transfer_deltas(transfers))
-    fresh = metrics.market_metrics(enriched, ledger.trades_with_outcome(trades, lg.tokens, lg.as_of), trades, balances,
-                                   lg.tokens, lg.t.market_liquidity, lg.as_of, ids)
-    write_batch(fresh, state_dir, "metrics", number)
-    return spark.read.parquet(batch_path(state_dir, "metrics", number)).join(
-        enriched.select("condition_id", "question", "category"), "condition_id", "left")
+    last = saved_cursors(spark, state_dir, lg.t.log_cursors)[1] - 1
+    markets = cycle_markets(lg, state_dir, last)
+    if (before := stored.read_version(spark, table)) is not None:
+        kept = before.select("condition_id", *[F.col(c).alias(f"_{c}") for c in ledger.METADATA_COLUMNS])
+        markets = markets.join(kept, "condition_id", "left").select(*[
+            F.coalesce(f"_{c}", c).alias(c) if c in ledger.METADATA_COLUMNS else F.col(c) for c in markets.columns])
+    enriched = stored.write_version(ledger.enrich_conditions(markets, market_documents(lg.t.catalog_market_pages)), table)
+
+    def traded_in_a_day(facts: DataFrame, trades: DataFrame, tokens: DataFrame) -> DataFrame:
+        found = listings.recently_traded_with_fallback(trades, tokens, enriched, lg.as_of)
+        return found.where("known").select(F.col("market_id").alias("condition_id"))
+
+    fresh = refresh_metrics(lg, state_dir, max(last, 0), enriched, traded_in_a_day)
+    return fresh.join(enriched.select("condition_id", "question", "category"), "condition_id", "left")
 
 
 def hybrid_index_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,12 @@ from ..operators import decode, ledger, listings, metrics, positions
 from ..session import prepare, stage
 from ..sources.tables import Tables, table_path
 from . import changes, runner
+from .totals import (BALANCE_KEY, advance_balances, advance_positions, advance_user_stats, current_balances,
+                     current_positions, current_user_stats)
 
 LOG_KEY = ["tx_hash", "log_index"]
 EVENT_KEY = LOG_KEY + ["event_type"]
 FACT_TABLES = {"preparations": "preparation", "resolutions": "resolution", "transfers": "transfer", "fills": "fill"}
-POSITION_KEY = ["trader", "condition_id", "outcome_index"]
 
 
 # ---- landed logs -> decoded facts ---------------------------------------------------------------
@@ -161,28 +162,6 @@ def positions_stream(spark: SparkSession, source: str, tokens: DataFrame, out: s
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
-def advance_positions(spark: SparkSession, out: str, batch_id: int, new: DataFrame, facts: DataFrame) -> None:
-    """Bring the positions under ``out`` up to date with a batch's ``new`` facts; ``facts`` are all so far, the new ones included."""
-    order = F.struct("block_number", "log_index", "tx_hash")
-    state = changes.stored_matches(spark, out, "position_state", POSITION_KEY, new, batch_id)
-    if state is None:
-        changes.write_changes(positions.position_state(new), out, "position_state", batch_id, POSITION_KEY)
-        return
-    state = stage(spark, state.drop("batch"), "touched-positions")
-    first_new = new.groupBy(*POSITION_KEY).agg(F.min(order).alias("_first"))
-    late = stage(spark, first_new.join(state.select(*POSITION_KEY, "last_position"), POSITION_KEY)
-                 .where(F.col("_first") < F.col("last_position")).select(*POSITION_KEY), "late-positions")
-    advanced = positions.position_state(new.join(late, POSITION_KEY, "left_anti"),
-                                        state=state.join(late, POSITION_KEY, "left_anti"))
-    if not late.isEmpty():
-        advanced = advanced.unionByName(positions.position_state(facts.join(late, POSITION_KEY, "left_semi")))
-    changes.write_changes(advanced, out, "position_state", batch_id, POSITION_KEY)
-
-
-def current_positions(spark: SparkSession, out: str) -> DataFrame:
-    return positions.positions_from_state(changes.current_rows(spark, out, "position_state", POSITION_KEY))
-
-
 def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame, tokens: DataFrame,
                           balances: DataFrame, liquidity: DataFrame | None, as_of, out: str, checkpoint: str,
                           files_per_batch: int = 1):
@@ -212,36 +191,6 @@ def market_metrics_stream(spark: SparkSession, source: str, markets: DataFrame,
 
 # ---- running totals -----------------------------------------------------------------------------
 
-BALANCE_KEY = ["user", "token_id"]
-
-
-def _balance_sums(legs: DataFrame) -> DataFrame:
-    return legs.groupBy(*BALANCE_KEY).agg(F.sum("delta").cast("decimal(24,6)").alias("balance"),
-                                          F.max(F.struct("block_number", "log_index", "tx_hash")).alias("last"))
-
-
-def advance_balances(spark: SparkSession, out: str, batch_id: int, new: DataFrame, redo: DataFrame | None = None,
-                     legs: DataFrame | None = None) -> None:
-    """Add a batch's ``new`` balance changes to the balances under ``out``.
-
-    Balances named in ``redo`` are summed anew from ``legs``, all changes that
-    count now; without any left they become null.
-    """
-    sums = _balance_sums(new if redo is None else new.join(redo, BALANCE_KEY, "left_anti"))
-    stored = changes.stored_matches(spark, out, "balances", BALANCE_KEY, sums, batch_id)
-    if stored is not None:
-        both = sums.unionByName(stored.drop("batch").where("balance is not null"))
-        sums = both.groupBy(*BALANCE_KEY).agg(F.sum("balance").cast("decimal(24,6)").alias("balance"), F.max("last").alias("last"))
-    if redo is not None:
-        sums = sums.unionByName(redo.join(_balance_sums(legs.join(redo, BALANCE_KEY, "left_semi")), BALANCE_KEY, "left"))
-    changes.write_changes(sums, out, "balances", batch_id, BALANCE_KEY)
-
-
-def current_balances(spark: SparkSession, out: str) -> DataFrame:
-    return changes.current_rows(spark, out, "balances", BALANCE_KEY).where("balance is not null").select(
-        *BALANCE_KEY, "balance", F.col("last.block_number").alias("last_block"))
-
-
 def balances_stream(spark: SparkSession, source: str, blocks: DataFrame, token_map: DataFrame | None,
                     out: str, checkpoint: str, files_per_batch: int = 1):
     """Token balances as running totals over transfer logs, each counted once.
@@ -269,22 +218,6 @@ def balances_stream(spark: SparkSession, source: str, blocks: DataFrame, token_m
     return runner.run_available(runner.file_stream(spark, source, schema, files_per_batch), process, checkpoint)
 
 
-def advance_user_stats(spark: SparkSession, out: str, batch_id: int, new: DataFrame) -> None:
-    """Add a batch's ``new`` trades to the totals of their traders under ``out``."""
-    totals = positions.user_stats(new)
-    stored = changes.stored_matches(spark, out, "user_stats", ["trader"], totals, batch_id)
-    if stored is not None:
-        totals = totals.unionByName(stored.drop("batch")).groupBy("trader").agg(
-            F.sum("total_volume").cast("decimal(24,6)").alias("total_volume"),
-            F.sum("total_trades").alias("total_trades"), F.min("first_trade_at").alias("first_trade_at"),
-            F.max("last_trade_at").alias("last_trade_at"))
-    changes.write_changes(totals, out, "user_stats", batch_id, ["trader"])
-
-
-def current_user_stats(spark: SparkSession, out: str) -> DataFrame:
-    return changes.current_rows(spark, out, "user_stats", ["trader"]).drop("batch")
-
-
 def user_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1):
     """Per-trader volume, count and first and last trade time as running totals over first arrivals."""
     schema = spark.read.parquet(source).schema

@@ -1,7 +1,7 @@
 """Indexing cycles continue where the last one ended and lose or double nothing when one fails."""
 
 import pytest
-
+from builders import CONDITION_SCHEMA, TRADE_SCHEMA, condition, hours_before
 from oddsbook.operators import decode, positions
 from oddsbook.plans import cycles
 from oddsbook.plans import ledger as jobs
@@ -71,3 +71,34 @@ def test_a_hybrid_cycle_indexes_new_logs_and_counts_their_trades(spark, sf001, t
     landed = lg.facts.where(day).count()
     assert new > 0 and found.agg({"trade_count_24h": "sum"}).first()[0] == landed + new
     assert found.where("question is not null").count() > 0
+
+
+def test_a_market_known_only_from_its_log_is_stored_and_traded(spark, tmp_path):
+    """A preparation, a token's first trade and a later one, all made up for this test."""
+    word = "{:064x}".format
+    market, data, state = "0x" + word(77), str(tmp_path / "data"), str(tmp_path / "state")
+
+    def log(block, topics, *words):
+        return ("0xc", ["0x" + t.removeprefix("0x") for t in topics], "0x" + "".join(map(word, words)), block, f"0x{block}", 0)
+
+    fill = [decode.FILL_TOPIC, word(1), word(2)]
+    tables = {
+        "raw_logs": ([log(11, [decode.PREPARATION_TOPIC, word(77), word(5), word(6)], 2), log(12, fill, 9, 10, 4, 0),
+                      log(150, fill, 9, 5, 3, 0)],
+                     "address string, topics array<string>, data string, block_number long, tx_hash string, log_index int"),
+        "log_cursors": ([("contract", "0xc", 10)], "name string, address string, last_processed_block long"),
+        "chain_blocks": ([(n, "h", hours_before(10), "p", None, None, n) for n in (11, 12, 150)],
+                         "number long, hash string, timestamp timestamp, parent_hash string, gas_used long, gas_limit long, ingest_seq long"),
+        "token_map": ([("9", market + "_1")], "chain_token_id string, position_id string"),
+        "market_conditions": ([condition()], CONDITION_SCHEMA), "trades": ([], TRADE_SCHEMA),
+    }
+    for name, (rows_, schema) in tables.items():
+        spark.createDataFrame(rows_, schema).write.parquet(f"{data}/{name}.parquet")
+    lg = Ledger(spark, data)
+    while cycles.run_cycle(lg, state) is not None:
+        pass
+    stored = cycles.read_batches(spark, state, "conditions").collect()
+    assert [(r.condition_id, r.outcome_slot_count, r.question, r.created_at_block) for r in stored] == [(market, 2, None, 11)]
+    assert sorted(r.position_id for r in cycles.read_batches(spark, state, "tokens").collect()) == [market + "_0", market + "_1"]
+    held = {r.entry: (r.block_number, r.amount) for r in cycles.cycle_tables(spark, state).collect() if r.table_name == "positions"}
+    assert held == {f"0x{2:040x}:{market}_1": (150, 0)}
