@@ -12,7 +12,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MAX_RECENT_PIECES = 500_000  # the cache holds up to twice as many
+MAX_RECENT_PIECES = 200_000  # the cache holds up to twice as many
 
 # Classes of bytes: a letter or digit, w white space, p stop or comma, o other ASCII, u part of another character.
 _CLASSES = bytes(ord("u" if b >= 128 else "a" if chr(b).isalnum() else "w" if chr(b).isspace()

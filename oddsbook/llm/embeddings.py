@@ -172,20 +172,25 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, probes:
     ``n_links`` counts a vector's direct links, ``component_id`` is the smallest
     vec_id reachable. Null and zero vectors, those with a null or non-finite
     component, and those not of the usual length link with nothing. Equal
-    vectors under different ids link with each other; other columns are not used.
+    vectors link with each other, also under one id. Rows without ``vec_id`` link
+    with nothing, too. Every row gives a row; other columns are not used.
     """
     spark = vectors.sparkSession
     v = F.transform("embedding", lambda x: x.cast("double"))
     sound = (F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists(v, lambda x: x != 0))
+    # Squares of very small or large components leave the range of doubles; a power of two brings them back exactly.
+    largest = F.array_max(F.transform(v, F.abs))
+    scale = F.pow(F.lit(2.0), F.least(-F.floor(F.log2(largest)), F.lit(1000)))
+    scaled = F.when(largest.between(1e-100, 1e100), v).otherwise(F.transform(v, lambda x: x * scale))
     rows = stage(spark, vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                                       F.when(sound, v).alias("vector")), "vectors")
+                                       F.when(sound & F.col("vec_id").isNotNull(), scaled).alias("vector")), "vectors")
     usual = (rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count()
              .orderBy(F.desc("count"), "size").first())
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    is_usual = F.col("vector").isNotNull() & (F.size("vector") == (usual["size"] if usual else -1))
+    alone = rows.where(~is_usual).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if usual is None:
         return alone
-    is_usual = F.col("vector").isNotNull() & (F.size("vector") == usual["size"])
     distinct = stage(spark, rows.where(is_usual).groupBy("vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("weight")), "distinct-vectors")
     n = distinct.count()
@@ -223,4 +228,4 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, probes:
               .select("vector", (F.coalesce("found", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                       F.coalesce("component", "node").alias("component_id")))
     return (rows.where(is_usual).join(result, "vector").select("vec_id", "n_links", "component_id")
-            .union(alone.join(rows.where(is_usual).select("vec_id"), "vec_id", "left_anti")))
+            .union(alone))

@@ -29,7 +29,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16, None),
     "user": (r"""(?i:user(?:_?name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""",
              3, ("user", "login", "client", "account")),
-    "endpoint": (r"""((?:[a-z][a-z0-9+.-]*://|(?i:host|server|endpoint)\x20*[:=]\x20*)[^\s"'<>]+)""",
+    "endpoint": (r"""((?:[a-z][a-z0-9+.-]{0,30}://|(?i:host|server|endpoint)\x20*[:=]\x20*)[^\s"'<>]+)""",
                  8, ("://", "host", "server", "endpoint")),
     "key": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])([A-Za-z0-9+/]{32,})", 32, None),
 }

@@ -13,6 +13,8 @@ will do.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,11 +22,11 @@ from pyspark.sql import functions as F
 
 from oddsbook.llm.bpe import text_encoder
 
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 END_OF_DOCUMENT = 0
 _BLOCK = 512  # bits between two stored counts
 
-SHARDS = "first_doc long, n_tokens long, doc_ids binary, doc_tokens binary, bits int, planes binary, counts binary"
+SHARDS = "first_doc long, without_id int, n_tokens long, doc_ids binary, doc_tokens binary, bits int, planes binary, counts binary"
 
 
 class WaveletMatrix:
@@ -117,13 +119,15 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
 
-def _shard(doc_ids: list[int], ids: list[bytes]) -> tuple:
+def _shard(doc_ids: list[int | None], ids: list[bytes]) -> tuple:
+    """A shard's row. Documents without an id come first, so their number tells which they are."""
     lengths = np.array([len(i) // 4 for i in ids], np.int64)
     tokens = np.frombuffer(b"".join(ids), np.uint32)
     bits = max(1, int(tokens.max()).bit_length())
     small = tokens.astype(np.uint16) if bits <= 16 else tokens
     planes, counts = WaveletMatrix.build(small, bits).to_bytes()
-    return (doc_ids[0], len(tokens), np.array(doc_ids, np.int64).tobytes(), lengths.tobytes(), bits, planes, counts)
+    without_id = doc_ids.count(None)
+    return (doc_ids[0], without_id, len(tokens), np.array([0] * without_id + doc_ids[without_id:], np.int64).tobytes(), lengths.tobytes(), bits, planes, counts)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_OF_DOCUMENT,
@@ -132,7 +136,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     Each document ends with ``end_id``; null and empty texts are that id alone.
     Repeated doc_ids stay, in the order of their texts; rows without a doc_id
-    have no place in the order and are left out. A document is never cut, so a
+    come first. A document is never cut, so a
     very long one makes a larger shard. Other columns are not used.
     """
     def run(batches):
@@ -149,14 +153,14 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
         if ids:
             yield _shard_batch(_shard(doc_ids, ids))
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     (ordered.mapInArrow(run, SHARDS).write.option("maxRecordsPerFile", 1).option("compression", "zstd")
      .parquet(path))
 
 
 def _shard_batch(row: tuple) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
                                       names=[c.split()[0] for c in SHARDS.split(", ")])
 
@@ -171,22 +175,28 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return shards.withColumn("file", F.col("_metadata.file_name")).join(F.broadcast(starts), "file").drop("file")
 
 
+def _one_by_one(batches) -> Iterator[dict]:
+    """The shards of some record batches, unpacked one at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The documents under ``path``: doc_id, ``start`` in the corpus, n_tokens and ids (unsigned 32-bit, little-endian)."""
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = WaveletMatrix.from_bytes(row["n_tokens"], row["bits"], row["planes"], row["counts"]).decode()
-                lengths = np.frombuffer(row["doc_tokens"], np.int64)
-                ends = np.cumsum(lengths)
-                raw, doc_ids = memoryview(ids).cast("B"), np.frombuffer(row["doc_ids"], np.int64)
-                for at in range(0, len(doc_ids), 1024):
-                    part = slice(at, at + 1024)
-                    texts = [raw[4 * (e - n):4 * e] for e, n in zip(ends[part].tolist(), lengths[part].tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[part]), pa.array(ends[part] - lengths[part] + row["start"]),
-                         pa.array(lengths[part]), pa.array(texts, pa.binary())],
-                        names=["doc_id", "start", "n_tokens", "ids"])
+        for row in _one_by_one(batches):
+            ids = WaveletMatrix.from_bytes(row["n_tokens"], row["bits"], row["planes"], row["counts"]).decode()
+            lengths = np.frombuffer(row["doc_tokens"], np.int64)
+            ends = np.cumsum(lengths)
+            raw, doc_ids = memoryview(ids).cast("B"), np.frombuffer(row["doc_ids"], np.int64)
+            for at in range(0, len(doc_ids), 1024):
+                part = slice(at, at + 1024)
+                texts = [raw[4 * (e - n):4 * e] for e, n in zip(ends[part].tolist(), lengths[part].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids[part], mask=np.arange(len(doc_ids))[part] < row["without_id"]), pa.array(ends[part] - lengths[part] + row["start"]),
+                     pa.array(lengths[part]), pa.array(texts, pa.binary())],
+                    names=["doc_id", "start", "n_tokens", "ids"])
 
     return read_shards(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -194,12 +204,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def occurrences(spark: SparkSession, path: str, token: int) -> DataFrame:
     """Per shard with ``token``: how often it occurs and its first place in the corpus, without unpacking a shard."""
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                matrix = WaveletMatrix.from_bytes(row["n_tokens"], row["bits"], row["planes"], row["counts"])
-                if n := matrix.rank(token, matrix.n):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([v], pa.int64()) for v in (row["start"], n, row["start"] + matrix.select(token, 0))],
-                        names=["shard_start", "n", "first_place"])
+        for row in _one_by_one(batches):
+            matrix = WaveletMatrix.from_bytes(row["n_tokens"], row["bits"], row["planes"], row["counts"])
+            if n := matrix.rank(token, matrix.n):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], pa.int64()) for v in (row["start"], n, row["start"] + matrix.select(token, 0))],
+                    names=["shard_start", "n", "first_place"])
 
     return read_shards(spark, path).mapInArrow(run, "shard_start long, n long, first_place long")

@@ -56,6 +56,31 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_tiny_and_huge_vectors_repeated_and_missing_ids(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=12)
+    near = [(i, (base + rng.normal(size=12) * 0.01).tolist()) for i in range(20)]
+    rows = near + [(20, (base * 1e-200).tolist()), (21, (base * 1e250).tolist()), (22, [5e-324] + [0.0] * 11),
+                   (3, None), (None, (-base).tolist()), (None, None)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    links = sorted(((r.vec_id, r.n_links) for r in found), key=str)
+    assert links == sorted([(i, 21) for i in range(22)] + [(22, 0), (3, 0), (None, 0), (None, 0)], key=str)
+
+
+def test_recall_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_VECTORS_PER_LIST", 20)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(600, 24))
+    x = np.concatenate([centres, centres + rng.normal(size=centres.shape) * 0.25])  # cosines around the limit
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(expected.tolist()))
+    assert sum(found.values()) >= 0.9 * expected.sum() > 0
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     rng = random.Random(0)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 30)] + [(3, 3), (5, None), (8, 7)]
