@@ -186,3 +186,44 @@ def test_match_requests(spark, sf001, docs):
                 expected.add((rid, kind, rank, i[0], i[1], i[2]))
     got = {(r.request_id, r.kind, r.rank, r.page_no, r.pos, r.id) for r in jobs.match_requests(spark, sf001).collect()}
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def events(sf001):
+    import duckdb
+    rows = duckdb.connect().execute(
+        f"SELECT page_no, body FROM read_parquet('{os.path.join(sf001, 'catalog_event_pages.parquet')}') ORDER BY page_no").fetchall()
+    pages = [(page_no, json.loads(body)) for page_no, body in rows]
+    return [(page_no, pos, e) for page_no, page in pages if isinstance(page, list) for pos, e in enumerate(page) if _active(e)]
+
+
+def test_active_events_with_their_number_of_markets(spark, sf001, events):
+    got = {(r.page_no, r.pos): (r.id, r.title, r.market_count) for r in jobs.scan_catalog_events(spark, sf001).collect()}
+    assert got == {(p, i): (e.get("id"), e.get("title"), len(e.get("markets") or [])) for p, i, e in events}
+
+
+def _mentions(d, fields, terms):
+    return any(t in (_clean(d.get(f)) or "").lower() for f in fields for t in terms)
+
+
+def test_summary_and_search_by_any_word(spark, sf001, docs, events):
+    active = [(p, i, d) for p, i, d in docs if _active(d)]
+    market_fields = ("question", "title", "description")
+    crypto = [(p, i) for p, i, d in active[:50] if _mentions(d, market_fields, ("crypto", "bitcoin", "ethereum"))]
+    got = jobs.crypto_summary(spark, sf001).collect()
+    assert sorted((r.page_no, r.pos) for r in got) == crypto and {r.match_count for r in got} <= {len(crypto)}
+
+    words = ("bitcoin", "election")
+    expected = [("market", p, i) for p, i, d in active if _mentions(d, market_fields, words)][:20]
+    expected += [("event", p, i) for p, i, e in events if _mentions(e, ("title", "description"), words)][:20]
+    found = jobs.search_catalog(spark, sf001).collect()
+    assert [(r.kind, r.page_no, r.pos) for r in sorted(found, key=lambda r: (r.kind == "event", r.rank))] == expected
+
+
+def test_market_detail_takes_the_last_document_of_an_id(spark, data_root, sf001, docs):
+    last = {d["id"]: d for _, _, d in docs if d.get("id") is not None}
+    got = {r.id: r for r in jobs.catalog_market_detail(spark, sf001).collect()}
+    assert got.keys() == last.keys()
+    assert all(r.yes_price == _prices(last[i])[0] for i, r in got.items())
+    trades = jobs.recent_subgraph_trades(spark, os.path.join(data_root, "sf0.1")).where("rank <= 5").orderBy("rank").collect()
+    assert jobs.catalog_market_detail(spark, os.path.join(data_root, "sf0.1")).first().global_recent_trade_ids == [t.id for t in trades]

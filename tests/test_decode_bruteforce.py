@@ -79,3 +79,49 @@ def test_decoders(spark, sf001, logs):
     assert got_res == res
     assert got_tr == tr
     assert got_fills == fills
+
+
+def test_block_times_audit_rows_and_open_interest(spark, sf001):
+    import json
+    from collections import defaultdict
+
+    from oddsbook.plans import ledger as jobs
+    lg = jobs.Ledger(spark, sf001)
+    times = {b.number: b.timestamp for b in lg.blocks.collect()}
+    timed = jobs.attach_block_time(spark, sf001).collect()
+    assert len(timed) == lg.t.raw_logs.select("tx_hash", "log_index").distinct().count()
+    assert any(r.rejected for r in timed)
+    assert all((r.block_timestamp, r.rejected) == (times.get(r.block_number), r.block_number not in times) for r in timed)
+
+    audit = {(r.tx_hash, r.log_index): r for r in jobs.event_log_audit(spark, sf001).collect()}
+    contract = {(r.tx_hash, r.log_index): r.address for r in timed}
+    made = jobs.decode_condition_preparations(spark, sf001).collect()
+    settled = jobs.decode_condition_resolutions(spark, sf001).collect()
+    fills = jobs.decode_order_fills(spark, sf001).collect()
+    assert len(audit) == len(made) + len(settled) + len(fills) and min(map(len, (made, settled, fills))) > 0
+    assert all(r.contract_address == contract[key] and r.processed for key, r in audit.items())
+    for r in settled:
+        row = audit[r.tx_hash, r.log_index]
+        args = json.loads(row.event_args)
+        assert (row.event_name, args["conditionId"], args["payoutNumerators"]) == (
+            "ConditionResolution", r.condition_id, [str(v) for v in r.payout_numerators])
+    for r in fills:
+        args = json.loads(audit[r.tx_hash, r.log_index].event_args)
+        assert (args["maker"], args["tokenId"], int(args["makerAmount"])) == (r.maker, r.chain_token_id, r.maker_amount)
+
+    held = defaultdict(int)
+    for b in jobs.token_balances(spark, sf001).collect():
+        held[b.token_id.rpartition("_")[0]] += b.balance
+    interest = {r.condition_id: r.open_interest for r in jobs.open_interest(spark, sf001).collect()}
+    assert interest == {m: held.get(m, 0) for m in interest}
+
+
+def test_open_interest_counts_every_holder(spark):
+    """Balances made up for this test; one holder owes shares."""
+    from oddsbook.operators import metrics
+    balances = spark.createDataFrame([("a", "m_0", 5), ("b", "m_1", 4), ("c", "m_0", -2), ("d", "other", 9)],
+                                     "user string, token_id string, balance int").selectExpr(
+        "user", "token_id", "cast(balance as decimal(24,6)) balance")
+    tokens = spark.createDataFrame([("m_0", "m", 0), ("m_1", "m", 1)], "position_id string, condition_id string, outcome_index int")
+    markets = spark.createDataFrame([("m",), ("n",)], "condition_id string")
+    assert {r.condition_id: r.open_interest for r in metrics.open_interest(balances, tokens, markets).collect()} == {"m": 7, "n": 0}

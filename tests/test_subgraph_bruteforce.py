@@ -78,3 +78,42 @@ def test_listing(spark, data_root, items):
                    key=lambda s: s.encode(), reverse=True)[:10]
     got = [r.id for r in jobs.subgraph_listing(spark, sf).where("entity = 'conditions'").orderBy("rank").collect()]
     assert got == conds
+
+
+def _newest(rows, time, limit):
+    """Newest first, without a time last, equal times by id from the largest."""
+    by_id = sorted(rows, key=lambda x: x["id"].encode(), reverse=True)
+    return sorted(by_id, key=lambda x: (time(x) is None, -(time(x) or 0)))[:limit]
+
+
+def _seconds(x):
+    text = str(x.get("timestamp") or "").strip()
+    return int(text) if text.isdigit() else None
+
+
+def test_newest_redemptions_and_trades(spark, data_root, items):
+    sf = os.path.join(data_root, "sf0.1")
+    for entity, job, limit in (("redemptions", jobs.recent_redemptions, 20), ("trades", jobs.recent_subgraph_trades, 10)):
+        rows = [x for _, _, x in items.get(entity, []) if x.get("id")]
+        got = [r.id for r in job(spark, sf).orderBy("rank").collect()]
+        assert got == [x["id"] for x in _newest(rows, _seconds, limit)], entity
+
+
+def test_topics_list_each_pool_once_and_the_summary_adds_up(spark, data_root, items):
+    sf = os.path.join(data_root, "sf0.1")
+    pools = [dict(x, timestamp=x.get("creationTimestamp")) for _, _, x in items.get("fixedProductMarketMakers", [])
+             if (_num(x.get("usdVolumeBeforeFees")) or 0) > 0]
+    pools = sorted(pools, key=lambda x: (_seconds(x) is None, -(_seconds(x) or 0), x["id"]))
+    expected = {}
+    for term in ("bitcoin", "ethereum", "crypto", "btc", "eth", "solana", "dogecoin"):
+        for x in [x for x in pools if term in (x.get("question") or "").lower()][:3]:
+            expected.setdefault(x["id"], term)
+    got = [(r.id, r.term) for r in jobs.multi_topic_markets(spark, sf).orderBy("seq").collect()]
+    assert got == list(expected.items())
+
+    summary = jobs.activity_summary(spark, sf).first()
+    largest = jobs.largest_redemptions(spark, sf).where("rank = 1").first()
+    assert summary.busy_new_pools == sum(_num(x["usdVolumeBeforeFees"]) > 100 for x in pools[:5])
+    assert summary.recent_redeemed_usd == jobs.redemption_activity(spark, sf).first().total_usd
+    assert summary.largest_payout_usd == (largest.payout_usd if largest else 0)
+    assert summary.condition_count == min(10, len({x["id"] for _, _, x in items.get("conditions", []) if x.get("id")}))
