@@ -96,3 +96,14 @@ def test_a_later_ledger_finds_the_stored_ticks(spark, tmp_path):
     trades_df(spark, [trade(9, hours_before(1), 10, 6, False)]).write.mode("append").parquet(f"{data}/trades.parquet")
     assert Ledger(spark, data, tables_dir=tables).ticks.count() == 4
     assert before.items() <= files(tables).items()
+
+
+def test_daily_maintenance_refreshes_metrics_and_keeps_the_history(spark, data_root):
+    from oddsbook.plans import cycles
+    from oddsbook.plans import ledger as jobs
+    folder = os.path.join(data_root, "sf0.001")
+    refreshed = {r.condition_id: r for r in cycles.maintenance_cycle(spark, folder).collect()}
+    assert refreshed == {r.condition_id: r for r in jobs.market_metrics(spark, folder).collect()}
+    lg = Ledger(spark, folder)
+    kept = stored.read_history(spark, os.path.join(lg.tables_dir, "maintained_history"), lg.ticks.schema)
+    assert kept.count() == lg.ticks.count() > 0  # nothing is older than 90 days yet
