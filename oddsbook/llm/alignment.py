@@ -32,8 +32,8 @@ from oddsbook.session import stage
 
 RANGE_CHARS = 65_536  # longer texts are aligned in ranges of this length
 FRAGMENTS_PER_JOIN = 16
-BLOCK_LINKS = 2_000_000  # documents that share one list of linked pairs
-MAX_WORDS = 200_000  # aligned words that a worker keeps, up to twice as many
+BLOCK_LINKS = 1_000_000  # documents that share one list of linked pairs
+MAX_WORDS = 120_000  # aligned words that a worker keeps, up to twice as many
 
 _WORDS = re.compile(r"(?<=[\w!-~])(?= )")  # after white space and unusual characters a space may belong to what precedes it
 _CUTTABLE = re.compile(r"[\w!-~]")
