@@ -24,6 +24,8 @@ FILL_TOPIC = "0x2b12e6b613089714d1fe0faaa87fe63b5c7cac58a894766779302a447f0eb1db
 EVENT_TYPES = {PREPARATION_TOPIC: "preparation", RESOLUTION_TOPIC: "resolution",
                TRANSFER_TOPIC: "transfer", FILL_TOPIC: "fill"}
 
+BLOCK_MISSING = "block missing"  # why a decoded fill is no trade
+
 # Collateral of every exchange fill: USDC on Polygon.
 COLLATERAL_TOKEN = "0x2791Bca1f2de4661ED88A30C99A7a9449Aa84174"
 
@@ -259,7 +261,7 @@ def chain_trades_with_rejects(fills: DataFrame, blocks: DataFrame) -> DataFrame:
         price.alias("_price"),
         (F.col("side") == 0).alias("is_buy"),
         F.lit(None).cast("string").alias("order_id"),
-        F.when(F.col("block_timestamp").isNull(), F.lit("block missing")).alias("reject_reason"),
+        F.when(F.col("block_timestamp").isNull(), F.lit(BLOCK_MISSING)).alias("reject_reason"),
     ).withColumn("price", F.expr("try_cast(_price as decimal(18,6))")).drop("_price")
 
 

@@ -57,9 +57,13 @@ def cycle_report(raw_logs: DataFrame, cursors: DataFrame, blocks: DataFrame, tok
     """Per cursor: range, logs read, events accepted, rejected, and the next cursor."""
     ranges = cycle_ranges(cursors, blocks, batch)
     in_range = logs_in_ranges(raw_logs, ranges)
+    return _counted(ranges, in_range, accepted_keys(decode.distinct_typed_logs(in_range.drop("name")), blocks, token_map))
+
+
+def _counted(ranges: DataFrame, in_range: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The report over each range's logs, given the distinct keys of the accepted ones."""
     keys = in_range.select("name", *LOG_KEY).distinct()
-    decoded = decode.distinct_logs(in_range.drop("name"))
-    ok = accepted_keys(decoded, blocks, token_map).withColumn("_ok", F.lit(1))
+    ok = accepted.withColumn("_ok", F.lit(1))
     per = (keys.join(ok, LOG_KEY, "left").groupBy("name")
            .agg(F.count("*").alias("logs_read"), F.count("_ok").alias("events_processed")))
     j = ranges.join(per, "name", "left")
@@ -124,7 +128,10 @@ def run_cycle(lg: Ledger, state_dir: str, batch: int = 100) -> DataFrame | None:
     write_batch(touched, state_dir, "conditions", number)
     write_batch(ledger.expand_position_tokens(touched), state_dir, "tokens", number)
     _write_totals(lg, state_dir, number, written["transfers"], written["trades"], born)
-    report = cycle_report(t.raw_logs, cursors, lg.blocks, t.token_map, batch)
+    # A fill whose block is missing was decoded, so it counts as accepted.
+    rejected = read_batches(spark, state_dir, "rejects", before=number + 1).where(F.col("reason") != decode.BLOCK_MISSING)
+    accepted = read_batches(spark, state_dir, "seen_logs", before=number + 1).join(rejected, EVENT_KEY, "left_anti")
+    report = _counted(ranges, logs_in_ranges(t.raw_logs, ranges), accepted.select(*LOG_KEY).distinct())
     write_batch(report, state_dir, "reports", number)
     next_cursors = cursors.join(ranges.select("name", "next_cursor"), "name").select(
         "name", "address", F.col("next_cursor").cast("long").alias("last_processed_block"))
