@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import timeutil
 from ..operators import decode, ledger, listings, metrics, positions
 from ..session import checkpoint_dir, stage
 from ..sources.catalog import market_documents

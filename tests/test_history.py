@@ -1,7 +1,6 @@
 """The stored price history: appended to by day, pruned by day, and equal to one kept run by run in plain Python."""
 
 import os
-from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
