@@ -209,7 +209,7 @@ def search_catalog(market_docs: DataFrame, events: DataFrame, text: str = "bitco
     return m.unionByName(e)
 
 
-def _iso_date(text_col: Column) -> Column:
+def iso_date(text_col: Column) -> Column:
     """The UTC date of an ISO date or date-time text, NULL when unparsable."""
     t = F.trim(text_col)
     parsed = F.coalesce(
@@ -225,7 +225,7 @@ def market_digest(docs: DataFrame, as_of) -> DataFrame:
     24h volume and liquidity."""
     q = F.coalesce(F.col("d.question"), F.lit(""))
     short = F.when(F.length(q) > 80, F.concat(F.substring(q, 1, 80), F.lit("..."))).otherwise(q)
-    end = _iso_date(F.col("d.endDate"))
+    end = iso_date(F.col("d.endDate"))
     as_of_date = F.to_date(timeutil.ts(as_of))
     return docs.select(
         "page_no", "pos", short.alias("question_short"), F.col("d.endDate").alias("end_text"),
@@ -240,7 +240,7 @@ def expiry_buckets(active_docs: DataFrame, as_of) -> DataFrame:
     ``past`` (which also takes missing and unparsable dates) shows samples only
     when the other buckets are empty.
     """
-    end = _iso_date(F.col("d.endDate"))
+    end = iso_date(F.col("d.endDate"))
     as_of_date = F.to_date(timeutil.ts(as_of))
     bucket = (F.when(end > as_of_date, F.lit("future"))
               .when(F.year(end) == F.year(as_of_date), F.lit("current"))

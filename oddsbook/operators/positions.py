@@ -49,7 +49,7 @@ def exact_sum_of_products(amount, price):
     return F.sum(amount * whole.cast("decimal(13,0)")) + F.sum(amount * frac)
 
 
-def _avg(cost, bought, last_buy_price):
+def average_price(cost, bought, last_buy_price):
     """cost / bought rounded half away from zero to 6 decimals, else the latest buy's price."""
     # A wide quotient keeps lifetime totals exact; its scale is 6, rounded half away from zero.
     q = F.round(cost.cast("decimal(38,6)") / bought.cast("decimal(38,6)"), 6)
@@ -81,7 +81,7 @@ def annotated_facts(facts: DataFrame, segment_blocks: int = DEFAULT_SEGMENT_BLOC
         lasts={"last_buy_price": F.when(buy, F.col("price"))},
         initial=initial)
     accepted = buy | (F.col("buys_before") > 0)
-    avg = _avg(F.col("cost_before"), F.col("bought_before"), F.col("last_buy_price"))
+    avg = average_price(F.col("cost_before"), F.col("bought_before"), F.col("last_buy_price"))
     sell = (~buy) & accepted
     pnl = F.when(sell & avg.isNotNull() & (avg != 0),
                  F.col("collateral_amount") - exact_product(F.col("token_amount"), avg)).otherwise(F.lit(0))
@@ -163,7 +163,7 @@ def positions_from_state(state: DataFrame) -> DataFrame:
         *POSITION_KEY,
         bought.alias("shares_bought"), sold.alias("shares_sold"), (bought - sold).cast(AMOUNT).alias("shares_held"),
         cost.alias("total_cost"), F.col("proceeds").cast(AMOUNT).alias("total_proceeds"),
-        _avg(cost, bought, F.col("last_buy_price")).alias("average_buy_price"),
+        average_price(cost, bought, F.col("last_buy_price")).alias("average_buy_price"),
         F.coalesce(F.col("realized"), F.lit(0)).cast(AMOUNT).alias("realized_pnl"),
         "first_trade_at", "last_trade_at")
 

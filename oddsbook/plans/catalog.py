@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
-from ..operators import catalog, requests, subgraph
+from ..operators import catalog, catalog_watch, requests, subgraph
 from ..session import prepare
 from ..sources import catalog as sources
 from ..sources.tables import Tables
@@ -115,6 +115,11 @@ def expiry_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.expiry_buckets(c.active_market_docs, c.as_of)
 
 
+def mispriced_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets whose price target is harder than another's of the same question, and dearer."""
+    return catalog_watch.mispriced_thresholds(Catalog(spark, data_dir).market_docs)
+
+
 def catalog_market_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     trades = c.items.where(F.col("entity") == "trades")

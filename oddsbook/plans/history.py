@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeutil
-from ..operators import decode, ledger
+from ..operators import catalog_watch, decode, ledger
+from ..operators import history as changes
 from ..session import path_exists
 from ..sources import stored
 from ..sources.catalog import market_documents
@@ -151,3 +152,40 @@ def market_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(lg.tables_dir, "registry"))
     stored.write_version(ledger.expand_position_tokens(markets), os.path.join(lg.tables_dir, "registry_tokens"))
     return markets
+
+
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each catalog market with the time it was valid, from the stored sightings of all pages so far."""
+    lg = Ledger(spark, data_dir)
+    return keep_catalog_history(lg.t.catalog_market_pages, os.path.join(lg.tables_dir, "catalog_sightings"))
+
+
+def keep_catalog_history(pages: DataFrame, path: str) -> DataFrame:
+    """Add the markets of ``pages`` to the sightings stored at ``path``; the versions of all markets seen so far.
+
+    Pages may come in any order, and again.
+    """
+    sightings = catalog_watch.market_sightings(market_documents(pages), pages)
+    stored.append_history(sightings, path, catalog_watch.SIGHTING_KEY)
+    return catalog_watch.market_versions(stored.read_history(pages.sparkSession, path, sightings.schema))
+
+
+# ---- markets, traders and tokens over time ------------------------------------------------------
+
+def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each market's volume and open interest over 1, 4, 12 and 24 hours."""
+    lg = Ledger(spark, data_dir)
+    return changes.market_trends(lg.facts, decode.transfer_deltas(lg.transfers), lg.blocks, lg.tokens, lg.stored_markets, lg.as_of)
+
+
+def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, profit and drawdown of every trader at each midnight."""
+    lg = Ledger(spark, data_dir)
+    return changes.portfolio_history(lg.facts, lg.as_of).select(
+        "trader", "as_of", "portfolio_value", "position_count", "realized_pnl", "unrealized_pnl", "total_pnl", "drawdown")
+
+
+def wash_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token, how much volume wallets traded with themselves or back and forth."""
+    lg = Ledger(spark, data_dir)
+    return changes.wash_trading(lg.fills, lg.blocks)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,13 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def append_history(ticks: DataFrame, path: str) -> None:
-    """Add the ticks that are not stored yet, each to its day's folder. A repeated call adds nothing."""
+def append_history(ticks: DataFrame, path: str, key: Sequence[str] = TICK_KEY) -> None:
+    """Add the rows whose ``key`` is not stored yet, each to the folder of its day by ``ts``. A repeated call adds nothing."""
     spark = ticks.sparkSession
     new = ticks.withColumn(DAY, F.to_date("ts"))
     days = [r[0] for r in new.select(DAY).distinct().collect()]
-    known = read_history(spark, path, ticks.schema).where(F.col(DAY).isin(days)).select(DAY, *TICK_KEY)
-    fresh = stage(spark, new.join(known, [DAY, *TICK_KEY], "left_anti"), "new-ticks")
+    known = read_history(spark, path, ticks.schema).where(F.col(DAY).isin(days)).select(DAY, *key)
+    fresh = stage(spark, new.join(known, [DAY, *key], "left_anti"), "new-ticks")
     if not fresh.isEmpty():
         # Large days take several tasks, small ones share a task; sorting makes the files' time ranges narrow.
         (fresh.hint("rebalance", DAY).sortWithinPartitions(DAY, "ts")
