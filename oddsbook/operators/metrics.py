@@ -194,8 +194,8 @@ def _volume_momentum(recent, older) -> F.Column:
 
 def _turnover(volume_24h, liquidity, has_sample):
     return (F.when(~has_sample, F.lit(None))
-            .when(liquidity <= 0, F.lit(0))
-            .otherwise(volume_24h / liquidity))
+            .when(liquidity <= 0, F.lit(0).cast(RATIO))
+            .otherwise(exact_ratio(volume_24h, liquidity)))
 
 
 def turnover_ratio(volumes: DataFrame, liquidity: DataFrame | None, stats: DataFrame,
@@ -210,7 +210,7 @@ def turnover_ratio(volumes: DataFrame, liquidity: DataFrame | None, stats: DataF
          .join(stats.select("condition_id", F.lit(True).alias("_has_sample")), "condition_id", "left"))
     liq = F.coalesce(F.col("total_liquidity"), F.lit(0)).cast(AMOUNT)
     turnover = _turnover(F.col("volume_24h"), liq, F.col("_has_sample").isNotNull())
-    return j.select("condition_id", liq.alias("total_liquidity"), ratio(turnover).alias("turnover_ratio"))
+    return j.select("condition_id", liq.alias("total_liquidity"), turnover.alias("turnover_ratio"))
 
 
 METRIC_COLUMNS = ("condition_id", "volume_1h", "volume_4h", "volume_12h", "volume_24h", "volume_7d",
@@ -266,7 +266,7 @@ def market_metrics(markets: DataFrame, facts: DataFrame, unique_trades: DataFram
         F.when(cur.isNotNull(), _volume_momentum(F.col("recent_volume"), older)).alias("volume_momentum"),
         ratio(F.col("volatility")).alias("adjusted_volatility"),
         liq.alias("total_liquidity"),
-        ratio(_turnover(volume_24h, liq, F.col("k").isNotNull())).alias("turnover_ratio"),
+        _turnover(volume_24h, liq, F.col("k").isNotNull()).alias("turnover_ratio"),
         F.col("computed_at_block").cast("long").alias("computed_at_block"))
 
 
