@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import AS_OF, MARKET, conditions_df, condition, hours_before, trade, trades_df
+from oddsbook.functions import scans
 from oddsbook.operators import ledger, positions
 
 
@@ -37,6 +38,12 @@ def test_worked_position(spark, segment_blocks):
     assert [r.cumulative_pnl for r in sells] == [Decimal("6"), Decimal("1")]
 
 
+@pytest.mark.parametrize("segment_blocks", [1, 2, 3])
+def test_worked_position_in_segments(spark, monkeypatch, segment_blocks):
+    monkeypatch.setattr(scans, "BUSY_ROWS", 0)
+    test_worked_position(spark, segment_blocks)
+
+
 def test_user_stats_counts_ignored_sells(spark):
     rows = _one_position_rows()
     stats = positions.user_stats(ledger.append_unique_trades(trades_df(spark, rows))).collect()
