@@ -70,7 +70,16 @@ def _midnight_after(time) -> F.Column:
 
 
 def _out_of_order(facts: DataFrame) -> DataFrame:
-    """The positions with a fact that a later midnight adds before one of an earlier midnight in chain order."""
+    """The positions with a fact that a later midnight adds before one of an earlier midnight in chain order.
+
+    Such facts lie in blocks that days share, or that come before those of an
+    earlier day. Few do, and only these are compared.
+    """
+    spans = facts.groupBy("as_of").agg(F.min("block_number").alias("low"), F.max("block_number").alias("high"))  # a row per day
+    by_day = Window.orderBy("as_of")
+    spans = spans.select("as_of", F.max("high").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+                         F.min("low").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    facts = facts.join(F.broadcast(spans), "as_of").where("block_number <= earlier or block_number >= later")
     place = F.struct(*ORDER)
     days = facts.groupBy(*KEY, "as_of").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     earlier = Window.partitionBy(*KEY).orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,16 +106,16 @@ def daily_positions(facts: DataFrame, as_of) -> DataFrame:
         F.sum("pnl").alias("realized"), F.count_if("is_buy").alias("buys"),
         F.max_by("price", F.when(F.col("is_buy"), F.struct(*ORDER))).alias("last_buy_price"))
     so_far = Window.partitionBy(*KEY).orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    until = F.lead("as_of").over(Window.partitionBy(*KEY).orderBy("as_of")).alias("until")
     days = days.select(*KEY, "as_of", *[F.sum(c).over(so_far).cast("decimal(38,6)").alias(c) for c in TOTALS],
-                       F.last("last_buy_price", ignorenulls=True).over(so_far).alias("last_buy_price"))
+                       F.last("last_buy_price", ignorenulls=True).over(so_far).alias("last_buy_price"), until)
 
     each = facts.join(mixed, KEY, "left_semi").withColumn(
         "as_of", F.explode(F.sequence("as_of", timeutil.ts(as_of), F.expr("INTERVAL 1 DAY"))))
     # The midnight becomes a part of the position's key.
     again = positions.position_state(each.withColumn("trader", F.struct("trader", "as_of"))).select(
         "trader.trader", *KEY[1:], "trader.as_of", *[F.col(c).cast("decimal(38,6)").alias(c) for c in TOTALS], "last_buy_price")
-    following = Window.partitionBy(*KEY).orderBy("as_of")
-    return days.unionByName(again).withColumn("until", F.lead("as_of").over(following))
+    return days.unionByName(again.select("*", until))
 
 
 def daily_prices(facts: DataFrame, as_of) -> DataFrame:
@@ -119,26 +128,39 @@ def daily_prices(facts: DataFrame, as_of) -> DataFrame:
                          F.max("newest").over(by_day)["price"].cast(PRICE).alias("yes_price"))
 
 
-def _every_midnight(rows: DataFrame, as_of) -> DataFrame:
-    """Rows that hold from ``as_of`` to before ``until``, once for each midnight."""
+def _midnights(as_of) -> F.Column:
+    """The midnights from a row's ``as_of`` to before its ``until``."""
     day = F.expr("INTERVAL 1 DAY")
-    last = F.coalesce(F.col("until") - day, timeutil.ts(as_of))
-    return rows.withColumn("as_of", F.explode(F.sequence("as_of", last, day))).drop("until")
+    return F.sequence("as_of", F.coalesce(F.col("until") - day, timeutil.ts(as_of)), day)
+
+
+def _price_lists(facts: DataFrame, as_of) -> DataFrame:
+    """(condition_id, first_price, yes_prices): each market's prices at all midnights from the first one with a price."""
+    every = daily_prices(facts, as_of).select("condition_id", F.explode(_midnights(as_of)).alias("as_of"), "yes_price")
+    lists = every.groupBy("condition_id").agg(F.array_sort(F.collect_list(F.struct("as_of", "yes_price"))).alias("days"))
+    return lists.select("condition_id", F.col("days")[0]["as_of"].alias("first_price"), F.col("days.yes_price").alias("yes_prices"))
 
 
 def portfolio_history(facts: DataFrame, as_of) -> DataFrame:
     """Per trader and midnight up to ``as_of``: portfolio value, open positions, profit, and drawdown from the best day.
 
     A trader's rows start at the first midnight with a position. Later days
-    without trades have rows too, because prices move.
+    without trades have rows too, because prices move. A position moves to its
+    trader's task once for each day with trades, with the prices until the next
+    one, and is repeated for every midnight only there.
     """
-    held = _every_midnight(daily_positions(facts, as_of).where("buys > 0"), as_of)
-    prices = _every_midnight(daily_prices(facts, as_of), as_of)
+    states = daily_positions(facts, as_of).where("buys > 0").join(_price_lists(facts, as_of), "condition_id", "left")
     bought, cost = F.col("bought").cast(AMOUNT), F.col("cost").cast(AMOUNT)
-    rows = held.join(prices, ["condition_id", "as_of"], "left").select(
-        "trader", "as_of", "realized", (bought - F.col("sold").cast(AMOUNT)).cast(AMOUNT).alias("held"),
+    skipped = F.datediff("as_of", "first_price")  # below 0: midnights before the first price
+    states = states.select(
+        "trader", "as_of", "until", "outcome_index", "realized", (bought - F.col("sold").cast(AMOUNT)).cast(AMOUNT).alias("held"),
         positions.average_price(cost, bought, F.col("last_buy_price")).alias("average"),
-        F.when(F.col("outcome_index") == 0, F.col("yes_price")).otherwise((1 - F.col("yes_price")).cast(PRICE)).alias("mark"))
+        F.least(skipped, F.lit(0)).alias("unpriced"),
+        F.slice("yes_prices", F.greatest(skipped, F.lit(0)) + 1, F.size(_midnights(as_of))).alias("yes_prices"))
+    rows = states.repartition("trader").select("*", F.posexplode(_midnights(as_of)).alias("place", "midnight"))
+    yes = F.get("yes_prices", F.col("place") + F.col("unpriced"))
+    rows = rows.select("trader", F.col("midnight").alias("as_of"), "realized", "held", "average",
+                       F.when(F.col("outcome_index") == 0, yes).otherwise((1 - yes).cast(PRICE)).alias("mark"))
     valued = F.when((F.col("held") > 0) & (F.col("mark") != 0), F.col("held"))
 
     def total(column):

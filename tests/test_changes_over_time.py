@@ -102,6 +102,13 @@ def test_portfolios_hold_when_time_and_chain_order_disagree(spark):
     assert history.where(F.col("trader") == TRADER).count() == 3
 
 
+def test_positions_move_once_and_are_repeated_for_midnights_only_then(spark, folder):
+    plan = jobs.portfolio_history(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    repeated = next(i for i, line in enumerate(lines) if "Generate posexplode" in line)
+    assert any("RepartitionByExpression [trader" in line for line in lines[repeated:repeated + 4])
+
+
 def check_wash(found, fills, time):
     by_token = defaultdict(list)
     for f in fills:
