@@ -55,6 +55,18 @@ def test_pruning_writes_only_the_days_that_lose_ticks(spark, tmp_path):
     assert {f for f in before if "2024-01-03" in f or "2024-01-06" in f} == {f for f in before if after.get(f) == before[f]}
 
 
+def test_ticks_in_order_of_time_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "stage", lambda *_: 1 / 0)  # nor are they written twice
+    path, rows = str(tmp_path / "h"), some_ticks()
+    ticks = ticks_df(spark, sorted(rows, key=lambda r: r[3])).coalesce(1)
+    assert "Exchange" not in stored._by_day(ticks.selectExpr("*", "date(ts) day"), True)._jdf.queryExecution().executedPlan().toString()
+    stored.append_history(ticks, path, by_time=True)
+    stored.prune_history(spark, path, ticks.schema, spark.createDataFrame([("settled",)], "condition_id string"),
+                         timeutil.ts(START + timedelta(days=3)))
+    found = stored.read_history(spark, path, ticks.schema).collect()
+    assert sorted(r.log_index for r in found) == [r[1] for r in rows if r[2] == "open" or r[3] >= START + timedelta(days=3)]
+
+
 def run_by_run(rows, runs):
     kept, last, report = [], None, []
     for run in runs:
