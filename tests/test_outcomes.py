@@ -6,7 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from oddsbook.operators import decode
+from oddsbook.functions import scans
+from oddsbook.operators import decode, outcomes
 from oddsbook.plans import history
 from oddsbook.plans import ledger as jobs
 from oddsbook.streaming import jobs as streams
@@ -107,6 +108,19 @@ def test_cheap_sets_open_and_close_with_the_running_cost(spark, folder, facts):
     assert found == {k: v[:5] for k, v in expected.items()}
 
 
+def test_cheap_sets_need_one_shuffle_and_busy_markets_give_the_same(spark, folder, monkeypatch):
+    ledger = jobs.Ledger(spark, folder)
+    found = outcomes.arbitrage_windows(ledger.facts, ledger.stored_markets.limit(10 ** 6).hint("broadcast"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(condition_id") == 1
+    expected = sorted(map(tuple, found.collect()))
+    rows = sorted(r["count"] for r in ledger.facts.groupBy("condition_id").count().collect())
+    for busy_rows in (rows[len(rows) // 2], 0):  # half of the markets are busy, then all
+        monkeypatch.setattr(scans, "BUSY_ROWS", busy_rows)
+        assert sorted(map(tuple, outcomes.arbitrage_windows(ledger.facts, ledger.stored_markets, 1000).collect())) == expected
+    assert expected
+
+
 def test_every_log_is_accepted_or_rejected_with_a_reason(spark, folder):
     rejects = streams.stream_rejects(spark, folder).collect()
     assert len({(r.tx_hash, r.log_index, r.event_type) for r in rejects}) == len(rejects)
