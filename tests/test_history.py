@@ -109,6 +109,12 @@ def test_a_later_ledger_finds_the_stored_ticks(spark, tmp_path):
     assert before.items() <= files(tables).items()
 
 
+def test_stored_ticks_are_written_in_little_room(spark, tmp_path):
+    stored.append_history(ticks_df(spark, some_ticks()), str(tmp_path / "h"))
+    found = files(tmp_path / "h")
+    assert found and all(f.endswith(".zstd.parquet") for f in found)
+
+
 def test_daily_maintenance_refreshes_metrics_and_keeps_the_history(spark, data_root):
     from oddsbook.plans import cycles
     from oddsbook.plans import ledger as jobs
