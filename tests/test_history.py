@@ -109,6 +109,13 @@ def test_a_later_ledger_finds_the_stored_ticks(spark, tmp_path):
     assert before.items() <= files(tables).items()
 
 
+def test_a_session_appends_the_ticks_of_the_same_inputs_once(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    rows = Ledger(spark, folder).ticks.count()
+    monkeypatch.setattr(stored, "append_history", None)
+    assert Ledger(spark, folder).ticks.count() == rows > 0
+
+
 def test_stored_ticks_are_written_in_little_room(spark, tmp_path):
     stored.append_history(ticks_df(spark, some_ticks()), str(tmp_path / "h"))
     found = files(tmp_path / "h")
